@@ -20,6 +20,15 @@ NAMES = [
     "current_inventory",
     "incremental_refresh",
     "snapshot_drift",
+    "daily_series",
+    "series_stats",
+    "iqr_fences",
+    "series_zscore",
+    "series_eligibility",
+    "volume_anomalies",
+    "price_anomalies",
+    "anomaly_counts",
+    "anomaly_overlay",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}

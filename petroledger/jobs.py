@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import DEC
+from petroledger.operators import anomalies
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
 from petroledger.sources.tables import Tables
@@ -127,3 +128,64 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     ledger = inv.inventory_ledger(t.sales, t.purchases, t.stations, t.products, None)
     return inv.snapshot_drift(ledger, t.snapshots)
+
+
+# ---------------------------------------------------------------- anomalies
+
+
+def _daily(spark, data_dir) -> DataFrame:
+    return rollups.daily_sales(Tables(spark, data_dir).sales)
+
+
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily sold-litre series in one scan, ordered by date."""
+    return anomalies.daily_series(_daily(spark, data_dir)).orderBy("station_id", "product_id", "date")
+
+
+def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of daily litres and mean price per series."""
+    return anomalies.series_stats(_daily(spark, data_dir))
+
+
+def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of daily litres and 1.5 x IQR fences per series."""
+    return anomalies.iqr_fences(_daily(spark, data_dir))
+
+
+def series_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's litres and price standardised against its series."""
+    return anomalies.series_zscore(_daily(spark, data_dir))
+
+
+def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, spread and eligibility for scoring and forecasting per series."""
+    t = Tables(spark, data_dir)
+    return anomalies.series_eligibility(_daily(spark, data_dir), t.stations, t.products)
+
+
+def _volume_anomalies(spark, data_dir) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return anomalies.volume_anomalies(_daily(spark, data_dir), t.stations, t.products)
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days failing both the z-score and the IQR fence test of their active series."""
+    return _volume_anomalies(spark, data_dir)
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose mean price is more than two deviations from the series mean."""
+    t = Tables(spark, data_dir)
+    return anomalies.price_anomalies(_daily(spark, data_dir), t.stations, t.products)
+
+
+def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume anomalies per series and severity with product and overall totals."""
+    return anomalies.anomaly_counts(_volume_anomalies(spark, data_dir))
+
+
+def anomaly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily litres of active series with the anomaly flag beside them."""
+    t = Tables(spark, data_dir)
+    daily = _daily(spark, data_dir)
+    return anomalies.anomaly_overlay(daily, anomalies.volume_anomalies(daily, t.stations, t.products), t.stations, t.products)
