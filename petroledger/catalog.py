@@ -29,6 +29,27 @@ NAMES = [
     "price_anomalies",
     "anomaly_counts",
     "anomaly_overlay",
+    "trailing_totals",
+    "executive_summary",
+    "sales_today",
+    "pending_alerts",
+    "alert_response_compliance",
+    "active_alert_counts",
+    "latest_heartbeat",
+    "run_history",
+    "monthly_trend",
+    "shift_heatmap",
+    "product_mix",
+    "gross_margin",
+    "price_spread",
+    "date_dimension",
+    "supplier_dimension",
+    "customer_dimension",
+    "assign_shift",
+    "headline_kpis",
+    "duplicate_fact_lines",
+    "control_reconciliation",
+    "late_arrival_dates",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petroledger.functions.rules import DEC
-from petroledger.operators import anomalies
+from petroledger.operators import anomalies, facts, quality, reports
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
 from petroledger.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 11, 15)
 DEFAULT_REFRESH_FROM = dt.date(2023, 1, 1)
+DEFAULT_LATE_SINCE = dt.datetime(2025, 10, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- rollups
@@ -189,3 +189,183 @@ def anomaly_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     daily = _daily(spark, data_dir)
     return anomalies.anomaly_overlay(daily, anomalies.volume_anomalies(daily, t.stations, t.products), t.stations, t.products)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _sale_lines(spark, data_dir) -> DataFrame:
+    return facts.sale_lines(Tables(spark, data_dir).sales)
+
+
+def _purchase_lines(spark, data_dir) -> DataFrame:
+    return facts.purchase_lines(Tables(spark, data_dir).purchases)
+
+
+def _weekly(spark, data_dir) -> DataFrame:
+    return rollups.weekly_purchases(Tables(spark, data_dir).purchases)
+
+
+def trailing_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """30-day sales and purchases and 7-day mean price per series as of a date."""
+    return reports.trailing_totals(_daily(spark, data_dir), _weekly(spark, data_dir), as_of)
+
+
+def executive_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per active series: 30-day totals, current stock and status, 7-day price."""
+    t = Tables(spark, data_dir)
+    totals = reports.trailing_totals(_daily(spark, data_dir), _weekly(spark, data_dir), as_of)
+    current = inv.latest_ledger_row(_ledger(spark, data_dir))
+    return reports.executive_summary(inv.active_series(t.stations, t.products), totals, current, t.stations, t.products)
+
+
+def sales_today(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales per station and product on one business day."""
+    return reports.sales_on(rollups.daily_sales(Tables(spark, data_dir).sales, as_of, as_of), as_of)
+
+
+def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock alerts nobody has acknowledged, worst first."""
+    t = Tables(spark, data_dir)
+    return reports.pending_alerts(inv.inventory_alerts(_ledger(spark, data_dir)), t.alert_acks)
+
+
+def alert_response_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First acknowledgement of each alert against its response time."""
+    t = Tables(spark, data_dir)
+    return reports.alert_response_compliance(inv.inventory_alerts(_ledger(spark, data_dir)), t.alert_acks)
+
+
+def active_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unacknowledged alerts per severity."""
+    return reports.active_alert_counts(pending_alerts(spark, data_dir))
+
+
+def latest_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last run of each batch process."""
+    return reports.latest_heartbeat(Tables(spark, data_dir).etl_runs)
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, failures, warnings, crashes and durations per process."""
+    return reports.run_history(Tables(spark, data_dir).etl_runs)
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly litres and money sold against bought per product."""
+    return reports.monthly_trend(_sale_lines(spark, data_dir), _purchase_lines(spark, data_dir))
+
+
+def shift_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres sold by weekday and shift."""
+    return reports.shift_heatmap(spark, _sale_lines(spark, data_dir))
+
+
+def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litre share and mean price per product, per station and chain-wide."""
+    return reports.product_mix(_sale_lines(spark, data_dir))
+
+
+def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margin per product at the volume-weighted purchase cost."""
+    return reports.gross_margin(_sale_lines(spark, data_dir), _purchase_lines(spark, data_dir))
+
+
+def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean purchase cost beside weekly mean sale price per series."""
+    return reports.price_spread(_weekly(spark, data_dir), _sale_lines(spark, data_dir))
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar from the first fact date through the forecast horizon."""
+    t = Tables(spark, data_dir)
+    return reports.date_dimension(rollups.activity_bounds(t.sales, t.purchases))
+
+
+def supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per supplier tax id: latest name, first and last delivery, invoices, litres."""
+    rows = facts.flag_latest(Tables(spark, data_dir).purchases)
+    dim = reports.party_dimension(rows, "supplier_tax_id", "supplier_name", "received_at")
+    return dim.select(
+        F.col("tax_key").alias("supplier_tax_id"),
+        "name",
+        F.col("first_date").alias("first_received"),
+        F.col("last_date").alias("last_received"),
+        "invoices",
+        "litres",
+    )
+
+
+def customer_dimension(spark: SparkSession, data_dir: str, min_invoices: int = 10) -> DataFrame:
+    """One row per customer tax id with a frequent-customer flag."""
+    rows = facts.flag_latest(Tables(spark, data_dir).sales)
+    dim = reports.party_dimension(rows, "customer_tax_id", "customer_name", "issued_at")
+    return dim.select(
+        F.col("tax_key").alias("customer_tax_id"),
+        "name",
+        "invoices",
+        "litres",
+        "amount",
+        "first_date",
+        "last_date",
+        (F.col("invoices") >= min_invoices).alias("frequent"),
+    )
+
+
+def assign_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business date and shift of each stored sale line."""
+    return _sale_lines(spark, data_dir).select("uuid", "line_no", "date", "shift")
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of six headline figures for the summary page."""
+    t = Tables(spark, data_dir)
+    sold = _sale_lines(spark, data_dir)
+    bought = _purchase_lines(spark, data_dir)
+    by_product = sold.groupBy("product_id").agg(F.sum("litres").alias("ls"), F.sum("total").alias("rev"))
+    cost = bought.groupBy("product_id").agg(F.sum("total").alias("bt"), F.sum("litres").alias("bl"))
+    priced = by_product.join(cost, "product_id", "left").select(
+        "ls",
+        "rev",
+        F.when(F.col("bl") > 0, F.col("ls") * F.col("bt") / F.col("bl")).otherwise(F.lit(0)).alias("cos"),
+    )
+    totals = priced.agg(
+        F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(28,4)").alias("sales_amount"),
+        F.coalesce(F.sum("ls"), F.lit(0)).cast("decimal(28,4)").alias("litres_sold"),
+        F.sum("cos").alias("cos"),
+    )
+    margin = F.when(
+        F.col("sales_amount") != 0,
+        F.round((F.col("sales_amount") - F.col("cos")) * 100 / F.col("sales_amount"), 2).cast("double"),
+    )
+    kpis = totals.select("sales_amount", "litres_sold", margin.alias("gross_margin_pct"))
+    n_anomalies = _volume_anomalies(spark, data_dir).agg(F.count(F.lit(1))).scalar()
+    n_invoices = t.xml_control.agg(F.count_distinct("uuid")).scalar()
+    n_snapshots = _ledger(spark, data_dir).agg(F.count(F.lit(1))).scalar()
+    return kpis.select(
+        "*",
+        n_anomalies.alias("anomalies"),
+        n_invoices.alias("invoices"),
+        n_snapshots.alias("snapshots"),
+    )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def duplicate_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines stored more than once, exact copies told from conflicting ones."""
+    t = Tables(spark, data_dir)
+    return quality.duplicate_fact_lines(t.sales, t.purchases)
+
+
+def control_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose facts and control rows disagree."""
+    t = Tables(spark, data_dir)
+    return quality.control_reconciliation(t.xml_control, t.sales, t.purchases)
+
+
+def late_arrival_dates(spark: SparkSession, data_dir: str, since=DEFAULT_LATE_SINCE) -> DataFrame:
+    """Per series, the earliest business date touched by facts loaded since an instant."""
+    t = Tables(spark, data_dir)
+    return quality.late_arrival_dates(t.sales, t.purchases, since)

@@ -26,6 +26,12 @@ def latest_lines(facts: DataFrame, key=LINE_KEY, order_col: str = "loaded_at") -
     return facts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def flag_latest(facts: DataFrame, key=LINE_KEY, order_col: str = "loaded_at") -> DataFrame:
+    """Every stored row, with ``_latest`` true on the latest-loaded row of its line."""
+    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
+    return facts.withColumn("_latest", F.row_number().over(w) == 1)
+
+
 def sale_lines(sales: DataFrame) -> DataFrame:
     """Latest sale lines with business date and shift."""
     return (
