@@ -50,6 +50,21 @@ NAMES = [
     "duplicate_fact_lines",
     "control_reconciliation",
     "late_arrival_dates",
+    "invoice_scan",
+    "invoice_manifest_scan",
+    "invoice_headers",
+    "invoice_lines",
+    "classify_product",
+    "invoice_folder_ingest",
+    "invoice_status",
+    "invoice_quarantine",
+    "invoice_control_rows",
+    "sales_facts",
+    "purchase_facts",
+    "ingest_stats",
+    "ingest_error_rate",
+    "invoice_dedup",
+    "line_validation",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}

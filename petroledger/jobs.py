@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petroledger.operators import anomalies, facts, quality, reports
+from petroledger.operators import anomalies, facts, ingest, quality, reports
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
+from petroledger.sources import invoices
 from petroledger.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 11, 15)
@@ -369,3 +370,98 @@ def late_arrival_dates(spark: SparkSession, data_dir: str, since=DEFAULT_LATE_SI
     """Per series, the earliest business date touched by facts loaded since an instant."""
     t = Tables(spark, data_dir)
     return quality.late_arrival_dates(t.sales, t.purchases, since)
+
+
+# ---------------------------------------------------------------- invoice ingest
+
+SALES_INBOX_EXAMPLE = "/data/cfdi/EST-00010001/ventas/"
+
+
+def _batch(spark, data_dir, order=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ingest.evaluate_batch(
+        t.invoice_files, t.inbox_folders, t.products, [t.xml_control, t.sales, t.purchases], order
+    )
+
+
+def _headers(spark, data_dir) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return invoices.invoice_headers(invoices.parse_invoices(invoices.manifest_scan(t.invoice_files, t.inbox_folders)))
+
+
+def invoice_scan(spark: SparkSession, data_dir: str, folder: str = SALES_INBOX_EXAMPLE) -> DataFrame:
+    """Invoice files directly inside one folder."""
+    return invoices.invoice_scan(Tables(spark, data_dir).invoice_files, folder)
+
+
+def invoice_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of all manifest folders, tagged with kind and station."""
+    t = Tables(spark, data_dir)
+    return invoices.manifest_scan(t.invoice_files, t.inbox_folders).select(
+        "path", "folder", "kind", "station_id", "size_bytes"
+    )
+
+
+def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed header of each scanned invoice."""
+    return _headers(spark, data_dir).select(*invoices.HEADER_COLUMNS)
+
+
+def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per Concepto of each well-formed scanned invoice."""
+    return ingest.invoice_lines(_headers(spark, data_dir), Tables(spark, data_dir).products)
+
+
+def classify_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product of each distinct line description."""
+    return ingest.classify_descriptions(_headers(spark, data_dir))
+
+
+def invoice_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, UUID and accepted-line count of every file in the manifest folders."""
+    return ingest.ingest_result(_batch(spark, data_dir))
+
+
+def invoice_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and first failing check per file."""
+    return ingest.status_report(_batch(spark, data_dir))
+
+
+def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed files with reason and bytes."""
+    return ingest.quarantine(_batch(spark, data_dir))
+
+
+def invoice_control_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control row per processed file."""
+    return ingest.control_rows(_batch(spark, data_dir))
+
+
+def sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale facts of the processed sale invoices."""
+    return ingest.sales_facts(_batch(spark, data_dir))
+
+
+def purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase facts of the processed purchase invoices."""
+    return ingest.purchase_facts(_batch(spark, data_dir))
+
+
+def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed, duplicate and error files per folder."""
+    return ingest.ingest_stats(_batch(spark, data_dir))
+
+
+def ingest_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed-file share per folder and overall against the 5% target."""
+    return ingest.ingest_error_rate(_batch(spark, data_dir))
+
+
+def invoice_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each invoice's UUID was loaded before or held by an earlier file."""
+    return ingest.dedup_report(_batch(spark, data_dir))
+
+
+def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject reason of each line of a processed file."""
+    return ingest.line_validation(_batch(spark, data_dir))
