@@ -65,6 +65,13 @@ NAMES = [
     "ingest_error_rate",
     "invoice_dedup",
     "line_validation",
+    "forecast_frame",
+    "seasonal_features",
+    "demand_forecast",
+    "forecast_vs_actual",
+    "snapshot_upsert",
+    "upsert_actions",
+    "nightly_refresh",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}

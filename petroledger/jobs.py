@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petroledger.operators import anomalies, facts, ingest, quality, reports
+from petroledger.operators import anomalies, facts, forecast, ingest, quality, reports
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
+from petroledger.plans import refresh
 from petroledger.sources import invoices
 from petroledger.sources.tables import Tables
 
@@ -465,3 +466,58 @@ def invoice_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject reason of each line of a processed file."""
     return ingest.line_validation(_batch(spark, data_dir))
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def _eligible(spark, data_dir, daily) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return anomalies.series_eligibility(daily, t.stations, t.products).filter("forecast_ok")
+
+
+def forecast_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed days plus the 30 days after the last one, per forecastable series."""
+    daily = _daily(spark, data_dir)
+    return forecast.forecast_frame(daily, _eligible(spark, data_dir, daily))
+
+
+def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly, weekly and 30.5-day Fourier terms of every forecast-frame date."""
+    return forecast.seasonal_features(forecast_frame(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted history and 30-day forecast with an 80% interval per series."""
+    daily = _daily(spark, data_dir)
+    return forecast.demand_forecast(daily, _eligible(spark, data_dir, daily))
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed litres beside the fitted value, band and forecast days."""
+    daily = _daily(spark, data_dir)
+    return forecast.forecast_vs_actual(forecast.demand_forecast(daily, _eligible(spark, data_dir, daily)), daily)
+
+
+# ---------------------------------------------------------------- refresh and upserts
+
+
+def _refreshed_ledger(spark, data_dir, from_date=DEFAULT_REFRESH_FROM) -> DataFrame:
+    t = Tables(spark, data_dir)
+    _, hi = inv.ledger_range(t.sales, t.purchases)
+    return inv.inventory_ledger(t.sales, t.purchases, t.stations, t.products, t.snapshots, date_from=from_date, date_to=hi)
+
+
+def snapshot_upsert(spark: SparkSession, data_dir: str, from_date=DEFAULT_REFRESH_FROM) -> DataFrame:
+    """Stored snapshots merged with the ledger recomputed from ``from_date``."""
+    return refresh.snapshot_upsert(Tables(spark, data_dir).snapshots, _refreshed_ledger(spark, data_dir, from_date))
+
+
+def upsert_actions(spark: SparkSession, data_dir: str, from_date=DEFAULT_REFRESH_FROM) -> DataFrame:
+    """Inserted or updated, per key of the ledger upsert."""
+    return refresh.snapshot_upsert_actions(Tables(spark, data_dir).snapshots, _refreshed_ledger(spark, data_dir, from_date))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, ingest: bool = True) -> DataFrame:
+    """Rows produced by each step of the nightly job (ingest, rollups, ledger)."""
+    return refresh.step_counts(spark, refresh.refresh_outputs(Tables(spark, data_dir), ingest))
