@@ -50,12 +50,17 @@ def active_series(stations: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def ledger_range(sales: DataFrame, purchases: DataFrame, date_from=None, date_to=None) -> tuple[Column, Column]:
-    """Start and end of the ledger: given bounds, else the activity bounds."""
+    """Start and end of the ledger: given bounds, else the activity bounds.
+
+    The activity bounds are two scalars; they are computed once (one small job
+    that reads the two date columns) and used as literals, so every later
+    filter on them is a constant that reaches the Parquet scans.
+    """
     lo, hi = _as_date(date_from), _as_date(date_to)
     if lo is None or hi is None:
-        bounds = activity_bounds(sales, purchases).select(F.struct("first_date", "last_date").alias("b")).scalar()
-        lo = bounds.getField("first_date") if lo is None else lo
-        hi = bounds.getField("last_date") if hi is None else hi
+        first, last = activity_bounds(sales, purchases).first()
+        lo = F.lit(first) if lo is None else lo
+        hi = F.lit(last) if hi is None else hi
     return lo, hi
 
 
