@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from petroledger.functions.rules import SUM_DEC
 from petroledger.operators import ingest, inventory as inv, rollups
 from petroledger.plans import sinks
+from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources.tables import Tables
 
 STEP_INGEST = "ingest"
@@ -107,14 +108,16 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
         started = dt.datetime.now()
         t0 = time.time()
         if step == STEP_INGEST:
-            batch = df.persist()
+            # A written copy in the checkpoint folder: the five writes below
+            # reuse it, and a lost executor does not re-parse the files.
+            ensure_checkpoint_dir(spark)
+            batch = df.checkpoint(eager=True)
             sinks.append_batch(ingest.sales_facts(batch), f"{base}/sales", batch_id, "date")
             sinks.append_batch(ingest.purchase_facts(batch), f"{base}/purchases", batch_id, "date")
             sinks.append_batch(ingest.quarantine(batch), f"{base}/quarantine", batch_id)
             sinks.append_batch(ingest.status_report(batch), f"{base}/status", batch_id)
             sinks.append_batch(ingest.control_rows(batch), f"{base}/control", batch_id)
             rows = batch.count()
-            batch.unpersist()
         elif step == STEP_DAILY:
             rows = sinks.upsert_table(spark, df, f"{base}/daily_sales", LEDGER_KEYS, "date")
         elif step == STEP_WEEKLY:

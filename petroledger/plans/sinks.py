@@ -13,6 +13,8 @@ import uuid as uuidlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petroledger.session import ensure_checkpoint_dir
+
 MONTH_COL = "month"
 
 
@@ -64,7 +66,8 @@ def upsert_table(
     staged_new = with_month(new, date_col)
     if stamp_col:
         staged_new = staged_new.withColumn(stamp_col, F.current_timestamp())
-    staged_new = staged_new.cache()
+    ensure_checkpoint_dir(spark)
+    staged_new = staged_new.checkpoint(eager=True)
     count = staged_new.count()
     if _exists(spark, table_path):
         months = [r[0] for r in staged_new.select(MONTH_COL).distinct().collect()]
@@ -78,7 +81,6 @@ def upsert_table(
         MONTH_COL
     ).parquet(table_path)
     _remove_own(spark, staging)
-    staged_new.unpersist()
     return count
 
 

@@ -43,16 +43,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, setting a local one only if unset.
+    """Return the checkpoint folder the cluster names, setting it on the context.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is; a machine-local folder is only created for local sessions.
+    is.  Only a local session without one gets a fresh folder of its own.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="petroledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that checkpoint")
+        named = tempfile.mkdtemp(prefix="petroledger-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", named)
+    sc.setCheckpointDir(named)
+    return sc.getCheckpointDir() or named

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petroledger.operators import ingest
 from petroledger.plans import sinks
+from petroledger.session import ensure_checkpoint_dir
 
 ARRIVAL_ORDER = ["modification_time", "path"]
 FILE_SCHEMA = "path string, modification_time timestamp, size_bytes bigint, content binary"
@@ -51,7 +52,8 @@ def process_micro_batch(
     own_control = _earlier_rows(spark, f"{base}/control", batch_id)
     if own_control is not None:
         known_sources.append(own_control.select("uuid"))
-    batch = ingest.evaluate_batch(files, folders, products, known_sources, ARRIVAL_ORDER).persist()
+    ensure_checkpoint_dir(spark)
+    batch = ingest.evaluate_batch(files, folders, products, known_sources, ARRIVAL_ORDER).checkpoint(eager=True)
     tag = str(batch_id)
     sinks.append_batch(ingest.sales_facts(batch), f"{base}/sales", tag, "date")
     sinks.append_batch(ingest.purchase_facts(batch), f"{base}/purchases", tag, "date")
@@ -59,7 +61,6 @@ def process_micro_batch(
     sinks.append_batch(ingest.ingest_result(batch), f"{base}/results", tag)
     # Control rows last: they are what later micro-batches treat as loaded.
     sinks.append_batch(ingest.control_rows(batch), f"{base}/control", tag)
-    batch.unpersist()
 
 
 def start_invoice_stream(
