@@ -208,15 +208,23 @@ def _weekly(spark, data_dir) -> DataFrame:
     return rollups.weekly_purchases(Tables(spark, data_dir).purchases)
 
 
+def _trailing(spark, data_dir, as_of) -> DataFrame:
+    t = Tables(spark, data_dir)
+    start = F.date_sub(F.lit(as_of).cast("date"), 30)
+    daily = rollups.daily_sales(t.sales, date_from=start)
+    weekly = rollups.weekly_purchases(t.purchases, date_from=start)
+    return reports.trailing_totals(daily, weekly, as_of)
+
+
 def trailing_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """30-day sales and purchases and 7-day mean price per series as of a date."""
-    return reports.trailing_totals(_daily(spark, data_dir), _weekly(spark, data_dir), as_of)
+    return _trailing(spark, data_dir, as_of)
 
 
 def executive_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per active series: 30-day totals, current stock and status, 7-day price."""
     t = Tables(spark, data_dir)
-    totals = reports.trailing_totals(_daily(spark, data_dir), _weekly(spark, data_dir), as_of)
+    totals = _trailing(spark, data_dir, as_of)
     current = inv.latest_ledger_row(_ledger(spark, data_dir))
     return reports.executive_summary(inv.active_series(t.stations, t.products), totals, current, t.stations, t.products)
 

@@ -26,6 +26,33 @@ def latest_lines(facts: DataFrame, key=LINE_KEY, order_col: str = "loaded_at") -
     return facts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_lines_in_range(facts: DataFrame, date_of, lo=None, hi=None, key=LINE_KEY, order_col: str = "loaded_at") -> DataFrame:
+    """Latest row of each line whose latest row falls in ``[lo, hi]``.
+
+    Exact and cheaper than de-duplicating all history: the keys of rows dated
+    in range are found first (the date filter reaches the scan), every stored
+    row of those keys is semi-joined back (a key may have been reloaded with
+    another date), and only those rows are de-duplicated.  ``date_of`` maps the
+    DataFrame to its business-date column.
+    """
+    if lo is None and hi is None:
+        return latest_lines(facts, key, order_col)
+
+    def in_range(df):
+        c = date_of(df)
+        cond = None
+        if lo is not None:
+            cond = c >= lo
+        if hi is not None:
+            cond = (c <= hi) if cond is None else cond & (c <= hi)
+        return cond
+
+    candidates = facts.filter(in_range(facts)).select(*key).distinct()
+    rows = facts.join(candidates, list(key), "left_semi")
+    latest = latest_lines(rows, key, order_col)
+    return latest.filter(in_range(latest))
+
+
 def flag_latest(facts: DataFrame, key=LINE_KEY, order_col: str = "loaded_at") -> DataFrame:
     """Every stored row, with ``_latest`` true on the latest-loaded row of its line."""
     w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())

@@ -92,14 +92,16 @@ def with_lines(headers: DataFrame, products: DataFrame) -> DataFrame:
 def known_uuids(batch_uuids: DataFrame, *stored: DataFrame) -> DataFrame:
     """Batch UUIDs that already occur in any stored table (exact strings).
 
-    Each stored table contributes only its ``uuid`` column, semi-joined onto
-    the batch's distinct UUIDs before anything is de-duplicated.
+    The stored tables contribute only their ``uuid`` column; their union is
+    semi-joined once onto the batch's distinct UUIDs, so a small nightly batch
+    becomes a broadcast filter over the stored scans and only matching keys
+    are shuffled.
     """
-    hits = None
+    every = None
     for table in stored:
-        h = table.select("uuid").join(batch_uuids, "uuid", "left_semi")
-        hits = h if hits is None else hits.unionByName(h)
-    return hits.distinct().withColumn("known_before", F.lit(True))
+        u = table.select("uuid")
+        every = u if every is None else every.unionByName(u)
+    return every.join(batch_uuids, "uuid", "left_semi").distinct().withColumn("known_before", F.lit(True))
 
 
 def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -158,10 +160,18 @@ def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = No
     )
 
 
-def evaluate_batch(files: DataFrame, folders: DataFrame, products: DataFrame, stored: list[DataFrame], order=None) -> DataFrame:
-    """Every file of the manifest folders, parsed, checked and labelled."""
+def evaluate_batch(
+    files: DataFrame, folders: DataFrame, products: DataFrame, stored: list[DataFrame], order=None, materialize=None
+) -> DataFrame:
+    """Every file of the manifest folders, parsed, checked and labelled.
+
+    ``materialize`` (e.g. ``lambda df: df.checkpoint()``) stores the parsed
+    files once, so a job that writes several outputs parses each file once.
+    """
     scanned = manifest_scan(files, folders)
     parsed = with_lines(invoice_headers(parse_invoices(scanned)), products)
+    if materialize is not None:
+        parsed = materialize(parsed)
     batch_uuids = parsed.filter(F.col("uuid").isNotNull()).select("uuid").distinct()
     return file_status(parsed, known_uuids(batch_uuids, *stored), order)
 

@@ -132,7 +132,11 @@ def inventory_ledger(
     series = active_series(stations, products)
     lo, hi = ledger_range(sales, purchases, date_from, date_to)
     grid = calendar_grid(series, lo, hi)
-    moves = daily_movements(sales, purchases).filter((F.col("date") >= lo) & (F.col("date") <= hi))
+    if date_from is None and date_to is None:
+        # The whole fact period: every line counts, no range pre-filter.
+        moves = daily_movements(sales, purchases)
+    else:
+        moves = daily_movements(sales, purchases, lo, hi)
     dense = dense_movements(grid, moves, partitions)
     if snapshots is not None:
         seed = opening_balance(snapshots, series, lo).select(*SERIES, F.col("opening").alias("seed"))

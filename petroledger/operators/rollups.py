@@ -12,7 +12,8 @@ from petroledger.functions.rules import (
     SUM_DEC,
     mean_half_up,
 )
-from petroledger.operators.facts import purchase_lines, sale_lines
+from petroledger.functions.rules import shift_of
+from petroledger.operators.facts import latest_lines_in_range
 
 SERIES = ("station_id", "product_id")
 
@@ -40,10 +41,9 @@ def _shift_litres(shift: str) -> Column:
 def daily_sales(sales: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Per station, product and business day: litres, amount, mean unit price,
     line count and litres per shift.  Days without sales have no row."""
-    lines = sale_lines(
-        sales.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "issued_at", "litres", "unit_price", "total")
-    )
-    lines = date_range_filter(lines, "date", date_from, date_to)
+    cols = sales.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "issued_at", "litres", "unit_price", "total")
+    lines = latest_lines_in_range(cols, lambda df: F.to_date(df["issued_at"]), _as_date(date_from), _as_date(date_to))
+    lines = lines.withColumn("date", F.to_date("issued_at")).withColumn("shift", shift_of(F.col("issued_at")))
     return lines.groupBy(*SERIES, "date").agg(
         F.sum("litres").cast(SUM_DEC).alias("litres"),
         F.sum("total").cast(SUM_DEC).alias("amount"),
@@ -69,11 +69,9 @@ def weekly_purchases(purchases: DataFrame, date_from=None, date_to=None) -> Data
     """Per station, product and Monday-Sunday week: litres, cost, mean unit
     cost and line count.  Bounds are widened to whole weeks, so a week is never
     written from part of its days."""
-    lines = purchase_lines(
-        purchases.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "received_at", "litres", "unit_cost", "total")
-    )
+    cols = purchases.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "received_at", "litres", "unit_cost", "total")
     lo, hi = week_bounds(date_from, date_to)
-    lines = date_range_filter(lines, "date", lo, hi)
+    lines = latest_lines_in_range(cols, lambda df: F.to_date(df["received_at"]), lo, hi).withColumn("date", F.to_date("received_at"))
     return (
         lines.withColumn("week_start", F.trunc("date", "week"))
         .groupBy(*SERIES, "week_start")
@@ -87,18 +85,24 @@ def weekly_purchases(purchases: DataFrame, date_from=None, date_to=None) -> Data
     )
 
 
-def daily_movements(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+def daily_movements(sales: DataFrame, purchases: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Litres received and sold per station, product and day (all stations).
 
     Both fact tables are unioned into one shape and aggregated once, so the
-    shuffle carries partial sums instead of fact rows.
+    shuffle carries partial sums instead of fact rows.  With bounds, only lines
+    whose latest row is dated in range are de-duplicated.
     """
-    ins = purchase_lines(
-        purchases.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "received_at", "litres")
-    ).select(*SERIES, "date", F.col("litres").alias("litres_in"), F.lit(None).cast("decimal(18,4)").alias("litres_out"))
-    outs = sale_lines(
-        sales.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "issued_at", "litres")
-    ).select(*SERIES, "date", F.lit(None).cast("decimal(18,4)").alias("litres_in"), F.col("litres").alias("litres_out"))
+    lo, hi = _as_date(date_from), _as_date(date_to)
+    bought = purchases.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "received_at", "litres")
+    sold = sales.select("uuid", "line_no", "loaded_at", "station_id", "product_id", "issued_at", "litres")
+    ins = latest_lines_in_range(bought, lambda df: F.to_date(df["received_at"]), lo, hi).select(
+        *SERIES, F.to_date("received_at").alias("date"), F.col("litres").alias("litres_in"),
+        F.lit(None).cast("decimal(18,4)").alias("litres_out"),
+    )
+    outs = latest_lines_in_range(sold, lambda df: F.to_date(df["issued_at"]), lo, hi).select(
+        *SERIES, F.to_date("issued_at").alias("date"), F.lit(None).cast("decimal(18,4)").alias("litres_in"),
+        F.col("litres").alias("litres_out"),
+    )
     return (
         ins.unionByName(outs)
         .groupBy(*SERIES, "date")
