@@ -86,6 +86,18 @@ def manifest_scan(files: DataFrame, folders: DataFrame) -> DataFrame:
     return listed.join(folders.select("folder", "kind", "station_id"), "folder", "inner")
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread files over the cluster's parallelism by path before parsing.
+
+    A stored listing may be a handful of large row groups; parsing is the
+    expensive step, so files are hash-partitioned into an explicit number of
+    partitions (which adaptive execution does not merge back).  Only the small
+    invoice bytes move.
+    """
+    n = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(n, 1), "path")
+
+
 def _declared_encoding(content: Column) -> Column:
     head = F.substring(content, 1, 256).cast("string")
     return F.upper(F.regexp_extract(head, r"^\x{FEFF}?\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']", 1))
@@ -118,7 +130,7 @@ def parse_invoices(files: DataFrame) -> DataFrame:
     ``well_formed`` and ``ns_ok`` (elements are in the namespace the version
     selects)."""
     text, decoded = decode_content(F.col("content"))
-    parsed = files.withColumn("_text", text).withColumn("_decoded", decoded)
+    parsed = spread_files(files).withColumn("_text", text).withColumn("_decoded", decoded)
     parsed = parsed.withColumn("x", F.from_xml(F.col("_text"), INVOICE_SCHEMA, XML_OPTIONS))
     well_formed = (
         F.col("_decoded")
