@@ -383,9 +383,6 @@ def late_arrival_dates(spark: SparkSession, data_dir: str, since=DEFAULT_LATE_SI
 
 # ---------------------------------------------------------------- invoice ingest
 
-SALES_INBOX_EXAMPLE = "/data/cfdi/EST-00010001/ventas/"
-
-
 def _batch(spark, data_dir, order=None) -> DataFrame:
     t = Tables(spark, data_dir)
     return ingest.evaluate_batch(
@@ -398,9 +395,12 @@ def _headers(spark, data_dir) -> DataFrame:
     return invoices.invoice_headers(invoices.parse_invoices(invoices.manifest_scan(t.invoice_files, t.inbox_folders)))
 
 
-def invoice_scan(spark: SparkSession, data_dir: str, folder: str = SALES_INBOX_EXAMPLE) -> DataFrame:
-    """Invoice files directly inside one folder."""
-    return invoices.invoice_scan(Tables(spark, data_dir).invoice_files, folder)
+def invoice_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Invoice files directly inside one folder (default: the busiest sales inbox)."""
+    t = Tables(spark, data_dir)
+    if folder is None:
+        folder = invoices.busiest_folder(t.invoice_files, t.inbox_folders)
+    return invoices.invoice_scan(t.invoice_files, folder)
 
 
 def invoice_manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:

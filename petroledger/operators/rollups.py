@@ -24,16 +24,6 @@ def _as_date(value) -> Column | None:
     return value if isinstance(value, Column) else F.lit(value).cast("date")
 
 
-def date_range_filter(df: DataFrame, date_col: str, date_from=None, date_to=None) -> DataFrame:
-    """Inclusive, optional date bounds."""
-    lo, hi = _as_date(date_from), _as_date(date_to)
-    if lo is not None:
-        df = df.filter(F.col(date_col) >= lo)
-    if hi is not None:
-        df = df.filter(F.col(date_col) <= hi)
-    return df
-
-
 def _shift_litres(shift: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("shift") == shift, F.col("litres"))), F.lit(0)).cast(SUM_DEC)
 

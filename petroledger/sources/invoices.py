@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petroledger.functions.rules import parse_amount, parse_iso_datetime
+from petroledger.functions.rules import parse_iso_datetime
 
 # Namespaces of the invoice root element by version, and the stamp namespace.
 CFDI_NS_V4 = "http://www.sat.gob.mx/cfdi/4"
@@ -67,6 +67,21 @@ def parent_folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^file:(.*/)[^/]*$", 1)
 
 
+def busiest_folder(files: DataFrame, folders: DataFrame, kind: str = "venta") -> str | None:
+    """The listed folder of ``kind`` holding the most invoice files (ties by
+    name): the default folder to inspect when none is given."""
+    top = (
+        manifest_scan(files, folders)
+        .filter(F.col("kind") == kind)
+        .groupBy("folder")
+        .count()
+        .orderBy(F.desc("count"), "folder")
+        .select("folder")
+        .first()
+    )
+    return top[0] if top else None
+
+
 def invoice_scan(files: DataFrame, folder: str) -> DataFrame:
     """Files directly inside ``folder`` whose name ends in ``.xml``."""
     return (

@@ -1,6 +1,5 @@
 """Invoice ingest against an independent statement of its rules."""
 
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
