@@ -167,13 +167,15 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         return empty
 
 
-def demand_forecast(daily: DataFrame, eligible: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def demand_forecast(daily: DataFrame, eligible: DataFrame, horizon: int = HORIZON_DAYS, include_history: bool = True) -> DataFrame:
     """Fitted history and ``horizon`` forecast days with an 80% interval per
-    eligible series; estimates and bounds are clamped at 0 and rounded to 2."""
+    eligible series; estimates and bounds are clamped at 0 and rounded to 2.
+    With ``include_history`` false only the forecast days are returned."""
     frame = forecast_frame(daily, eligible, horizon)
     observed = daily.select(*SERIES, "date", F.col("litres").cast("double").alias("y"))
     rows = frame.join(observed, [*SERIES, "date"], "left").withColumn("t", F.unix_date("date").cast("double"))
-    return rows.select(*SERIES, "date", "t", "y", "kind").groupBy(*SERIES).applyInPandas(_fit_group, FORECAST_SCHEMA)
+    fitted = rows.select(*SERIES, "date", "t", "y", "kind").groupBy(*SERIES).applyInPandas(_fit_group, FORECAST_SCHEMA)
+    return fitted if include_history else fitted.filter(F.col("kind") == KIND_FORECAST)
 
 
 def forecast_vs_actual(forecast: DataFrame, daily: DataFrame) -> DataFrame:

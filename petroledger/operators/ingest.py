@@ -52,11 +52,11 @@ def product_ids(products: DataFrame) -> Column:
     return m.scalar()
 
 
-def _evaluate_line(c: Column, i: Column, ids: Column) -> Column:
+def _evaluate_line(c: Column, i: Column, ids: Column, use_product_codes: bool = False) -> Column:
     quantity = parse_amount(c["_Cantidad"])
     unit_price = parse_amount(c["_ValorUnitario"])
     amount = parse_amount(c["_Importe"])
-    product = classify_product(c["_Descripcion"])
+    product = classify_product(c["_Descripcion"], c["_ClaveProdServ"] if use_product_codes else None)
     product_id = F.element_at(ids, product)
     reason = (
         F.when(product.isNull(), F.lit(LINE_UNCLASSIFIED))
@@ -76,11 +76,12 @@ def _evaluate_line(c: Column, i: Column, ids: Column) -> Column:
     )
 
 
-def with_lines(headers: DataFrame, products: DataFrame) -> DataFrame:
+def with_lines(headers: DataFrame, products: DataFrame, use_product_codes: bool = False) -> DataFrame:
     """Add ``lines`` (every Concepto, evaluated) and ``accepted`` (fuel lines
-    that become facts, in document order) to each parsed file."""
+    that become facts, in document order) to each parsed file.  With
+    ``use_product_codes`` a fuel product code on the line decides first."""
     concepts = F.when(F.col("has_conceptos"), F.coalesce(F.col("x.Conceptos.Concepto"), F.array()))
-    lines = F.transform(concepts, lambda c, i: _evaluate_line(c, i, F.col("_product_ids")))
+    lines = F.transform(concepts, lambda c, i: _evaluate_line(c, i, F.col("_product_ids"), use_product_codes))
     return (
         headers.withColumn("_product_ids", product_ids(products))
         .withColumn("lines", lines)
@@ -161,7 +162,13 @@ def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = No
 
 
 def evaluate_batch(
-    files: DataFrame, folders: DataFrame, products: DataFrame, stored: list[DataFrame], order=None, materialize=None
+    files: DataFrame,
+    folders: DataFrame,
+    products: DataFrame,
+    stored: list[DataFrame],
+    order=None,
+    materialize=None,
+    use_product_codes: bool = False,
 ) -> DataFrame:
     """Every file of the manifest folders, parsed, checked and labelled.
 
@@ -169,7 +176,7 @@ def evaluate_batch(
     files once, so a job that writes several outputs parses each file once.
     """
     scanned = manifest_scan(files, folders)
-    parsed = with_lines(invoice_headers(parse_invoices(scanned)), products)
+    parsed = with_lines(invoice_headers(parse_invoices(scanned)), products, use_product_codes)
     if materialize is not None:
         parsed = materialize(parsed)
     batch_uuids = parsed.filter(F.col("uuid").isNotNull()).select("uuid").distinct()

@@ -90,3 +90,9 @@ def test_fourier_terms_layout(spark):
     assert abs(r.weekly[0] - np.sin(2 * np.pi * t / 7)) < 1e-9
     assert abs(r.weekly[1] - np.cos(2 * np.pi * t / 7)) < 1e-9
     assert abs(r.yearly[2] - np.sin(2 * np.pi * 2 * t / 365.25)) < 1e-9
+
+
+def test_history_is_optional(spark):
+    d = series(spark, planted(80))
+    only = forecast.demand_forecast(d, eligible_all(spark, d), include_history=False).collect()
+    assert len(only) == 30 and {r.kind for r in only} == {"prediccion"}

@@ -130,3 +130,15 @@ def test_classify_product_examples(spark):
     df = spark.createDataFrame(rows, "d string").select(classify_product(F.col("d")).alias("p"))
     assert [r.p for r in df.collect()] == ["Regular", "Premium", "Diesel", "Regular", "Regular", "Premium",
                                           None, None, None, None, "Premium"]
+
+
+def test_product_code_rule_is_opt_in(spark):
+    from pyspark.sql import functions as F
+
+    from petroledger.functions.rules import classify_product
+
+    df = spark.createDataFrame([("Aceite", "15101515"), ("MAGNA", "15101516"), ("MAGNA", None)], "d string, c string")
+    plain = [r.p for r in df.select(classify_product(F.col("d")).alias("p")).collect()]
+    coded = [r.p for r in df.select(classify_product(F.col("d"), F.col("c")).alias("p")).collect()]
+    assert plain == [None, "Regular", "Regular"]
+    assert coded == ["Premium", "Diesel", "Regular"]
