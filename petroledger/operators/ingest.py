@@ -82,12 +82,10 @@ def with_lines(headers: DataFrame, products: DataFrame, use_product_codes: bool
     ``use_product_codes`` a fuel product code on the line decides first."""
     concepts = F.when(F.col("has_conceptos"), F.coalesce(F.col("x.Conceptos.Concepto"), F.array()))
     lines = F.transform(concepts, lambda c, i: _evaluate_line(c, i, F.col("_product_ids"), use_product_codes))
-    return (
-        headers.withColumn("_product_ids", product_ids(products))
-        .withColumn("lines", lines)
-        .withColumn("accepted", F.filter("lines", lambda l: l["reason"].isNull()))
-        .drop("_product_ids")
-    )
+    with_ids = headers.withColumn("_product_ids", product_ids(products))
+    return with_ids.withColumn("lines", lines).withColumn(
+        "accepted", F.filter("lines", lambda l: l["reason"].isNull())
+    ).drop("_product_ids")
 
 
 def known_uuids(batch_uuids: DataFrame, *stored: DataFrame) -> DataFrame:
@@ -120,7 +118,7 @@ def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = No
         & F.coalesce(F.forall("lines", lambda l: l["number_ok"]), F.lit(False))
     )
     rank = F.struct(*[F.col(c) for c in order])
-    f = files.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn("_rank", rank)
+    f = files.withColumns({"_valid": F.coalesce(valid, F.lit(False)), "_rank": rank})
     holders = (
         f.filter(F.col("uuid").isNotNull())
         .groupBy("uuid")
@@ -147,17 +145,11 @@ def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = No
         .when(F.col("reason") == REASON_KNOWN_UUID, F.lit(STATUS_DUPLICATE))
         .otherwise(F.lit(STATUS_ERROR))
     )
-    first_path = first.getField(order[-1]) if len(order) > 1 else first.getField("path")
-    return (
-        j.withColumn("reason", reason)
-        .withColumn("status", status)
-        .withColumn(
-            "line_count",
-            F.when(F.col("status") == STATUS_PROCESSED, F.size("accepted")).otherwise(F.lit(0)).cast("bigint"),
-        )
-        .withColumn("first_in_batch", first_path)
-        .withColumn("duplicate", F.when(F.col("uuid").isNotNull(), duplicate))
-        .drop("_valid", "_rank", "_first_any", "_first_valid")
+    line_count = F.when(F.col("status") == STATUS_PROCESSED, F.size("accepted")).otherwise(F.lit(0)).cast("bigint")
+    first_path = first.getField("path")
+    labelled = j.withColumns({"reason": reason, "first_in_batch": first_path, "duplicate": F.when(F.col("uuid").isNotNull(), duplicate)})
+    return labelled.withColumn("status", status).withColumn("line_count", line_count).drop(
+        "_valid", "_rank", "_first_any", "_first_valid"
     )
 
 

@@ -145,20 +145,16 @@ def parse_invoices(files: DataFrame) -> DataFrame:
     ``well_formed`` and ``ns_ok`` (elements are in the namespace the version
     selects)."""
     text, decoded = decode_content(F.col("content"))
-    parsed = spread_files(files).withColumn("_text", text).withColumn("_decoded", decoded)
-    parsed = parsed.withColumn("x", F.from_xml(F.col("_text"), INVOICE_SCHEMA, XML_OPTIONS))
-    well_formed = (
-        F.col("_decoded")
-        & (F.length("_text") > 0)
-        & F.col("x").isNotNull()
-        & F.col("x._corrupt_record").isNull()
+    parsed = spread_files(files).withColumns({"_text": text, "_decoded": decoded})
+    x = F.from_xml(F.col("_text"), INVOICE_SCHEMA, XML_OPTIONS)
+    parsed = parsed.withColumn("x", x)
+    well_formed = F.coalesce(
+        F.col("_decoded") & (F.length("_text") > 0) & F.col("x").isNotNull() & F.col("x._corrupt_record").isNull(),
+        F.lit(False),
     )
     expected = F.when(F.col("x._Version") == VERSION_4, F.lit(CFDI_NS_V4)).otherwise(F.lit(CFDI_NS_V3))
-    return (
-        parsed.withColumn("well_formed", F.coalesce(well_formed, F.lit(False)))
-        .withColumn("ns_ok", F.col("well_formed") & (_root_namespace(F.col("_text")) == expected))
-        .drop("_text", "_decoded")
-    )
+    ns_ok = well_formed & F.coalesce(_root_namespace(F.col("_text")) == expected, F.lit(False))
+    return parsed.withColumns({"well_formed": well_formed, "ns_ok": ns_ok}).drop("_text", "_decoded")
 
 
 def _when_ok(cond: Column, value: Column) -> Column:
