@@ -6,7 +6,7 @@ import pytest
 
 from petroledger import jobs
 from tests.conftest import data_dir
-from tests.ingest_reference import evaluate, shift
+from tests.ingest_expected import evaluate, shift
 
 
 def _load(d):
