@@ -123,7 +123,9 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
         elif step == STEP_WEEKLY:
             rows = sinks.upsert_table(spark, df, f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start")
         else:
-            rows = sinks.upsert_table(spark, inv.ledger_rows(df), f"{base}/inventory", LEDGER_KEYS, "date")
+            ledger = df.checkpoint(eager=True)
+            rows = sinks.upsert_table(spark, inv.ledger_rows(ledger), f"{base}/inventory", LEDGER_KEYS, "date")
+            sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", LEDGER_KEYS, "date")
         counts.append((step, rows))
         log.append((step, started, dt.datetime.now(), int(round(time.time() - t0)), "exitoso", rows, None))
     spark.createDataFrame(
@@ -143,5 +145,12 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str, fr
         spark, rollups.weekly_purchases(t.purchases, from_date), f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start"
     )
     _, hi = inv.ledger_range(t.sales, t.purchases)
+    stored = f"{base}/inventory"
+    if sinks._exists(spark, stored):
+        # Recompute through the last stored date too, so no later stored day
+        # keeps a balance that the new facts have changed.
+        last_stored = spark.read.parquet(stored).agg(F.max("date")).first()[0]
+        if last_stored is not None:
+            hi = F.greatest(hi, F.lit(last_stored))
     ledger = inv.inventory_ledger(t.sales, t.purchases, t.stations, t.products, t.snapshots, date_from=from_date, date_to=hi)
-    return sinks.upsert_table(spark, inv.ledger_rows(ledger), f"{base}/inventory", LEDGER_KEYS, "date")
+    return sinks.upsert_table(spark, inv.ledger_rows(ledger), stored, LEDGER_KEYS, "date")

@@ -69,6 +69,8 @@ def upsert_table(
     ensure_checkpoint_dir(spark)
     staged_new = staged_new.checkpoint(eager=True)
     count = staged_new.count()
+    if count == 0:
+        return 0
     if _exists(spark, table_path):
         months = [r[0] for r in staged_new.select(MONTH_COL).distinct().collect()]
         stored = spark.read.parquet(table_path).filter(F.col(MONTH_COL).isin(months))
@@ -93,3 +95,24 @@ def append_batch(df: DataFrame, table_path: str, batch_id: str, date_col: str |
         out = with_month(out, date_col)
         parts = [MONTH_COL, "batch_id"]
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table_path)
+
+
+def replace_groups(spark: SparkSession, new: DataFrame, scored: DataFrame, table_path: str, group_keys: list[str]) -> int:
+    """Replace every group of ``scored`` whole: stored rows of those groups are
+    dropped (even when the group has no new rows) and ``new`` is added.
+
+    Groups not rescored keep their rows.  The table is rewritten through a
+    staging copy, since it is read and written in one job.
+    """
+    ensure_checkpoint_dir(spark)
+    fresh = new.withColumn("computed_at", F.current_timestamp()).checkpoint(eager=True)
+    if _exists(spark, table_path):
+        kept = spark.read.parquet(table_path).join(scored.select(*group_keys).distinct(), group_keys, "left_anti")
+        merged = kept.unionByName(fresh, allowMissingColumns=True)
+    else:
+        merged = fresh
+    staging = f"{table_path.rstrip('/')}_staging_{uuidlib.uuid4().hex}"
+    merged.write.parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
+    _remove_own(spark, staging)
+    return fresh.count()

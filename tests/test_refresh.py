@@ -67,3 +67,28 @@ def test_adjacent_incremental_runs_equal_one(spark):
     for r in _rows(later, LEDGER_COLS):
         merged[r[:3]] = r
     assert sorted(merged.values()) == full
+
+
+def test_analytics_refresh_replaces_rescored_series(spark):
+    from petroledger.plans.analytics import run_analytics_refresh
+
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A stale anomaly on a day of a scored series, as an earlier run could have left it.
+    eligible = jobs.series_eligibility(spark, d).filter("anomaly_ok").select("station_id", "product_id").first()
+    stale = spark.createDataFrame(
+        [(eligible[0], eligible[1], dt.date(1999, 1, 1), 1.0, 1.0, 1.0, 9.0, "alta", "extrema")],
+        "station_id bigint, product_id bigint, date date, litres double, mean double, stddev double, z_score double, "
+        "direction string, severity string",
+    ).withColumn("computed_at", F.current_timestamp())
+    stale.write.parquet(f"{out}/anomalies")
+    counts = run_analytics_refresh(spark, d, out)
+    stored = spark.read.parquet(f"{out}/anomalies")
+    assert stored.filter(F.col("date") == dt.date(1999, 1, 1)).count() == 0
+    assert stored.count() == counts["anomalies"] == jobs.volume_anomalies(spark, d).count()
+    assert spark.read.parquet(f"{out}/alerts").count() == jobs.inventory_alerts(spark, d).count()
+    assert counts["forecasts"] == jobs.demand_forecast(spark, d).count()
+    if counts["forecasts"]:
+        assert spark.read.parquet(f"{out}/forecasts").count() == counts["forecasts"]
+    run_analytics_refresh(spark, d, out)
+    assert spark.read.parquet(f"{out}/anomalies").count() == counts["anomalies"]
