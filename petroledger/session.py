@@ -8,12 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: business timestamps are local wall-clock values
 # stored as TIMESTAMP_NTZ, audit instants are UTC, and adaptive execution is
-# left on so shuffle partitions coalesce and skewed joins split at runtime.
+# left on so shuffle partitions coalesce to about 128 MB and a partition more
+# than five times the median (and over 256 MB) is split in joins.  Scans read
+# 128 MB splits; month-partitioned tables are overwritten per partition.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
