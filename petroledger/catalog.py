@@ -72,6 +72,8 @@ NAMES = [
     "snapshot_upsert",
     "upsert_actions",
     "nightly_refresh",
+    "station_stock_level",
+    "supplier_weekly_cost",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}

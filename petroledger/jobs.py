@@ -529,3 +529,16 @@ def upsert_actions(spark: SparkSession, data_dir: str, from_date=DEFAULT_REFRESH
 def nightly_refresh(spark: SparkSession, data_dir: str, ingest: bool = True) -> DataFrame:
     """Rows produced by each step of the nightly job (ingest, rollups, ledger)."""
     return refresh.step_counts(spark, refresh.refresh_outputs(Tables(spark, data_dir), ingest))
+
+
+# ---------------------------------------------------------------- further views
+
+
+def station_stock_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-wide stock per day against the station's total capacity."""
+    return inv.station_stock_level(_ledger(spark, data_dir))
+
+
+def supplier_weekly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly litres, cost and unit cost per supplier and product."""
+    return reports.supplier_weekly_cost(_purchase_lines(spark, data_dir))

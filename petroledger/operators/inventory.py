@@ -232,3 +232,17 @@ def snapshot_drift(ledger_from_facts: DataFrame, snapshots: DataFrame) -> DataFr
             (F.col("ledger_closing") - F.col("stored_closing")).cast("decimal(29,4)").alias("difference"),
         )
     )
+
+
+def station_stock_level(ledger: DataFrame) -> DataFrame:
+    """Per active station and ledger day: stock over all its products against
+    the station's total capacity, and how many products are below zero."""
+    per_day = ledger.groupBy("station_id", "date").agg(
+        F.sum("closing").cast(SUM_DEC).alias("closing"),
+        F.max("capacity").alias("capacity"),
+        F.count(F.when(F.col("closing") < 0, 1)).alias("negative_products"),
+    )
+    return per_day.select(
+        "station_id", "date", "closing", "capacity", fill_pct(F.col("closing"), F.col("capacity")).alias("fill_pct"),
+        "negative_products",
+    )

@@ -307,3 +307,19 @@ def party_dimension(lines: DataFrame, tax_col: str, name_col: str, ts_col: str)
             F.to_date(F.max(ts_col)).alias("last_date"),
         )
     )
+
+
+def supplier_weekly_cost(purchase_lines: DataFrame) -> DataFrame:
+    """Per supplier tax id (trimmed, upper-cased), product and Monday week:
+    litres, cost, volume-weighted unit cost and deliveries (invoices)."""
+    lines = purchase_lines.filter(F.col("supplier_tax_id").isNotNull())
+    g = lines.groupBy(_party_key("supplier_tax_id").alias("supplier_tax_id"), "product_id", F.trunc("date", "week").alias("week_start")).agg(
+        F.sum("litres").cast(SUM_DEC).alias("litres"),
+        F.sum("total").cast(SUM_DEC).alias("cost"),
+        F.count_distinct("uuid").alias("deliveries"),
+    )
+    return g.select(
+        "supplier_tax_id", "product_id", "week_start", "litres", "cost",
+        F.when(F.col("litres") > 0, div_half_up(F.col("cost"), F.col("litres"), 4)).alias("unit_cost"),
+        "deliveries",
+    )
