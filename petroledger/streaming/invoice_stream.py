@@ -22,6 +22,7 @@ from petroledger.session import ensure_checkpoint_dir
 
 ARRIVAL_ORDER = ["modification_time", "path"]
 FILE_SCHEMA = "path string, modification_time timestamp, size_bytes bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RESULT_COLUMNS = ["path", "kind", "station_id", "uuid", "status", "line_count"]
 
 
@@ -88,7 +89,7 @@ def start_invoice_stream(
 
 def read_inbox_stream(spark: SparkSession, inbox_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the XML files of inbox folders (e.g. ``/data/cfdi/*/ventas/``) as they arrive."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xml")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xml")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox_glob).select(
