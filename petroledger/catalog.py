@@ -74,6 +74,7 @@ NAMES = [
     "nightly_refresh",
     "station_stock_level",
     "supplier_weekly_cost",
+    "forecast_backtest",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}

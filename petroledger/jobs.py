@@ -542,3 +542,9 @@ def station_stock_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_weekly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly litres, cost and unit cost per supplier and product."""
     return reports.supplier_weekly_cost(_purchase_lines(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out forecast accuracy per series against a seasonal-naive forecast."""
+    t = Tables(spark, data_dir)
+    return forecast.forecast_backtest(_daily(spark, data_dir), t.stations, t.products)

@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petroledger.operators.rollups import SERIES
@@ -193,3 +193,38 @@ def forecast_vs_actual(forecast: DataFrame, daily: DataFrame) -> DataFrame:
         "kind",
         F.when(F.col("actual").isNotNull(), (a >= F.col("lower")) & (a <= F.col("upper"))).alias("inside"),
     )
+
+
+def forecast_backtest(daily: DataFrame, stations: DataFrame, products: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
+    """Held-out accuracy per series: fit on history ending ``holdout_days``
+    before the series' last day, forecast that window, and compare with the
+    observed litres and with a seasonal-naive forecast (the same weekday one
+    week earlier, from the training history).
+
+    Returns per series the observed days scored, mean absolute error of the
+    model and of the naive forecast, their ratio, and the share of observed
+    days inside the model's 80% interval.
+    """
+    from petroledger.operators.anomalies import series_eligibility
+
+    w = Window.partitionBy(*SERIES)
+    cut = daily.withColumn("_cut", F.date_sub(F.max("date").over(w), holdout_days))
+    train = cut.filter(F.col("date") <= F.col("_cut")).drop("_cut")
+    held = cut.filter(F.col("date") > F.col("_cut")).select(*SERIES, "date", F.col("litres").cast("double").alias("actual"), "_cut")
+    eligible = series_eligibility(train, stations, products).filter("forecast_ok")
+    fitted = demand_forecast(train, eligible, holdout_days, include_history=False)
+    # Seasonal naive: the last training value on the same weekday.
+    last_week = train.join(held.select(*SERIES, "_cut").distinct(), list(SERIES)).filter(
+        F.col("date") > F.date_sub("_cut", 7)
+    ).select(*SERIES, F.dayofweek("date").alias("dow"), F.col("litres").cast("double").alias("naive"))
+    scored = (
+        held.join(fitted, [*SERIES, "date"], "inner")
+        .withColumn("dow", F.dayofweek("date"))
+        .join(last_week, [*SERIES, "dow"], "left")
+    )
+    return scored.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
+        F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"),
+        F.avg(((F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))).cast("double")).alias("coverage"),
+    ).withColumn("skill", F.try_divide(F.col("mae"), F.col("naive_mae")))

@@ -96,3 +96,16 @@ def test_history_is_optional(spark):
     d = series(spark, planted(80))
     only = forecast.demand_forecast(d, eligible_all(spark, d), include_history=False).collect()
     assert len(only) == 30 and {r.kind for r in only} == {"prediccion"}
+
+
+def test_backtest_scores_held_out_days(spark):
+    from tests.builders import tables as dims
+
+    _, _, stations, products, _ = dims(spark)
+    d = series(spark, planted(400))
+    r = forecast.forecast_backtest(d, stations, products).collect()
+    assert len(r) == 1
+    r = r[0]
+    assert r.days == 30
+    assert r.skill < 1.0
+    assert 0.5 <= r.coverage <= 1.0
