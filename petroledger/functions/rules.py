@@ -104,11 +104,6 @@ def parse_amount(col: Column) -> Column:
     return F.when(col.isNull(), F.lit(0).cast(DEC)).when(is_plain_number(col), col.try_cast(DEC))
 
 
-def to_dec4(col: Column) -> Column:
-    """String to ``decimal(18,4)`` rounded half-up; NULL when it does not parse."""
-    return col.try_cast(DEC)
-
-
 def parse_iso_datetime(col: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS[.fff]`` to TIMESTAMP_NTZ, NULL when invalid."""
     return F.when(col.rlike(ISO_DATETIME), col.try_cast("timestamp_ntz"))

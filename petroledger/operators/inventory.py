@@ -174,15 +174,11 @@ def inventory_alerts(ledger: DataFrame) -> DataFrame:
     stock.  Comparisons are done multiplicatively, so no rounding enters."""
     closing, cap = F.col("closing"), F.col("capacity")
     known = cap > 0
-
-    def level(cond, spec):
-        return cond, spec
-
     ladder = [
-        level(closing < 0, ALERT_ERROR),
-        level(known & (closing * 10 < cap), ALERT_CRITICAL),
-        level(known & (closing * 100 < cap * 15), ALERT_WARNING),
-        level(known & (closing * 5 <= cap), ALERT_INFO),
+        (closing < 0, ALERT_ERROR),
+        (known & (closing * 10 < cap), ALERT_CRITICAL),
+        (known & (closing * 100 < cap * 15), ALERT_WARNING),
+        (known & (closing * 5 <= cap), ALERT_INFO),
     ]
 
     def pick(i):
