@@ -80,7 +80,8 @@ def late_arrival_dates(sales: DataFrame, purchases: DataFrame, since) -> DataFra
     row is earlier has no row left.  The filter reaches the Parquet scan.
     """
     since_ts = F.lit(since).cast("timestamp")
-    cut = F.to_date(since_ts)
+    # The calendar date of the instant, in UTC, whatever the session zone.
+    cut = F.to_date(F.to_utc_timestamp(since_ts, F.current_timezone()))
     s = latest_lines(
         sales.filter(F.col("loaded_at") >= since_ts).select("uuid", "line_no", "loaded_at", *SERIES, "issued_at")
     ).select(*SERIES, F.to_date("issued_at").alias("date"))

@@ -119,9 +119,8 @@ def alert_response_compliance(alerts: DataFrame, acks: DataFrame) -> DataFrame:
 
     An alert is raised at the start of the day after its ledger date."""
     raised = F.date_add("date", 1).cast("timestamp_ntz")
-    hours = (
-        F.unix_micros(F.col("first_ack").cast("timestamp")) - F.unix_micros(raised.cast("timestamp"))
-    ).cast("double") / 3.6e9
+    # Wall-clock difference of two local times, independent of the session zone.
+    hours = F.timestamp_diff("MICROSECOND", raised, F.col("first_ack")).cast("double") / 3.6e9
     return (
         alerts.join(_acks_by_alert(acks), [*SERIES, "date"], "left")
         .withColumn("hours_to_ack", hours)

@@ -79,3 +79,19 @@ def test_date_filters_reach_the_scan(spark):
     assert "issued_at" in plan.split("DataFilters:", 1)[1]
     plan = _plan(jobs.opening_balance(spark, d))
     assert "LessThan(snapshot_date" in plan
+
+
+def test_session_time_zone_does_not_change_results(spark):
+    d = data_dir("sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Mexico_City"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append((
+                sorted(map(tuple, jobs.alert_response_compliance(spark, d).select("station_id", "product_id", "date", "hours_to_ack").collect())),
+                sorted(map(tuple, jobs.late_arrival_dates(spark, d).collect())),
+            ))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1]
