@@ -53,28 +53,56 @@ def snapshot_upsert_actions(snapshots: DataFrame, new_ledger: DataFrame) -> Data
     return sinks.upsert_actions(stored_as_ledger(snapshots), inv.ledger_rows(new_ledger), LEDGER_KEYS)
 
 
-def _with_new_sales(stored: DataFrame, new: DataFrame | None) -> DataFrame:
-    if new is None:
-        return stored
-    return stored.unionByName(new.drop("date", "time", "shift").withColumn("loaded_at", F.current_timestamp()))
-
-
-def _with_new_purchases(stored: DataFrame, new: DataFrame | None) -> DataFrame:
-    if new is None:
-        return stored
-    return stored.unionByName(new.drop("date").withColumn("loaded_at", F.current_timestamp()))
+SALE_COLUMNS = [
+    "uuid", "line_no", "station_id", "product_id", "issued_at", "litres", "unit_price", "subtotal", "total",
+    "customer_tax_id", "customer_name", "loaded_at",
+]
+PURCHASE_COLUMNS = [
+    "uuid", "line_no", "station_id", "product_id", "received_at", "litres", "unit_cost", "subtotal", "total",
+    "supplier_tax_id", "supplier_name", "loaded_at",
+]
+
+
+def _stamped(df: DataFrame, columns: list[str]) -> DataFrame:
+    if "loaded_at" not in df.columns:
+        df = df.withColumn("loaded_at", F.current_timestamp())
+    return df.select(*columns)
+
+
+def _all_facts(stored: DataFrame, extra: list[DataFrame], columns: list[str]) -> DataFrame:
+    out = stored.select(*columns)
+    for df in extra:
+        out = out.unionByName(_stamped(df, columns))
+    return out
 
 
-def refresh_outputs(t: Tables, ingest_files: bool = True, date_from=None, date_to=None) -> dict[str, DataFrame]:
-    """Every step of the refresh as a DataFrame, in run order."""
+def refresh_outputs(
+    t: Tables,
+    ingest_files: bool = True,
+    date_from=None,
+    date_to=None,
+    loaded: list[DataFrame] | None = None,
+    loaded_sales: list[DataFrame] | None = None,
+    loaded_purchases: list[DataFrame] | None = None,
+    materialize=None,
+) -> dict[str, DataFrame]:
+    """Every step of the refresh as a DataFrame, in run order.
+
+    ``loaded`` adds UUID columns of facts and control rows written by earlier
+    runs, which count as known like the stored tables; ``loaded_sales`` and
+    ``loaded_purchases`` add the facts those runs wrote, so the rollups and
+    the ledger see every fact once.
+    """
     out: dict[str, DataFrame] = {}
-    new_sales = new_purchases = None
+    extra_sales, extra_purchases = list(loaded_sales or []), list(loaded_purchases or [])
     if ingest_files:
-        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, [t.xml_control, t.sales, t.purchases])
+        known = [t.xml_control.select("uuid"), t.sales.select("uuid"), t.purchases.select("uuid")] + list(loaded or [])
+        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known, materialize=materialize)
         out[STEP_INGEST] = batch
-        new_sales, new_purchases = ingest.sales_facts(batch), ingest.purchase_facts(batch)
-    sales = _with_new_sales(t.sales, new_sales)
-    purchases = _with_new_purchases(t.purchases, new_purchases)
+        extra_sales.append(ingest.sales_facts(batch))
+        extra_purchases.append(ingest.purchase_facts(batch))
+    sales = _all_facts(t.sales, extra_sales, SALE_COLUMNS)
+    purchases = _all_facts(t.purchases, extra_purchases, PURCHASE_COLUMNS)
     out[STEP_DAILY] = rollups.daily_sales(sales, date_from, date_to)
     out[STEP_WEEKLY] = rollups.weekly_purchases(purchases, date_from, date_to)
     out[STEP_INVENTORY] = inv.inventory_ledger(sales, purchases, t.stations, t.products, t.snapshots, date_from=date_from)
@@ -90,6 +118,25 @@ def step_counts(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame
     return result
 
 
+def _earlier_rows(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
+    """Rows written by earlier batches; the batch being (re)run is left out, so
+    a replay does not see its own rows."""
+    if not sinks._exists(spark, path):
+        return None
+    return spark.read.parquet(path).filter(F.col("batch_id").cast("string") != F.lit(batch_id))
+
+
+def _earlier_loads(spark: SparkSession, base: str, batch_id: str):
+    uuids, sales, purchases = [], [], []
+    for name, bucket in (("control", None), ("sales", sales), ("purchases", purchases)):
+        rows = _earlier_rows(spark, f"{base}/{name}", batch_id)
+        if rows is not None:
+            uuids.append(rows.select("uuid"))
+            if bucket is not None:
+                bucket.append(rows)
+    return uuids, sales, purchases
+
+
 def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest_files: bool = True, batch_id: str | None = None) -> list[tuple[str, int]]:
     """Run the nightly job, writing into ``out_dir``:
 
@@ -100,10 +147,11 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
     """
     t = Tables(spark, data_dir)
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    outputs = refresh_outputs(t, ingest_files)
+    base = out_dir.rstrip("/")
+    uuids, sales, purchases = _earlier_loads(spark, base, batch_id)
+    outputs = refresh_outputs(t, ingest_files, loaded=uuids, loaded_sales=sales, loaded_purchases=purchases)
     counts: list[tuple[str, int]] = []
     log = []
-    base = out_dir.rstrip("/")
     for step, df in outputs.items():
         started = dt.datetime.now()
         t0 = time.time()
@@ -112,8 +160,9 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
             # reuse it, and a lost executor does not re-parse the files.
             ensure_checkpoint_dir(spark)
             batch = df.checkpoint(eager=True)
-            sinks.append_batch(ingest.sales_facts(batch), f"{base}/sales", batch_id, "date")
-            sinks.append_batch(ingest.purchase_facts(batch), f"{base}/purchases", batch_id, "date")
+            stamp = F.current_timestamp()
+            sinks.append_batch(ingest.sales_facts(batch).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
+            sinks.append_batch(ingest.purchase_facts(batch).withColumn("loaded_at", stamp), f"{base}/purchases", batch_id, "date")
             sinks.append_batch(ingest.quarantine(batch), f"{base}/quarantine", batch_id)
             sinks.append_batch(ingest.status_report(batch), f"{base}/status", batch_id)
             sinks.append_batch(ingest.control_rows(batch), f"{base}/control", batch_id)

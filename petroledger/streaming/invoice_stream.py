@@ -56,8 +56,9 @@ def process_micro_batch(
     ensure_checkpoint_dir(spark)
     batch = ingest.evaluate_batch(files, folders, products, known_sources, ARRIVAL_ORDER).checkpoint(eager=True)
     tag = str(batch_id)
-    sinks.append_batch(ingest.sales_facts(batch), f"{base}/sales", tag, "date")
-    sinks.append_batch(ingest.purchase_facts(batch), f"{base}/purchases", tag, "date")
+    stamp = F.current_timestamp()
+    sinks.append_batch(ingest.sales_facts(batch).withColumn("loaded_at", stamp), f"{base}/sales", tag, "date")
+    sinks.append_batch(ingest.purchase_facts(batch).withColumn("loaded_at", stamp), f"{base}/purchases", tag, "date")
     sinks.append_batch(ingest.quarantine(batch), f"{base}/quarantine", tag)
     sinks.append_batch(ingest.ingest_result(batch), f"{base}/results", tag)
     # Control rows last: they are what later micro-batches treat as loaded.

@@ -92,3 +92,31 @@ def test_analytics_refresh_replaces_rescored_series(spark):
         assert spark.read.parquet(f"{out}/forecasts").count() == counts["forecasts"]
     run_analytics_refresh(spark, d, out)
     assert spark.read.parquet(f"{out}/anomalies").count() == counts["anomalies"]
+
+
+def test_second_night_treats_loaded_files_as_known(spark):
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.run_nightly_refresh(spark, d, out, batch_id="n1")
+    refresh.run_nightly_refresh(spark, d, out, batch_id="n2")
+    status = spark.read.parquet(f"{out}/status")
+    first = {r.path: r.status for r in status.filter(F.col("batch_id").cast("string") == "n1").collect()}
+    second = {r.path: r.status for r in status.filter(F.col("batch_id").cast("string") == "n2").collect()}
+    assert set(first) == set(second)
+    for path, st in first.items():
+        if st == "procesado":
+            assert second[path] == "duplicado", path
+    sales = spark.read.parquet(f"{out}/sales")
+    assert sales.filter(F.col("batch_id").cast("string") == "n2").count() == 0
+    # The rollups and ledger of the second night count the first night's facts once.
+    assert spark.read.parquet(f"{out}/control").filter(F.col("batch_id").cast("string") == "n2").count() == 0
+
+
+def test_second_night_rollups_keep_first_night_facts(spark):
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.run_nightly_refresh(spark, d, out, batch_id="n1")
+    first = _rows(spark.read.parquet(f"{out}/daily_sales"), ["station_id", "product_id", "date", "litres", "line_count"])
+    refresh.run_nightly_refresh(spark, d, out, batch_id="n2")
+    second = _rows(spark.read.parquet(f"{out}/daily_sales"), ["station_id", "product_id", "date", "litres", "line_count"])
+    assert first == second
