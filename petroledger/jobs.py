@@ -16,6 +16,7 @@ from petroledger.operators import anomalies, facts, forecast, ingest, quality, r
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
 from petroledger.plans import refresh
+from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources import invoices
 from petroledger.sources.tables import Tables
 
@@ -527,8 +528,13 @@ def upsert_actions(spark: SparkSession, data_dir: str, from_date=DEFAULT_REFRESH
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, ingest: bool = True) -> DataFrame:
-    """Rows produced by each step of the nightly job (ingest, rollups, ledger)."""
-    return refresh.step_counts(spark, refresh.refresh_outputs(Tables(spark, data_dir), ingest))
+    """Rows produced by each step of the nightly job (ingest, rollups, ledger).
+
+    The checked invoice batch is checkpointed once, so the later steps reuse it.
+    """
+    ensure_checkpoint_dir(spark)
+    outputs = refresh.refresh_outputs(Tables(spark, data_dir), ingest, materialize=lambda df: df.checkpoint(eager=True))
+    return refresh.step_counts(spark, outputs)
 
 
 # ---------------------------------------------------------------- further views

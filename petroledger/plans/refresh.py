@@ -91,13 +91,17 @@ def refresh_outputs(
     ``loaded`` adds UUID columns of facts and control rows written by earlier
     runs, which count as known like the stored tables; ``loaded_sales`` and
     ``loaded_purchases`` add the facts those runs wrote, so the rollups and
-    the ledger see every fact once.
+    the ledger see every fact once.  ``materialize`` (e.g. a checkpoint) is
+    applied to the checked batch, so every later step reuses one copy instead
+    of parsing the files again.
     """
     out: dict[str, DataFrame] = {}
     extra_sales, extra_purchases = list(loaded_sales or []), list(loaded_purchases or [])
     if ingest_files:
         known = [t.xml_control.select("uuid"), t.sales.select("uuid"), t.purchases.select("uuid")] + list(loaded or [])
-        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known, materialize=materialize)
+        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known)
+        if materialize is not None:
+            batch = materialize(batch)
         out[STEP_INGEST] = batch
         extra_sales.append(ingest.sales_facts(batch))
         extra_purchases.append(ingest.purchase_facts(batch))
@@ -149,17 +153,21 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     base = out_dir.rstrip("/")
     uuids, sales, purchases = _earlier_loads(spark, base, batch_id)
-    outputs = refresh_outputs(t, ingest_files, loaded=uuids, loaded_sales=sales, loaded_purchases=purchases)
+    ensure_checkpoint_dir(spark)
+    # The checked batch is written once to the checkpoint folder: the writes
+    # below and the later steps reuse it, and a lost executor does not
+    # re-parse the files.
+    outputs = refresh_outputs(
+        t, ingest_files, loaded=uuids, loaded_sales=sales, loaded_purchases=purchases,
+        materialize=lambda df: df.checkpoint(eager=True),
+    )
     counts: list[tuple[str, int]] = []
     log = []
     for step, df in outputs.items():
         started = dt.datetime.now()
         t0 = time.time()
         if step == STEP_INGEST:
-            # A written copy in the checkpoint folder: the five writes below
-            # reuse it, and a lost executor does not re-parse the files.
-            ensure_checkpoint_dir(spark)
-            batch = df.checkpoint(eager=True)
+            batch = df
             stamp = F.current_timestamp()
             sinks.append_batch(ingest.sales_facts(batch).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
             sinks.append_batch(ingest.purchase_facts(batch).withColumn("loaded_at", stamp), f"{base}/purchases", batch_id, "date")
