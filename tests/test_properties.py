@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from petroledger import catalog, jobs
 from tests.conftest import data_dir
 
-FORECAST_QUERIES = {"demand_forecast", "forecast_vs_actual"}
+FORECAST_QUERIES = {"demand_forecast", "forecast_vs_actual", "forecast_backtest"}
 
 
 def test_shift_litres_add_up(spark):
