@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import parse_iso_datetime
+from petroledger.session import ensure_checkpoint_dir
 
 # Namespaces of the invoice root element by version, and the stamp namespace.
 CFDI_NS_V4 = "http://www.sat.gob.mx/cfdi/4"
@@ -58,6 +59,27 @@ def read_invoice_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
+def land_invoice_files(spark: SparkSession, folders: list[str], listing_path: str) -> int:
+    """Copy the ``*.xml`` files of inbox folders into a Parquet file listing,
+    partitioned by arrival day, skipping paths already landed.
+
+    Listing and opening many small files is the expensive part of reading an
+    inbox; once landed, every later job reads a few large Parquet files.
+    Returns the number of files added.
+    """
+    arriving = read_invoice_folders(spark, folders)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(listing_path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        arriving = arriving.join(spark.read.parquet(listing_path).select("path"), "path", "left_anti")
+    ensure_checkpoint_dir(spark)
+    new = arriving.withColumn("arrival_day", F.to_date("modification_time")).checkpoint(eager=True)
+    n = new.count()
+    if n:
+        new.write.mode("append").partitionBy("arrival_day").parquet(listing_path)
+    return n
+
+
 def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 

@@ -78,3 +78,17 @@ def test_stream_over_folders_restarts_without_reloading(spark):
     assert got.count() == batch.count()
     assert {r.status for r in got.collect()} <= {"procesado", "duplicado", "error"}
     assert got.filter(F.col("status") == "procesado").count() > 0
+
+
+def test_landing_is_incremental(spark):
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows, folders = _inbox(tmp)
+    _, local = _folders_df(spark, tmp, folders)
+    paths = [f[0] for f in local if os.path.isdir(f[0])]
+    listing = f"{tmp}/listing"
+    first = invoices.land_invoice_files(spark, paths, listing)
+    assert first == invoices.read_invoice_folders(spark, paths).count()
+    assert invoices.land_invoice_files(spark, paths, listing) == 0
+    landed = spark.read.parquet(listing)
+    assert landed.count() == first
+    assert set(landed.columns) >= {"path", "modification_time", "size_bytes", "content"}
