@@ -13,9 +13,17 @@ KIND_PURCHASE = "compra"
 
 
 def _duplicates(facts: DataFrame, kind: str) -> DataFrame:
+    """Repeated line keys of one fact table.
+
+    Keys that repeat are found first with a hash aggregate over the key
+    columns only; whole rows are compared just for those keys, so the
+    sort-based struct comparison never sees the (much larger) rest.
+    """
+    repeated = facts.groupBy("uuid", "line_no").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    rows = facts.join(repeated.select("uuid", "line_no"), ["uuid", "line_no"], "left_semi")
     payload = F.struct(*[F.col(c) for c in facts.columns if c != "loaded_at"])
     return (
-        facts.groupBy("uuid", "line_no")
+        rows.groupBy("uuid", "line_no")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(payload).alias("lo"),
@@ -23,7 +31,6 @@ def _duplicates(facts: DataFrame, kind: str) -> DataFrame:
             F.min("loaded_at").alias("first_loaded"),
             F.max("loaded_at").alias("last_loaded"),
         )
-        .filter(F.col("copies") > 1)
         .select(
             F.lit(kind).alias("fact"),
             "uuid",
