@@ -287,24 +287,29 @@ def party_dimension(lines: DataFrame, tax_col: str, name_col: str, ts_col: str)
 
     ``lines`` holds every stored row with an ``_latest`` flag marking the
     latest-loaded row of each line; counts and names use every row, sums use
-    latest rows only.  A hot party (a generic customer with a large share of
-    lines) is handled by partial aggregation before the shuffle; the distinct
-    invoice count is planned by Spark as an aggregation on (party, uuid), so
-    the hot party's invoices spread over many tasks.
+    latest rows only.  All measures are hash aggregates, so a hot party (a
+    generic customer with a large share of lines) is reduced map-side; the
+    distinct invoice count is planned on (party, uuid), spreading the hot
+    party over many tasks.  The latest name is picked in two steps: the latest
+    timestamp per party (a hash aggregate), then a tie-break among the few
+    rows at that timestamp.
     """
-    named = F.when(F.col(name_col).isNotNull(), F.struct(F.col(ts_col), F.col("uuid"), F.col("line_no")))
-    return (
-        lines.filter(F.col(tax_col).isNotNull())
-        .withColumn("tax_key", _party_key(tax_col))
-        .groupBy("tax_key")
-        .agg(
-            F.max_by(F.col(name_col), named).alias("name"),
-            F.count_distinct("uuid").alias("invoices"),
-            F.sum(F.when(F.col("_latest"), F.col("litres"))).cast(SUM_DEC).alias("litres"),
-            F.sum(F.when(F.col("_latest"), F.col("total"))).cast(SUM_DEC).alias("amount"),
-            F.to_date(F.min(ts_col)).alias("first_date"),
-            F.to_date(F.max(ts_col)).alias("last_date"),
-        )
+    keyed = lines.filter(F.col(tax_col).isNotNull()).withColumn("tax_key", _party_key(tax_col))
+    measures = keyed.groupBy("tax_key").agg(
+        F.count_distinct("uuid").alias("invoices"),
+        F.sum(F.when(F.col("_latest"), F.col("litres"))).cast(SUM_DEC).alias("litres"),
+        F.sum(F.when(F.col("_latest"), F.col("total"))).cast(SUM_DEC).alias("amount"),
+        F.to_date(F.min(ts_col)).alias("first_date"),
+        F.to_date(F.max(ts_col)).alias("last_date"),
+    )
+    named = keyed.filter(F.col(name_col).isNotNull())
+    newest = named.groupBy("tax_key").agg(F.max(ts_col).alias("_ts"))
+    at_newest = named.join(newest, (named["tax_key"] == newest["tax_key"]) & (named[ts_col] == newest["_ts"]), "left_semi")
+    names = at_newest.groupBy("tax_key").agg(
+        F.max_by(F.col(name_col), F.struct(F.col("uuid"), F.col("line_no"))).alias("name")
+    )
+    return measures.join(names, "tax_key", "left").select(
+        "tax_key", "name", "invoices", "litres", "amount", "first_date", "last_date"
     )
 
 
