@@ -131,7 +131,9 @@ def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = No
     )
     j = f.join(holders, "uuid", "left")
     first = F.when(F.col("known_before"), F.col("_first_any")).otherwise(F.col("_first_valid"))
-    duplicate = F.col("known_before") | (first.isNotNull() & (first != F.col("_rank")))
+    # Held only by an earlier file: a file that fails a later check before the
+    # holder is an error, not a duplicate.
+    duplicate = F.col("known_before") | (first.isNotNull() & (first < F.col("_rank")))
     reason = (
         F.when(~F.col("well_formed"), F.lit(REASON_MALFORMED))
         .when(F.col("uuid").isNull(), F.lit(REASON_NO_UUID))
