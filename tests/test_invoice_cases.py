@@ -99,3 +99,19 @@ def test_duplicate_precedence(spark):
 def test_uuid_case_matters(spark):
     got, _ = run(spark, [("a.xml", cfdi(uuid="abc-1"))], known_uuids=["ABC-1"])
     assert got["a.xml"].status == "procesado"
+
+
+def test_arrival_order_decides_the_holder_in_streams(spark):
+    from petroledger.streaming.invoice_stream import ARRIVAL_ORDER
+
+    early, late = dt.datetime(2025, 1, 7, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 8, tzinfo=dt.timezone.utc)
+    rows = [(f"file:{FOLDER}a.xml", late, 1, bytearray(cfdi(uuid="SAME"))),
+            (f"file:{FOLDER}b.xml", early, 1, bytearray(cfdi(uuid="SAME")))]
+    listing = spark.createDataFrame(rows, "path string, modification_time timestamp, size_bytes bigint, content binary")
+    folders = spark.createDataFrame([(FOLDER, "venta", 1)], "folder string, kind string, station_id bigint")
+    _, _, _, products, _ = tables(spark)
+    none = spark.createDataFrame([], "uuid string")
+    by_path = {r.path[-5:]: r.status for r in ingest.evaluate_batch(listing, folders, products, [none]).collect()}
+    by_arrival = {r.path[-5:]: r.status for r in ingest.evaluate_batch(listing, folders, products, [none], ARRIVAL_ORDER).collect()}
+    assert by_path == {"a.xml": "procesado", "b.xml": "duplicado"}
+    assert by_arrival == {"a.xml": "duplicado", "b.xml": "procesado"}
