@@ -35,3 +35,23 @@ def test_thirty_day_bound_and_empty_series(spark):
     b = got[2]
     assert (b.litres_sold_30d, b.transactions_30d, b.current_stock, b.stock_status, b.avg_price_7d) == (
         Decimal("0"), 0, Decimal("0"), None, Decimal("0"))
+
+
+def test_alert_response_is_measured_from_the_next_day(spark):
+    day = dt.date(2025, 3, 3)
+    alerts = spark.createDataFrame(
+        [(1, 1, day, "Crítico", "Email + SMS", 4), (1, 2, day, "Advertencia", "Email", 24), (1, 3, day, "Error", "Alerta urgente", 0)],
+        "station_id bigint, product_id bigint, date date, severity string, action string, response_hours int",
+    )
+    acks = spark.createDataFrame(
+        [
+            (1, 1, day, dt.datetime(2025, 3, 4, 3, 0)),
+            (1, 1, day, dt.datetime(2025, 3, 4, 9, 0)),
+            (1, 2, day, dt.datetime(2025, 3, 5, 6, 0)),
+        ],
+        "station_id bigint, product_id bigint, alert_date date, acknowledged_at timestamp_ntz",
+    )
+    got = {r.product_id: (r.hours_to_ack, r.met) for r in reports.alert_response_compliance(alerts, acks).collect()}
+    assert got == {1: (3.0, True), 2: (30.0, False), 3: (None, None)}
+    pending = reports.pending_alerts(alerts, acks).collect()
+    assert [r.product_id for r in pending] == [3]
