@@ -95,3 +95,11 @@ def test_session_time_zone_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results[0] == results[1]
+
+
+def test_product_shares_add_up_and_heatmap_has_every_weekday(spark):
+    d = data_dir("odd")
+    mix = jobs.product_mix(spark, d)
+    sums = mix.groupBy("station_id").agg(F.sum("share").alias("s")).collect()
+    assert sums and all(abs(r.s - 100.0) < 1e-9 for r in sums)
+    assert sorted(r.weekday for r in jobs.shift_heatmap(spark, d).collect()) == [1, 2, 3, 4, 5, 6, 7]
