@@ -41,3 +41,34 @@ def test_duplicate_lines_tell_copies_from_conflicts(spark):
     sales, purchases, *_ = tables(spark, sales=s)
     got = {r.uuid: (r.fact, r.copies, r.identical) for r in quality.duplicate_fact_lines(sales, purchases).collect()}
     assert got == {"COPY": ("venta", 2, True), "DIFF": ("venta", 2, False), "NULLS": ("venta", 2, True)}
+
+
+def test_margin_without_purchases_is_null(spark):
+    from petroledger.operators import facts, reports
+    from tests.builders import purchase
+
+    s, p = [], []
+    sale(s, "S1", dt.datetime(2025, 1, 1, 8), 10, price=25, product=1)
+    sale(s, "S2", dt.datetime(2025, 1, 1, 9), 10, price=30, product=2)
+    purchase(p, "P1", dt.datetime(2025, 1, 1, 6), 100, cost=20, product=1)
+    purchase(p, "P2", dt.datetime(2025, 1, 2, 6), 300, cost=24, product=1)
+    sales, purchases, *_ = tables(spark, sales=s, purchases=p)
+    got = {r.product_id: r for r in reports.gross_margin(facts.sale_lines(sales), facts.purchase_lines(purchases)).collect()}
+    # Volume-weighted cost: (100 x 20 + 300 x 24) / 400 = 23; margin (250 - 230) / 250 = 8%.
+    assert (str(got[1].unit_cost), str(got[1].cost_of_sold), got[1].margin_pct) == ("23.0000", "230.0000", 8.0)
+    assert (got[2].unit_cost, got[2].cost_of_sold, got[2].margin_pct) == (None, None, None)
+
+
+def test_customer_name_is_latest_non_null_with_tie_break(spark):
+    from petroledger.operators import facts, reports
+
+    s = []
+    t0, t1 = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 2, 8)
+    sale(s, "A", t0, 10, customer=(" rfc1 ", "Old Name"))
+    sale(s, "B", t1, 10, customer=("RFC1", "New Name"))
+    sale(s, "C", t1, 10, customer=("RFC1", "Newer Name"))
+    sale(s, "D", dt.datetime(2025, 1, 3, 8), 10, customer=("rfc1", None))
+    sale(s, "E", t0, 10, customer=(None, "Nobody"))
+    sales, *_ = tables(spark, sales=s)
+    rows = reports.party_dimension(facts.flag_latest(sales), "customer_tax_id", "customer_name", "issued_at").collect()
+    assert [(r.tax_key, r.name, r.invoices, str(r.litres)) for r in rows] == [("RFC1", "Newer Name", 4, "40.0000")]
