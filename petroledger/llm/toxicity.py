@@ -30,6 +30,8 @@ INPUTS = 3
 STRING_CHARS = (4, 5)
 HASH_BITS = 20
 STEPS = 150
+# Texts of average toxicity that every word is taken to have occurred in.
+PRIOR = 4
 REMEMBERED_WORDS = 500_000
 THRESHOLD = 0.7
 _WORD = re.compile(r"\w+")
@@ -90,9 +92,13 @@ class ToxicityModel:
                 whole, strings, _ = _word_hashes(sorted(set(words)))
                 seen[0, label, np.unique(whole)] += 1
                 seen[1, label, np.unique(strings)] += 1
-        share = (toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)
+        share = (toxic.sum() + 1) / (len(toxic) + 2)
         for table, (clean, bad) in zip((self.word_evidence, self.string_evidence), seen):
-            table[:] = np.where(clean + bad >= 4, np.log((bad + 0.5) / (clean + 0.5) / share), 0)
+            table[:] = np.where(
+                clean + bad >= 4,
+                np.log((bad + PRIOR * share) / (clean + PRIOR * (1 - share)) * (1 - share) / share),
+                0,
+            )
         self.string_evidence[0] = 0
 
     def word_inputs(self, words: list[str]) -> np.ndarray:
@@ -172,18 +178,22 @@ class ToxicityModel:
     def fit(self, texts: list[str], toxic: list[int], batch: int = 128, rate: float = 0.03) -> None:
         """Learn from whole-text labels.
 
-        Every other text gives the word evidence and the rest train the
-        network, so that it meets the evidence as unseen texts will show it.
-        Each round trains on the highest-scoring window of every text.
+        Each half of the texts trains the network with the word evidence of the
+        other half, as unseen texts will show it; later scores use the evidence
+        of all.  Each round trains on the highest-scoring window of every text.
         """
         words = [_WORD.findall(t.lower()) for t in texts]
         label = np.array(toxic, dtype=np.int64)
-        self._learn_evidence(words[::2], label[::2])
-        words, label = words[1::2], label[1::2]
-        number = numbering()
-        windows, owner = windows_of(words, number)
-        inputs = self.word_inputs(list(number))
-        inputs = np.concatenate([inputs, np.zeros((1, INPUTS), np.float32)])
+        halves, base = [], 0
+        for half in (0, 1):
+            self._learn_evidence(words[1 - half :: 2], label[1 - half :: 2])
+            number = numbering()
+            windows, owner = windows_of(words[half::2], number)
+            inputs = np.concatenate([self.word_inputs(list(number)), np.zeros((1, INPUTS), np.float32)])
+            halves.append((inputs, windows + base, 2 * owner + half))
+            base += len(inputs)
+        inputs, windows, owner = map(np.concatenate, zip(*halves))
+        self._learn_evidence(words, label)
         rng, step = np.random.default_rng(3), 0
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         rounds = max(8, STEPS * batch // len(label))
