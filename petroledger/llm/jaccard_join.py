@@ -173,9 +173,9 @@ def near_duplicate_classes(
     hot_shingles = np.sort(np.array([r["shingle"] for r in hot.select("shingle").toLocalIterator()], dtype=np.int64))
     shared_hot = docs.sparkSession.sparkContext.broadcast(hot_shingles)
 
-    firsts = outlines.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
+    firsts = outlines.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.min("n").alias("n"))
     copies = small(stored(
-        outlines.where("n > 0").join(firsts, "node").where("doc_id > first").select("doc_id", "node"), "shingle-copies"
+        outlines.where("n > 0").join(firsts.drop("n"), "node").where("doc_id > first").select("doc_id", "node"), "shingle-copies"
     ))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,19 +196,27 @@ def near_duplicate_classes(
             )
 
     schema = f"doc_id {id_type}, node long, n long, shingles array<long>, hot array<long>"
-    distinct = texts.mapInArrow(sets_of, schema).where("n > 0").join(copies, ["doc_id", "node"], "left_anti")
-    single = distinct.select("node", "n", F.explode("shingles").alias("shingle")).repartition("shingle")
-    counts = single.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    shared = single.join(counts, "shingle").select("node", "n", F.struct("df", "shingle").alias("entry"))
-    always = distinct.select("node", "n", F.explode("hot").alias("shingle")).select(
-        "node", "n", F.struct(F.lit(1 << 40).alias("df"), "shingle").alias("entry")
+    distinct = texts.mapInArrow(sets_of, schema).where("n > 0 and node is not null").join(copies, ["doc_id", "node"], "left_anti")
+    # Counting and looking up the counts read the same shuffled rows: both need
+    # exactly these two columns.  A shingle is shared if it has two nodes.
+    single = distinct.select("node", F.explode("shingles").alias("shingle")).repartition("shingle")
+    counts = (
+        single.groupBy("shingle")
+        .agg(F.count("*").alias("df"), F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low <> high")
+        .select("shingle", "df")
+    )
+    shared = single.join(counts, "shingle").select("node", F.struct("df", "shingle").alias("entry"))
+    always = distinct.select("node", F.explode("hot").alias("shingle")).select(
+        "node", F.struct(F.lit(1 << 40).alias("df"), "shingle").alias("entry")
     )
     # Sets whose prefix holds only unshared shingles have no partner.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     sets = (
         shared.union(always)
-        .groupBy("node", "n")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+        .join(firsts.select("node", "n"), "node")
         .where(prefix > F.col("n") - F.size("entries"))
         .select("node", "n", F.col("entries.shingle").alias("shingles"), F.col("entries.df").alias("df"))
     )
