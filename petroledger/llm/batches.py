@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_500_000
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], max_chars: int = CHUNK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
