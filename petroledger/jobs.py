@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petroledger.functions.rules import div_half_up
 from petroledger.operators import anomalies, facts, forecast, ingest, quality, reports
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
@@ -347,7 +348,7 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     margin = F.when(
         F.col("sales_amount") != 0,
-        F.round((F.col("sales_amount") - F.col("cos")) * 100 / F.col("sales_amount"), 2).cast("double"),
+        div_half_up((F.col("sales_amount") - F.col("cos")) * 100, F.col("sales_amount"), 2).cast("double"),
     )
     kpis = totals.select("sales_amount", "litres_sold", margin.alias("gross_margin_pct"))
     n_anomalies = _volume_anomalies(spark, data_dir).agg(F.count(F.lit(1))).scalar()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petroledger.functions.rules import classify_product, parse_amount, shift_of
+from petroledger.functions.rules import PRODUCT_CODES, PRODUCT_KEYWORDS, classify_product, parse_amount, shift_of
 from petroledger.sources.invoices import file_name, invoice_headers, manifest_scan, parse_invoices
 
 STATUS_PROCESSED = "procesado"
@@ -34,22 +34,16 @@ LINE_UNCLASSIFIED = "unclassified"
 LINE_BAD_QUANTITY = "bad_quantity"
 LINE_UNKNOWN_PRODUCT = "unknown_product"
 
-# Upper bound on the product dimension carried as one map value.
-MAX_PRODUCTS = 10_000
-
 
 def product_ids(products: DataFrame) -> Column:
-    """Product name -> id map of the (small, bounded) product dimension, as a
-    scalar subquery; the active flag is ignored."""
-    m = products.agg(
-        F.map_from_entries(F.collect_list(F.struct("product_name", "product_id"))).alias("m"),
-        F.count(F.lit(1)).alias("n"),
-    ).select(
-        F.when(F.col("n") <= MAX_PRODUCTS, F.col("m")).otherwise(
-            F.raise_error(F.lit("product dimension too large to look up by value")).cast("map<string,bigint>")
-        )
-    )
-    return m.scalar()
+    """Product name -> id map of the names a line can be classified as.
+
+    A name held by several products gets the smallest of their ids; the active
+    flag is ignored.
+    """
+    names = sorted({name for _, name in (*PRODUCT_KEYWORDS, *PRODUCT_CODES)})
+    ids = products.filter(F.col("product_name").isin(names)).groupBy("product_name").agg(F.min("product_id").alias("id"))
+    return ids.agg(F.map_from_entries(F.collect_list(F.struct("product_name", "id")))).scalar()
 
 
 def _evaluate_line(c: Column, i: Column, ids: Column, use_product_codes: bool = False) -> Column:

@@ -23,28 +23,19 @@ ALERT_CRITICAL = ("Crítico", "Email + SMS", 4)  # fill in [0, 10)
 ALERT_WARNING = ("Advertencia", "Email", 24)  # fill in [10, 15)
 ALERT_INFO = ("Información", "Log sistema", 48)  # fill in [15, 20]
 
-# Upper bound on the size of the product dimension carried as one array value.
-MAX_PRODUCTS = 10_000
-
 LEDGER_COLUMNS = ["station_id", "product_id", "date", "opening", "litres_in", "litres_out", "closing", "fill_pct", "status"]
 
 
 def active_series(stations: DataFrame, products: DataFrame) -> DataFrame:
     """Every active station paired with every active product, with capacity.
 
-    The product dimension is tiny and bounded; its active ids travel as one
-    array value of a scalar subquery, so pairing is a per-station explode, not
-    a join.
+    The active product ids travel as one array value of a scalar subquery, so
+    pairing is a per-station explode, not a join.
     """
-    ids = products.filter(F.col("active")).agg(F.array_sort(F.collect_set("product_id")).alias("ids"))
-    guarded = ids.select(
-        F.when(F.size("ids") <= MAX_PRODUCTS, F.col("ids")).otherwise(
-            F.raise_error(F.lit("product dimension too large to pair by value")).cast("array<bigint>")
-        )
-    ).scalar()
+    ids = products.filter(F.col("active")).agg(F.array_sort(F.collect_set("product_id"))).scalar()
     return stations.filter(F.col("active")).select(
         "station_id",
-        F.explode(guarded).alias("product_id"),
+        F.explode(ids).alias("product_id"),
         F.coalesce(F.col("capacity_litres"), F.lit(0)).cast(DEC).alias("capacity"),
     )
 

@@ -245,7 +245,7 @@ def gross_margin(sale_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
     )
     margin = F.when(
         (F.col("revenue") != 0) & F.col("cost_of_sold").isNotNull(),
-        F.round((F.col("revenue") - F.col("cost_of_sold")) * 100 / F.col("revenue"), 2).cast("double"),
+        div_half_up((F.col("revenue") - F.col("cost_of_sold")) * 100, F.col("revenue"), 2).cast("double"),
     )
     return j.select("product_id", "revenue", "litres_sold", "unit_cost", "cost_of_sold", margin.alias("margin_pct"))
 
@@ -306,7 +306,7 @@ def party_dimension(lines: DataFrame, tax_col: str, name_col: str, ts_col: str)
     newest = named.groupBy("tax_key").agg(F.max(ts_col).alias("_ts"))
     at_newest = named.join(newest, (named["tax_key"] == newest["tax_key"]) & (named[ts_col] == newest["_ts"]), "left_semi")
     names = at_newest.groupBy("tax_key").agg(
-        F.max_by(F.col(name_col), F.struct(F.col("uuid"), F.col("line_no"))).alias("name")
+        F.max_by(F.col(name_col), F.struct("uuid", "line_no", "loaded_at", name_col)).alias("name")
     )
     return measures.join(names, "tax_key", "left").select(
         "tax_key", "name", "invoices", "litres", "amount", "first_date", "last_date"

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from petroledger.operators import anomalies, forecast, inventory as inv, rollups
 from petroledger.plans import sinks
+from petroledger.plans.refresh import current_facts
 from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources.tables import Tables
 
@@ -17,18 +18,20 @@ def run_analytics_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> d
 
     ``anomalies`` replaces each rescored series whole, so a day that stopped
     being anomalous disappears; ``forecasts`` and ``alerts`` are upserted by
-    series and date.  The daily rollup is computed once and reused.
+    series and date.  The daily rollup is computed once and reused.  Facts that
+    nightly runs have loaded into ``out_dir`` are included.
     """
     ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     base = out_dir.rstrip("/")
-    daily = rollups.daily_sales(t.sales).checkpoint(eager=True)
+    sales, purchases = current_facts(spark, t, base)
+    daily = rollups.daily_sales(sales).checkpoint(eager=True)
     eligibility = anomalies.series_eligibility(daily, t.stations, t.products)
     scored = eligibility.filter("anomaly_ok")
     found = anomalies.volume_anomalies(daily, t.stations, t.products)
     n_anomalies = sinks.replace_groups(spark, found, scored, f"{base}/anomalies", ["station_id", "product_id"])
     fitted = forecast.demand_forecast(daily, eligibility.filter("forecast_ok"))
     n_forecasts = sinks.upsert_table(spark, fitted, f"{base}/forecasts", SERIES_DAY, "date")
-    ledger = inv.inventory_ledger(t.sales, t.purchases, t.stations, t.products, t.snapshots)
+    ledger = inv.inventory_ledger(sales, purchases, t.stations, t.products, t.snapshots)
     n_alerts = sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", SERIES_DAY, "date")
     return {"anomalies": n_anomalies, "forecasts": n_forecasts, "alerts": n_alerts}

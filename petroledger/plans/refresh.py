@@ -9,7 +9,8 @@ lines loaded by the ingest step of the same run.
 from __future__ import annotations
 
 import datetime as dt
-import time
+import socket
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,23 +123,78 @@ def step_counts(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame
     return result
 
 
-def _earlier_rows(spark: SparkSession, path: str, batch_id: str) -> DataFrame | None:
-    """Rows written by earlier batches; the batch being (re)run is left out, so
-    a replay does not see its own rows."""
+def _batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table of batches with ``batch_id`` as text, also where it looks like a number."""
     if not sinks._exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id").cast("string") != F.lit(batch_id))
+    fields = [f"`{f.name}` {'string' if f.name == 'batch_id' else f.dataType.simpleString()}" for f in spark.read.parquet(path).schema]
+    return spark.read.schema(", ".join(fields)).parquet(path)
 
 
-def _earlier_loads(spark: SparkSession, base: str, batch_id: str):
-    uuids, sales, purchases = [], [], []
-    for name, bucket in (("control", None), ("sales", sales), ("purchases", purchases)):
-        rows = _earlier_rows(spark, f"{base}/{name}", batch_id)
-        if rows is not None:
-            uuids.append(rows.select("uuid"))
-            if bucket is not None:
-                bucket.append(rows)
-    return uuids, sales, purchases
+def loaded_facts(spark: SparkSession, out_dir: str, batch_id: str | None = None) -> tuple[list[DataFrame], list[DataFrame], list[DataFrame]]:
+    """(UUID columns, sales, purchases) written by earlier nightly runs.
+
+    A batch counts once its control rows, which are written last, are there;
+    facts of an interrupted batch are ignored, so running the night again loads
+    its files.  ``batch_id`` leaves out the batch that is being run again.
+    """
+    base = out_dir.rstrip("/")
+    control = _batches(spark, f"{base}/control")
+    if control is None:
+        return [], [], []
+    if batch_id is not None:
+        control = control.filter(F.col("batch_id") != batch_id)
+    committed = control.select("batch_id").distinct()
+    facts = [
+        [] if rows is None else [rows.join(committed, "batch_id", "left_semi")]
+        for rows in (_batches(spark, f"{base}/{name}") for name in ("sales", "purchases"))
+    ]
+    return [rows.select("uuid") for rows in (control, *facts[0], *facts[1])], *facts
+
+
+def current_facts(spark: SparkSession, t: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All sales and purchases: the stored ones and those that nightly runs have loaded."""
+    _, sales, purchases = loaded_facts(spark, out_dir)
+    return _all_facts(t.sales, sales, SALE_COLUMNS), _all_facts(t.purchases, purchases, PURCHASE_COLUMNS)
+
+
+def maintained_balances(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
+    """Closing balances by series and ``snapshot_date``: the maintained ledger's
+    where it has the day, else those of the stored snapshots."""
+    columns = ["station_id", "product_id", "snapshot_date", "closing"]
+    snapshots = t.snapshots.select(*columns)
+    path = f"{out_dir.rstrip('/')}/inventory"
+    if not sinks._exists(spark, path):
+        return snapshots
+    ledger = spark.read.parquet(path).withColumnRenamed("date", "snapshot_date").select(*columns)
+    return sinks.merge_keyed(snapshots, ledger, SNAPSHOT_KEYS)
+
+
+RUN_LOG = (
+    "run_id bigint, process string, node string, started_at timestamp_ntz, ended_at timestamp_ntz, seconds bigint, "
+    "status string, rows_written bigint, message string"
+)
+
+
+@contextmanager
+def logged_step(spark: SparkSession, path: str, step: str):
+    """Append a run-log row when the step ends, with its error if it fails.
+
+    The step puts its row count into the list it is given.
+    """
+    started, rows, status, message = dt.datetime.now(), [], "exitoso", None
+    try:
+        yield rows
+    except Exception as error:
+        status, message = "error", str(error)[:2000]
+        raise
+    finally:
+        ended = dt.datetime.now()
+        entry = (
+            int(started.timestamp() * 1_000_000), step, socket.gethostname(), started, ended,
+            round((ended - started).total_seconds()), status, rows[0] if rows else None, message,
+        )
+        spark.createDataFrame([entry], RUN_LOG).write.mode("append").parquet(path)
 
 
 def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest_files: bool = True, batch_id: str | None = None) -> list[tuple[str, int]]:
@@ -152,7 +208,7 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
     t = Tables(spark, data_dir)
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     base = out_dir.rstrip("/")
-    uuids, sales, purchases = _earlier_loads(spark, base, batch_id)
+    uuids, sales, purchases = loaded_facts(spark, base, batch_id)
     ensure_checkpoint_dir(spark)
     # The checked batch is written once to the checkpoint folder: the writes
     # below and the later steps reuse it, and a lost executor does not
@@ -162,46 +218,45 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
         materialize=lambda df: df.checkpoint(eager=True),
     )
     counts: list[tuple[str, int]] = []
-    log = []
     for step, df in outputs.items():
-        started = dt.datetime.now()
-        t0 = time.time()
-        if step == STEP_INGEST:
-            batch = df
-            stamp = F.current_timestamp()
-            sinks.append_batch(ingest.sales_facts(batch).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
-            sinks.append_batch(ingest.purchase_facts(batch).withColumn("loaded_at", stamp), f"{base}/purchases", batch_id, "date")
-            sinks.append_batch(ingest.quarantine(batch), f"{base}/quarantine", batch_id)
-            sinks.append_batch(ingest.status_report(batch), f"{base}/status", batch_id)
-            sinks.append_batch(ingest.control_rows(batch), f"{base}/control", batch_id)
-            rows = batch.count()
-        elif step == STEP_DAILY:
-            rows = sinks.upsert_table(spark, df, f"{base}/daily_sales", LEDGER_KEYS, "date")
-        elif step == STEP_WEEKLY:
-            rows = sinks.upsert_table(spark, df, f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start")
-        else:
-            ledger = df.checkpoint(eager=True)
-            rows = sinks.upsert_table(spark, inv.ledger_rows(ledger), f"{base}/inventory", LEDGER_KEYS, "date")
-            sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", LEDGER_KEYS, "date")
-        counts.append((step, rows))
-        log.append((step, started, dt.datetime.now(), int(round(time.time() - t0)), "exitoso", rows, None))
-    spark.createDataFrame(
-        log, "process string, started_at timestamp_ntz, ended_at timestamp_ntz, seconds bigint, status string, rows_written bigint, message string"
-    ).write.mode("append").parquet(f"{base}/run_log")
+        with logged_step(spark, f"{base}/run_log", step) as rows:
+            rows.append(_write_step(spark, step, df, base, batch_id))
+        counts.append((step, rows[0]))
     return counts
 
 
+def _write_step(spark: SparkSession, step: str, df: DataFrame, base: str, batch_id: str) -> int:
+    if step == STEP_INGEST:
+        stamp = F.current_timestamp()
+        sinks.append_batch(ingest.sales_facts(df).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
+        sinks.append_batch(ingest.purchase_facts(df).withColumn("loaded_at", stamp), f"{base}/purchases", batch_id, "date")
+        sinks.append_batch(ingest.quarantine(df), f"{base}/quarantine", batch_id)
+        sinks.append_batch(ingest.status_report(df), f"{base}/status", batch_id)
+        # Last: these rows commit the batch.
+        sinks.append_batch(ingest.control_rows(df), f"{base}/control", batch_id)
+        return df.count()
+    if step == STEP_DAILY:
+        return sinks.upsert_table(spark, df, f"{base}/daily_sales", LEDGER_KEYS, "date")
+    if step == STEP_WEEKLY:
+        return sinks.upsert_table(spark, df, f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start")
+    ledger = df.checkpoint(eager=True)
+    sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", LEDGER_KEYS, "date")
+    return sinks.upsert_table(spark, inv.ledger_rows(ledger), f"{base}/inventory", LEDGER_KEYS, "date")
+
+
 def run_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str, from_date) -> int:
     """Recompute from ``from_date`` onward and upsert: daily sales for whole
     days, weekly purchases widened to whole weeks, ledger rows through the last
-    fact date, seeded by the stored balance before ``from_date``."""
+    fact date.  Facts are the stored ones and those that nightly runs have
+    loaded; the seed is the maintained ledger's balance before ``from_date``."""
     t = Tables(spark, data_dir)
     base = out_dir.rstrip("/")
-    sinks.upsert_table(spark, rollups.daily_sales(t.sales, from_date), f"{base}/daily_sales", LEDGER_KEYS, "date")
+    sales, purchases = current_facts(spark, t, base)
+    sinks.upsert_table(spark, rollups.daily_sales(sales, from_date), f"{base}/daily_sales", LEDGER_KEYS, "date")
     sinks.upsert_table(
-        spark, rollups.weekly_purchases(t.purchases, from_date), f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start"
+        spark, rollups.weekly_purchases(purchases, from_date), f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start"
     )
-    _, hi = inv.ledger_range(t.sales, t.purchases)
+    _, hi = inv.ledger_range(sales, purchases)
     stored = f"{base}/inventory"
     if sinks._exists(spark, stored):
         # Recompute through the last stored date too, so no later stored day
@@ -209,5 +264,6 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str, fr
         last_stored = spark.read.parquet(stored).agg(F.max("date")).first()[0]
         if last_stored is not None:
             hi = F.greatest(hi, F.lit(last_stored))
-    ledger = inv.inventory_ledger(t.sales, t.purchases, t.stations, t.products, t.snapshots, date_from=from_date, date_to=hi)
+    balances = maintained_balances(spark, t, base)
+    ledger = inv.inventory_ledger(sales, purchases, t.stations, t.products, balances, date_from=from_date, date_to=hi)
     return sinks.upsert_table(spark, inv.ledger_rows(ledger), stored, LEDGER_KEYS, "date")

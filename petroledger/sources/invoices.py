@@ -20,10 +20,13 @@ CFDI_NS_V4 = "http://www.sat.gob.mx/cfdi/4"
 CFDI_NS_V3 = "http://www.sat.gob.mx/cfdi/3"
 VERSION_4 = "4.0"
 
-# Declared encodings read as ISO-8859-1, and those read as UTF-8 (also the
-# default when nothing is declared).  Any other declared encoding makes the
-# file unreadable.
+# Declared encodings read as ISO-8859-1, those that differ from it in a few
+# characters (by codec name), and those read as UTF-8 (also the default when
+# nothing is declared).  UTF-16 is told by its byte-order mark.  Any other
+# declared encoding makes the file unreadable.
 LATIN1_NAMES = ["ISO-8859-1", "ISO8859-1", "ISO_8859-1", "LATIN1", "LATIN-1", "L1"]
+LATIN1_VARIANTS = {"WINDOWS-1252": "cp1252", "CP1252": "cp1252", "ISO-8859-15": "iso8859-15", "LATIN-9": "iso8859-15"}
+UTF16_MARKS = ["FEFF", "FFFE"]
 UTF8_NAMES = ["", "UTF-8", "UTF8", "US-ASCII", "ASCII"]
 
 XML_SUFFIX = ".xml"
@@ -85,8 +88,8 @@ def file_name(path: Column) -> Column:
 
 
 def parent_folder(path: Column) -> Column:
-    """Folder part of a ``file:`` URL, ending with ``/``."""
-    return F.regexp_extract(path, r"^file:(.*/)[^/]*$", 1)
+    """Folder path of a file URL of any scheme, without scheme and host, ending with ``/``."""
+    return F.regexp_extract(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?(/.*/|/)[^/]*$", 1)
 
 
 def busiest_folder(files: DataFrame, folders: DataFrame, kind: str = "venta") -> str | None:
@@ -136,10 +139,17 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def _declared_encoding(content: Column) -> Column:
-    head = F.substring(content, 1, 256).cast("string")
+    head = F.substring_index(content.cast("string"), "?>", 1)
     return F.upper(F.regexp_extract(head, r"^\x{FEFF}?\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._:-]+)[\"']", 1))
 
 
+def _decode_variant(content: Column, codec: str) -> Column:
+    """Decode a single-byte encoding by replacing the characters in which it differs from ISO-8859-1."""
+    pairs = [(chr(b), bytes([b]).decode(codec, "ignore")) for b in range(0x80, 0x100)]
+    differing = [(latin, own) for latin, own in pairs if own and own != latin]
+    return F.translate(F.decode(content, "ISO-8859-1"), "".join(a for a, _ in differing), "".join(b for _, b in differing))
+
+
 def decode_content(content: Column) -> tuple[Column, Column]:
     """Text of the file by its declared encoding, and whether it decoded cleanly.
 
@@ -148,8 +158,11 @@ def decode_content(content: Column) -> tuple[Column, Column]:
     """
     enc = _declared_encoding(content)
     as_utf8 = content.cast("string")
+    text = F.when(F.hex(F.substring(content, 1, 2)).isin(*UTF16_MARKS), F.decode(content, "UTF-16"))
+    for name, codec in LATIN1_VARIANTS.items():
+        text = text.when(enc == name, _decode_variant(content, codec))
     text = (
-        F.when(enc.isin(*LATIN1_NAMES), F.decode(content, "ISO-8859-1"))
+        text.when(enc.isin(*LATIN1_NAMES), F.decode(content, "ISO-8859-1"))
         .when(enc.isin(*UTF8_NAMES), F.when(F.is_valid_utf8(as_utf8), as_utf8))
     )
     return F.regexp_replace(text, r"^\x{FEFF}", ""), text.isNotNull()
