@@ -15,6 +15,8 @@ hence each distinct six-byte string (gram) is learned from and scored once.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 
 ORDERS = (2, 3, 4, 5)
@@ -94,6 +96,14 @@ class ContextMixer:
         self.refined = np.zeros((8, BUCKETS, 2))
         self._forget()
 
+    def __getstate__(self) -> dict:
+        empty = {"_grams": self._grams[:0], "_costs": self._costs[:0]}
+        return self.__dict__ | empty | {"table": zlib.compress(self.table.tobytes(), 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.table = np.frombuffer(zlib.decompress(state["table"]), np.uint8).reshape(len(ORDERS), SLOTS, 2)
+
     def _forget(self) -> None:
         self._grams, self._costs = np.zeros(0, np.uint64), np.zeros(0)
 

@@ -132,7 +132,9 @@ def fit_mixer(docs: DataFrame) -> ContextMixer:
             yield pa.RecordBatch.from_arrays([pa.array([found.tolist()])], ["found"])
 
         # One short vector per task.
-        return np.array([r["found"] for r in grams.mapInArrow(learn, "found array<double>").collect()])
+        vectors = [r["found"] for r in grams.mapInArrow(learn, "found array<double>").collect()]
+        shared.destroy()
+        return np.array(vectors)
 
     learned = gathered(mixer, "weights")
     if len(learned):
