@@ -387,8 +387,10 @@ def late_arrival_dates(spark: SparkSession, data_dir: str, since=DEFAULT_LATE_SI
 
 def _batch(spark, data_dir, order=None) -> DataFrame:
     t = Tables(spark, data_dir)
+    ensure_checkpoint_dir(spark)
     return ingest.evaluate_batch(
-        t.invoice_files, t.inbox_folders, t.products, [t.xml_control, t.sales, t.purchases], order
+        t.invoice_files, t.inbox_folders, t.products, [t.xml_control, t.sales, t.purchases], order,
+        materialize=lambda df: df.checkpoint(eager=True),
     )
 
 

@@ -198,33 +198,39 @@ def forecast_vs_actual(forecast: DataFrame, daily: DataFrame) -> DataFrame:
 def forecast_backtest(daily: DataFrame, stations: DataFrame, products: DataFrame, holdout_days: int = HORIZON_DAYS) -> DataFrame:
     """Held-out accuracy per series: fit on history ending ``holdout_days``
     before the series' last day, forecast that window, and compare with the
-    observed litres and with a seasonal-naive forecast (the same weekday one
-    week earlier, from the training history).
+    observed litres and with a seasonal-naive forecast (the latest training
+    value of the same weekday).
 
     Returns per series the observed days scored, mean absolute error of the
-    model and of the naive forecast, their ratio, and the share of observed
-    days inside the model's 80% interval.
+    model and of the naive forecast, their ratio over the days that both
+    forecast, and the share of observed days inside the model's 80% interval.
     """
     from petroledger.operators.anomalies import series_eligibility
 
     w = Window.partitionBy(*SERIES)
     cut = daily.withColumn("_cut", F.date_sub(F.max("date").over(w), holdout_days))
-    train = cut.filter(F.col("date") <= F.col("_cut")).drop("_cut")
-    held = cut.filter(F.col("date") > F.col("_cut")).select(*SERIES, "date", F.col("litres").cast("double").alias("actual"), "_cut")
+    before_cut = cut.filter(F.col("date") <= F.col("_cut"))
+    train = before_cut.drop("_cut")
+    held = cut.filter(F.col("date") > F.col("_cut")).select(*SERIES, "date", F.col("litres").cast("double").alias("actual"))
     eligible = series_eligibility(train, stations, products).filter("forecast_ok")
-    fitted = demand_forecast(train, eligible, holdout_days, include_history=False)
-    # Seasonal naive: the last training value on the same weekday.
-    last_week = train.join(held.select(*SERIES, "_cut").distinct(), list(SERIES)).filter(
-        F.col("date") > F.date_sub("_cut", 7)
-    ).select(*SERIES, F.dayofweek("date").alias("dow"), F.col("litres").cast("double").alias("naive"))
+    # A series may pause before its cut; the forecast starts after its last
+    # training day and has to reach the end of the held-out window.
+    pauses = before_cut.groupBy(*SERIES).agg(F.min(F.date_diff("_cut", "date")).alias("days"))
+    pause = pauses.join(eligible.select(*SERIES), list(SERIES), "left_semi").agg(F.max("days")).first()[0] or 0
+    fitted = demand_forecast(train, eligible, holdout_days + pause, include_history=False)
+    same_weekday = train.groupBy(*SERIES, F.dayofweek("date").alias("dow")).agg(
+        F.max_by(F.col("litres").cast("double"), "date").alias("naive")
+    )
     scored = (
         held.join(fitted, [*SERIES, "date"], "inner")
         .withColumn("dow", F.dayofweek("date"))
-        .join(last_week, [*SERIES, "dow"], "left")
+        .join(same_weekday, [*SERIES, "dow"], "left")
+        .withColumn("error", F.abs(F.col("actual") - F.col("predicted")))
     )
     return scored.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
+        F.avg("error").alias("mae"),
         F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"),
         F.avg(((F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))).cast("double")).alias("coverage"),
-    ).withColumn("skill", F.try_divide(F.col("mae"), F.col("naive_mae")))
+        F.avg(F.when(F.col("naive").isNotNull(), F.col("error"))).alias("_comparable"),
+    ).withColumn("skill", F.try_divide(F.col("_comparable"), F.col("naive_mae"))).drop("_comparable")

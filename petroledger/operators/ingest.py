@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import PRODUCT_CODES, PRODUCT_KEYWORDS, classify_product, parse_amount, shift_of
-from petroledger.sources.invoices import file_name, invoice_headers, manifest_scan, parse_invoices
+from petroledger.sources.invoices import concepts, file_name, invoice_headers, manifest_scan, parse_invoices
 
 STATUS_PROCESSED = "procesado"
 STATUS_DUPLICATE = "duplicado"
@@ -74,8 +74,7 @@ def with_lines(headers: DataFrame, products: DataFrame, use_product_codes: bool
     """Add ``lines`` (every Concepto, evaluated) and ``accepted`` (fuel lines
     that become facts, in document order) to each parsed file.  With
     ``use_product_codes`` a fuel product code on the line decides first."""
-    concepts = F.when(F.col("has_conceptos"), F.coalesce(F.col("x.Conceptos.Concepto"), F.array()))
-    lines = F.transform(concepts, lambda c, i: _evaluate_line(c, i, F.col("_product_ids"), use_product_codes))
+    lines = F.transform(concepts(), lambda c, i: _evaluate_line(c, i, F.col("_product_ids"), use_product_codes))
     with_ids = headers.withColumn("_product_ids", product_ids(products))
     return with_ids.withColumn("lines", lines).withColumn(
         "accepted", F.filter("lines", lambda l: l["reason"].isNull())
@@ -123,7 +122,10 @@ def file_status(files: DataFrame, known: DataFrame, order: list[str] | None = No
         .join(known, "uuid", "left")
         .withColumn("known_before", F.coalesce("known_before", F.lit(False)))
     )
-    j = f.join(holders, "uuid", "left")
+    # Files without a UUID match nothing; a key of their own keeps them from
+    # meeting in one task.
+    key = F.coalesce("uuid", F.concat(F.lit("\0"), F.col("path")))
+    j = f.withColumn("_key", key).join(holders.withColumnRenamed("uuid", "_key"), "_key", "left").drop("_key")
     first = F.when(F.col("known_before"), F.col("_first_any")).otherwise(F.col("_first_valid"))
     # Held only by an earlier file: a file that fails a later check before the
     # holder is an error, not a duplicate.
@@ -255,9 +257,8 @@ def line_validation(batch: DataFrame) -> DataFrame:
 
 def classify_descriptions(headers: DataFrame) -> DataFrame:
     """Each distinct non-NULL line description with its product."""
-    concepts = F.when(F.col("has_conceptos"), F.coalesce(F.col("x.Conceptos.Concepto"), F.array()))
     return (
-        headers.select(F.explode(concepts).alias("c"))
+        headers.select(F.explode(concepts()).alias("c"))
         .select(F.col("c._Descripcion").alias("description"))
         .filter(F.col("description").isNotNull())
         .distinct()

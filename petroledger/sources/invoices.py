@@ -37,13 +37,23 @@ INVOICE_SCHEMA = (
     "_Version string, _Fecha string, "
     "Emisor struct<_Rfc:string, _Nombre:string>, "
     "Receptor struct<_Rfc:string, _Nombre:string>, "
-    "Conceptos struct<Concepto:array<struct<_Descripcion:string, _Cantidad:string, "
-    "_ValorUnitario:string, _Importe:string, _ClaveProdServ:string>>>, "
-    "Complemento struct<TimbreFiscalDigital:struct<_UUID:string>>, "
+    "Conceptos array<struct<Concepto:array<struct<_Descripcion:string, _Cantidad:string, "
+    "_ValorUnitario:string, _Importe:string, _ClaveProdServ:string>>>>, "
+    "Complemento array<struct<TimbreFiscalDigital:struct<_UUID:string>>>, "
     "_corrupt_record string"
 )
 XML_OPTIONS = {"ignoreNamespace": "true", "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
+# Elements that count only in the invoice's own namespace.
+OWN_ELEMENTS = "Emisor|Receptor|Conceptos|Concepto|Complemento"
+
+# Parts of a document in which angle brackets are not markup, and its first tag.
+NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
+ROOT_TAG = r"^\s*(?:<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>\s*)?(<(?:[^<>\"']++|\"[^\"]*\"|'[^']*')+>)"
+
+# Bytes of invoices that one task parses.
+PARSE_BYTES = 32 * 1024 * 1024
+
 
 def read_invoice_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     """List ``*.xml`` files directly inside the given folders (not recursive),
@@ -127,15 +137,16 @@ def manifest_scan(files: DataFrame, folders: DataFrame) -> DataFrame:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Spread files over the cluster's parallelism by path before parsing.
+    """Spread files by path before parsing, in partitions of bounded size.
 
     A stored listing may be a handful of large row groups; parsing is the
     expensive step, so files are hash-partitioned into an explicit number of
-    partitions (which adaptive execution does not merge back).  Only the small
-    invoice bytes move.
+    partitions (which adaptive execution does not merge back): one per
+    ``PARSE_BYTES`` of invoices, and at least one per core.
     """
-    n = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(n, 1), "path")
+    total = files.agg(F.sum("size_bytes")).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, -(-total // PARSE_BYTES), 1), "path")
 
 
 def _declared_encoding(content: Column) -> Column:
@@ -168,28 +179,63 @@ def decode_content(content: Column) -> tuple[Column, Column]:
     return F.regexp_replace(text, r"^\x{FEFF}", ""), text.isNotNull()
 
 
-def _root_namespace(text: Column) -> Column:
-    prefix = F.regexp_extract(text, r"<(?:([A-Za-z_][\w.-]*):)?Comprobante[\s/>]", 1)
+def _namespace(root_tag: Column, prefix: Column) -> Column:
+    """The namespace that the root tag binds to ``prefix`` (empty: the default one)."""
     attr = F.when(prefix == "", F.lit("xmlns")).otherwise(F.concat(F.lit("xmlns:"), prefix))
-    pattern = F.concat(F.lit(r"[\s<]"), attr, F.lit(r"\s*=\s*[\"']([^\"']*)[\"']"))
-    return F.call_function("regexp_extract", text, pattern, F.lit(1))
+    pattern = F.concat(F.lit(r"\s"), attr, F.lit(r"\s*=\s*[\"']([^\"']*)[\"']"))
+    return F.call_function("regexp_extract", root_tag, pattern, F.lit(1))
+
+
+def _ends_with_root(markup: Column, root_tag: Column) -> Column:
+    """Whether nothing but white space follows the root element."""
+    name = F.regexp_extract(root_tag, r"^<([^\s/>]+)", 1)
+    last_closed = F.regexp_extract(F.substring_index(markup, "</", -1), r"^([^\s>]+)\s*>\s*\z", 1)
+    second_root = F.concat(F.lit("</"), name, F.lit(r"\s*>\s*<"), name, F.lit(r"[\s/>]"))
+    closed = (last_closed == name) & ~F.call_function("rlike", markup, second_root)
+    return F.when(root_tag.endswith("/>"), markup.rlike(ROOT_TAG + r"\s*\z")).otherwise(closed)
+
+
+def _own_elements_only(text: Column, prefix: Column) -> Column:
+    """Rename the invoice elements whose prefix is not the root's, so that the
+    parser, which ignores namespaces, does not take them for the invoice's own."""
+    foreign = F.when(prefix == "", F.lit(r"(</?[\w.-]+:)")).otherwise(
+        F.concat(F.lit("(</?(?!"), prefix, F.lit(r":)(?:[\w.-]+:)?)"))
+    )
+    return F.regexp_replace(text, F.concat(foreign, F.lit(rf"({OWN_ELEMENTS})(?=[\s/>])")), F.lit("$1foreign-$2"))
 
 
 def parse_invoices(files: DataFrame) -> DataFrame:
     """Decode and parse each file once; adds the parsed struct ``x``,
     ``well_formed`` and ``ns_ok`` (elements are in the namespace the version
-    selects)."""
+    selects).  An element belongs to the invoice when it has the root's prefix."""
     text, decoded = decode_content(F.col("content"))
-    parsed = spread_files(files).withColumns({"_text": text, "_decoded": decoded})
-    x = F.from_xml(F.col("_text"), INVOICE_SCHEMA, XML_OPTIONS)
-    parsed = parsed.withColumn("x", x)
+    parsed = (
+        spread_files(files)
+        .withColumns({"_text": text, "_decoded": decoded})
+        .withColumn("_markup", F.regexp_replace("_text", NOT_MARKUP, ""))
+        .withColumn("_root", F.regexp_extract("_markup", ROOT_TAG, 1))
+        .withColumn("_prefix", F.regexp_extract("_root", r"^<([^\s/>:]+):", 1))
+        .withColumn("x", F.from_xml(_own_elements_only(F.col("_text"), F.col("_prefix")), INVOICE_SCHEMA, XML_OPTIONS))
+    )
     well_formed = F.coalesce(
-        F.col("_decoded") & (F.length("_text") > 0) & F.col("x").isNotNull() & F.col("x._corrupt_record").isNull(),
+        F.col("_decoded")
+        & (F.length("_root") > 0)
+        & _ends_with_root(F.col("_markup"), F.col("_root"))
+        & F.col("x").isNotNull()
+        & F.col("x._corrupt_record").isNull(),
         F.lit(False),
     )
     expected = F.when(F.col("x._Version") == VERSION_4, F.lit(CFDI_NS_V4)).otherwise(F.lit(CFDI_NS_V3))
-    ns_ok = well_formed & F.coalesce(_root_namespace(F.col("_text")) == expected, F.lit(False))
-    return parsed.withColumns({"well_formed": well_formed, "ns_ok": ns_ok}).drop("_text", "_decoded")
+    ns_ok = well_formed & F.coalesce(_namespace(F.col("_root"), F.col("_prefix")) == expected, F.lit(False))
+    return parsed.withColumns({"well_formed": well_formed, "ns_ok": ns_ok}).drop(
+        "_text", "_decoded", "_markup", "_root", "_prefix"
+    )
+
+
+def concepts() -> Column:
+    """The lines of a parsed invoice: those of its first ``Conceptos``, none without one."""
+    lines = F.get(F.col("x.Conceptos"), F.lit(0))["Concepto"]
+    return F.when(F.col("has_conceptos"), F.coalesce(lines, F.array()))
 
 
 def _when_ok(cond: Column, value: Column) -> Column:
@@ -200,10 +246,12 @@ def invoice_headers(parsed: DataFrame) -> DataFrame:
     """Header fields of each parsed file; NULL where the file is not
     well-formed or the element is absent in the selected namespace."""
     wf, ns = F.col("well_formed"), F.col("ns_ok")
+    # The stamp may stand in any of several Complemento elements.
+    stamps = F.filter(F.col("x.Complemento.TimbreFiscalDigital._UUID"), lambda u: u.isNotNull())
     return parsed.select(
         "*",
         _when_ok(wf, F.col("x._Version")).alias("version"),
-        _when_ok(ns, F.nullif(F.col("x.Complemento.TimbreFiscalDigital._UUID"), F.lit(""))).alias("uuid"),
+        _when_ok(ns, F.nullif(F.get(stamps, F.lit(0)), F.lit(""))).alias("uuid"),
         _when_ok(wf, parse_iso_datetime(F.col("x._Fecha"))).alias("issued_at"),
         _when_ok(ns, F.col("x.Emisor._Rfc")).alias("issuer_tax_id"),
         _when_ok(ns, F.col("x.Emisor._Nombre")).alias("issuer_name"),

@@ -109,3 +109,17 @@ def test_backtest_scores_held_out_days(spark):
     assert r.days == 30
     assert r.skill < 1.0
     assert 0.5 <= r.coverage <= 1.0
+
+
+def test_backtest_covers_the_window_after_a_pause(spark):
+    from tests.builders import tables as dims
+
+    _, _, stations, products, _ = dims(spark)
+    values = planted(400)
+    d = series(spark, values)
+    last = d.agg(F.max("date")).first()[0]
+    # Ten days without sales just before the held-out 30 days.
+    paused = d.filter(~F.date_diff(F.lit(last), "date").between(30, 39))
+    r = forecast.forecast_backtest(paused, stations, products).first()
+    assert r.days == 30
+    assert r.naive_mae is not None and r.skill < 1.5

@@ -115,3 +115,51 @@ def test_arrival_order_decides_the_holder_in_streams(spark):
     by_arrival = {r.path[-5:]: r.status for r in ingest.evaluate_batch(listing, folders, products, [none], ARRIVAL_ORDER).collect()}
     assert by_path == {"a.xml": "procesado", "b.xml": "duplicado"}
     assert by_arrival == {"a.xml": "duplicado", "b.xml": "procesado"}
+
+
+def test_content_after_the_root_is_malformed(spark):
+    whole = cfdi(uuid="W")
+    files = [
+        ("text.xml", whole + b"junk"),
+        ("element.xml", whole + b"<extra/>"),
+        ("second.xml", whole + whole.split(b"\n", 1)[1]),
+        ("comment.xml", whole + b"\n<!-- exported <twice> -->\n"),
+    ]
+    got, _ = run(spark, files)
+    assert {k: v.reason for k, v in got.items()} == {
+        "text.xml": "malformed", "element.xml": "malformed", "second.xml": "malformed", "comment.xml": None}
+
+
+def test_stamp_in_the_first_of_several_complements(spark):
+    end = b"</cfdi:Comprobante>"
+    files = [
+        ("after.xml", cfdi(uuid="A", version="3.3", ns=NS3).replace(end, b'<cfdi:Complemento><x:Pagos xmlns:x="urn:x"/></cfdi:Complemento>' + end)),
+        ("before.xml", cfdi(uuid="B", version="3.3", ns=NS3).replace(b"<cfdi:Complemento>", b"<cfdi:Complemento/><cfdi:Complemento>")),
+    ]
+    got, _ = run(spark, files)
+    assert {k: (v.status, v.uuid, v.line_count) for k, v in got.items()} == {
+        "after.xml": ("procesado", "A", 1), "before.xml": ("procesado", "B", 1)}
+
+
+def test_elements_of_another_namespace_are_absent(spark):
+    other = cfdi(uuid="F").replace(b"cfdi:Conceptos>", b"o:Conceptos>").replace(b" Version=", b' xmlns:o="urn:other" Version=')
+    beside = cfdi(uuid="G").replace(b"<cfdi:Conceptos>", b'<o:Conceptos xmlns:o="urn:other"><o:Concepto/></o:Conceptos><cfdi:Conceptos>')
+    default = cfdi(uuid="H").replace(b"xmlns:cfdi=", b"xmlns=").replace(b"cfdi:", b"")
+    got, _ = run(spark, [("other.xml", other), ("beside.xml", beside), ("default.xml", default)])
+    assert {k: (v.reason, v.line_count) for k, v in got.items()} == {
+        "other.xml": ("no_conceptos", 0), "beside.xml": (None, 1), "default.xml": (None, 1)}
+
+
+def test_namespace_is_read_from_the_root_tag(spark):
+    comment = cfdi(uuid="C").replace(b"<cfdi:Comprobante", b'<!-- <cfdi:Comprobante xmlns:cfdi="urn:draft"> -->\n<cfdi:Comprobante', 1)
+    got, _ = run(spark, [("comment.xml", comment)])
+    assert (got["comment.xml"].status, got["comment.xml"].uuid) == ("procesado", "C")
+
+
+def test_numbers_and_dates_with_a_line_break_are_rejected(spark):
+    files = [
+        ("number.xml", cfdi(uuid="N", concepts=[("Magna", "1&#10;", "1", "1")])),
+        ("date.xml", cfdi(uuid="D", fecha="2025-01-06T06:00:00&#10;")),
+    ]
+    got, _ = run(spark, files)
+    assert {k: v.reason for k, v in got.items()} == {"number.xml": "bad_number", "date.xml": "bad_date"}
