@@ -12,7 +12,7 @@ import datetime as dt
 import socket
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import SUM_DEC
@@ -28,6 +28,7 @@ STEP_INVENTORY = "inventory"
 
 SNAPSHOT_KEYS = ["station_id", "product_id", "snapshot_date"]
 LEDGER_KEYS = ["station_id", "product_id", "date"]
+WEEKLY_KEYS = ["station_id", "product_id", "week_start"]
 
 
 def stored_as_ledger(snapshots: DataFrame) -> DataFrame:
@@ -86,6 +87,8 @@ def refresh_outputs(
     loaded_sales: list[DataFrame] | None = None,
     loaded_purchases: list[DataFrame] | None = None,
     materialize=None,
+    balances: DataFrame | None = None,
+    movement_days_only: bool = False,
 ) -> dict[str, DataFrame]:
     """Every step of the refresh as a DataFrame, in run order.
 
@@ -93,14 +96,15 @@ def refresh_outputs(
     runs, which count as known like the stored tables; ``loaded_sales`` and
     ``loaded_purchases`` add the facts those runs wrote, so the rollups and
     the ledger see every fact once.  ``materialize`` (e.g. a checkpoint) is
-    applied to the checked batch, so every later step reuses one copy instead
-    of parsing the files again.
+    applied to the parsed files and to the checked batch, so every later step
+    reuses one copy instead of parsing the files again.  The ledger opens from
+    ``balances`` (default: the stored snapshots).
     """
     out: dict[str, DataFrame] = {}
     extra_sales, extra_purchases = list(loaded_sales or []), list(loaded_purchases or [])
     if ingest_files:
         known = [t.xml_control.select("uuid"), t.sales.select("uuid"), t.purchases.select("uuid")] + list(loaded or [])
-        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known)
+        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known, materialize=materialize)
         if materialize is not None:
             batch = materialize(batch)
         out[STEP_INGEST] = batch
@@ -110,7 +114,10 @@ def refresh_outputs(
     purchases = _all_facts(t.purchases, extra_purchases, PURCHASE_COLUMNS)
     out[STEP_DAILY] = rollups.daily_sales(sales, date_from, date_to)
     out[STEP_WEEKLY] = rollups.weekly_purchases(purchases, date_from, date_to)
-    out[STEP_INVENTORY] = inv.inventory_ledger(sales, purchases, t.stations, t.products, t.snapshots, date_from=date_from)
+    out[STEP_INVENTORY] = inv.inventory_ledger(
+        sales, purchases, t.stations, t.products, t.snapshots if balances is None else balances,
+        date_from=date_from, date_to=date_to, movement_days_only=movement_days_only,
+    )
     return out
 
 
@@ -197,13 +204,46 @@ def logged_step(spark: SparkSession, path: str, step: str):
         spark.createDataFrame([entry], RUN_LOG).write.mode("append").parquet(path)
 
 
-def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest_files: bool = True, batch_id: str | None = None) -> list[tuple[str, int]]:
+def _in_range(column: str, date_from, date_to) -> Column:
+    """Whether a stored row's date lies in the range; a missing bound leaves it open."""
+    inside = F.lit(True)
+    if date_from is not None:
+        inside = inside & (F.col(column) >= F.lit(date_from).cast("date"))
+    if date_to is not None:
+        inside = inside & (F.col(column) <= F.lit(date_to).cast("date"))
+    return inside
+
+
+def _upsert_rollup(spark: SparkSession, step: str, df: DataFrame, base: str, date_from=None, date_to=None) -> int:
+    """Replace the recomputed days or weeks of a rollup table, those without facts by now included."""
+    if step == STEP_DAILY:
+        return sinks.upsert_table(
+            spark, df, f"{base}/daily_sales", LEDGER_KEYS, "date", recomputed=_in_range("date", date_from, date_to)
+        )
+    weeks = _in_range("week_start", *rollups.week_bounds(date_from, date_to))
+    return sinks.upsert_table(spark, df, f"{base}/weekly_purchases", WEEKLY_KEYS, "week_start", recomputed=weeks)
+
+
+def run_nightly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    ingest_files: bool = True,
+    batch_id: str | None = None,
+    date_from=None,
+    date_to=None,
+    movement_days_only: bool = False,
+) -> list[tuple[str, int]]:
     """Run the nightly job, writing into ``out_dir``:
 
     ``sales`` and ``purchases`` (new facts, per month and batch), ``control``,
     ``quarantine`` and ``status`` (per batch), then upserts of ``daily_sales``,
     ``weekly_purchases`` and ``inventory``, and one ``run_log`` row per step.
     An error in one file never fails the job; a failing later step does.
+
+    With ``date_from`` or ``date_to`` (both included) only the rollups and
+    ledger rows of that range change; with ``movement_days_only`` idle days get
+    no new ledger row.
     """
     t = Tables(spark, data_dir)
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -216,16 +256,18 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str, ingest
     outputs = refresh_outputs(
         t, ingest_files, loaded=uuids, loaded_sales=sales, loaded_purchases=purchases,
         materialize=lambda df: df.checkpoint(eager=True),
+        date_from=date_from, date_to=date_to, movement_days_only=movement_days_only,
+        balances=None if date_from is None else maintained_balances(spark, t, base),
     )
     counts: list[tuple[str, int]] = []
     for step, df in outputs.items():
         with logged_step(spark, f"{base}/run_log", step) as rows:
-            rows.append(_write_step(spark, step, df, base, batch_id))
+            rows.append(_write_step(spark, step, df, base, batch_id, date_from, date_to))
         counts.append((step, rows[0]))
     return counts
 
 
-def _write_step(spark: SparkSession, step: str, df: DataFrame, base: str, batch_id: str) -> int:
+def _write_step(spark: SparkSession, step: str, df: DataFrame, base: str, batch_id: str, date_from, date_to) -> int:
     if step == STEP_INGEST:
         stamp = F.current_timestamp()
         sinks.append_batch(ingest.sales_facts(df).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
@@ -235,10 +277,8 @@ def _write_step(spark: SparkSession, step: str, df: DataFrame, base: str, batch_
         # Last: these rows commit the batch.
         sinks.append_batch(ingest.control_rows(df), f"{base}/control", batch_id)
         return df.count()
-    if step == STEP_DAILY:
-        return sinks.upsert_table(spark, df, f"{base}/daily_sales", LEDGER_KEYS, "date")
-    if step == STEP_WEEKLY:
-        return sinks.upsert_table(spark, df, f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start")
+    if step in (STEP_DAILY, STEP_WEEKLY):
+        return _upsert_rollup(spark, step, df, base, date_from, date_to)
     ledger = df.checkpoint(eager=True)
     sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", LEDGER_KEYS, "date")
     return sinks.upsert_table(spark, inv.ledger_rows(ledger), f"{base}/inventory", LEDGER_KEYS, "date")
@@ -252,10 +292,8 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str, fr
     t = Tables(spark, data_dir)
     base = out_dir.rstrip("/")
     sales, purchases = current_facts(spark, t, base)
-    sinks.upsert_table(spark, rollups.daily_sales(sales, from_date), f"{base}/daily_sales", LEDGER_KEYS, "date")
-    sinks.upsert_table(
-        spark, rollups.weekly_purchases(purchases, from_date), f"{base}/weekly_purchases", ["station_id", "product_id", "week_start"], "week_start"
-    )
+    _upsert_rollup(spark, STEP_DAILY, rollups.daily_sales(sales, from_date), base, from_date)
+    _upsert_rollup(spark, STEP_WEEKLY, rollups.weekly_purchases(purchases, from_date), base, from_date)
     _, hi = inv.ledger_range(sales, purchases)
     stored = f"{base}/inventory"
     if sinks._exists(spark, stored):

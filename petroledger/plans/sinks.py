@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid as uuidlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.session import ensure_checkpoint_dir
@@ -57,11 +57,14 @@ def upsert_table(
     keys: list[str],
     date_col: str,
     stamp_col: str | None = "computed_at",
+    recomputed: Column | None = None,
 ) -> int:
     """Merge ``new`` into the month-partitioned table at ``table_path`` by ``keys``.
 
-    Only the months holding new rows are read and rewritten.  Returns the
-    number of new rows applied.
+    Stored rows for which ``recomputed`` holds go, also where no new row has
+    their key.  Only the months holding new or removed rows are read and
+    rewritten.  Returns the number of new rows applied; without any, the table
+    stays as it is.
     """
     staged_new = with_month(new, date_col)
     if stamp_col:
@@ -71,15 +74,24 @@ def upsert_table(
     count = staged_new.count()
     if count == 0:
         return 0
+    staging = f"{table_path.rstrip('/')}_staging_{uuidlib.uuid4().hex}"
+    overwrite = "dynamic"
     if _exists(spark, table_path):
-        months = [r[0] for r in staged_new.select(MONTH_COL).distinct().collect()]
-        stored = spark.read.parquet(table_path).filter(F.col(MONTH_COL).isin(months))
-        merged = merge_keyed(stored, staged_new, keys)
+        stored = spark.read.parquet(table_path)
+        gone = F.lit(False) if recomputed is None else recomputed
+        touched = staged_new.select(MONTH_COL).union(stored.filter(gone).select(MONTH_COL)).distinct()
+        months = [r[0] for r in touched.collect()]
+        merged = merge_keyed(stored.filter(F.col(MONTH_COL).isin(months) & ~gone), staged_new, keys)
+        merged.write.partitionBy(MONTH_COL).parquet(staging)
+        if spark.read.parquet(staging).select(MONTH_COL).distinct().count() < len(months):
+            # A month has lost all its rows, which a dynamic overwrite would
+            # leave in place: write the whole table anew.
+            overwrite = "static"
+            untouched = stored.filter(~F.col(MONTH_COL).isin(months))
+            untouched.write.mode("append").partitionBy(MONTH_COL).parquet(staging)
     else:
-        merged = staged_new
-    staging = f"{table_path.rstrip('/')}_staging_{uuidlib.uuid4().hex}"
-    merged.write.partitionBy(MONTH_COL).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        staged_new.write.partitionBy(MONTH_COL).parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(
         MONTH_COL
     ).parquet(table_path)
     _remove_own(spark, staging)

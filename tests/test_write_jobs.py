@@ -75,3 +75,33 @@ def test_folder_of_any_storage_scheme(spark):
     paths = ["file:/in/a/x.xml", "file:///in/a/x.xml", "hdfs://name:8020/in/a/x.xml"]
     rows = spark.createDataFrame([(p,) for p in paths], "path string").select(invoices.parent_folder(F.col("path"))).collect()
     assert {r[0] for r in rows} == {"/in/a/"}
+
+
+def test_upsert_removes_recomputed_days_without_rows(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+
+    def rows(*days):
+        return spark.createDataFrame([(d, i) for i, d in enumerate(days)], "d string, v int").select(F.to_date("d").alias("date"), "v")
+
+    sinks.upsert_table(spark, rows("2025-01-01", "2025-01-02", "2025-02-01", "2025-03-01"), path, ["date"], "date")
+    # 2 January and the whole of February have no facts any more.
+    later = F.col("date").between("2025-01-02", "2025-02-28")
+    sinks.upsert_table(spark, rows("2025-01-03"), path, ["date"], "date", recomputed=later)
+    assert sorted(str(r.date) for r in spark.read.parquet(path).collect()) == ["2025-01-01", "2025-01-03", "2025-03-01"]
+
+
+def test_ranged_night_changes_only_its_range(spark):
+    d, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.run_nightly_refresh(spark, d, out, batch_id="all")
+    keys = ["station_id", "product_id", "date", "closing"]
+    before = {tuple(r) for r in spark.read.parquet(f"{out}/inventory").select(*keys).collect()}
+    counts = dict(refresh.run_nightly_refresh(
+        spark, d, out, ingest_files=False, date_from="2025-06-02", date_to="2025-06-08", movement_days_only=True))
+    table = spark.read.parquet(f"{out}/inventory")
+    assert {tuple(r) for r in table.select(*keys).collect()} == before
+    latest = table.agg(F.max("computed_at")).first()[0]
+    daily = spark.read.parquet(f"{out}/daily_sales")
+    newest = daily.filter(F.col("computed_at") > F.lit(daily.agg(F.min("computed_at")).first()[0]))
+    assert latest is not None
+    assert 0 < newest.count() == counts["daily_sales"]
+    assert newest.filter(~F.col("date").between("2025-06-02", "2025-06-08")).count() == 0
