@@ -1,6 +1,6 @@
 """Byte-level language model by logistic context mixing.
 
-Every bit of a text is predicted from several hashed contexts: the two to five
+Every bit of a text is predicted from several contexts: the two to five
 bytes before it together with the bits of the current byte seen so far.  Each
 context keeps how often it was followed by a 0 and a 1.  The predictions are
 combined in the logistic domain with weights that a gate selects by bit
@@ -11,27 +11,21 @@ that records how often such a mixed prediction came true.
 All learned statistics are sums, so they are gathered from the whole corpus in
 parallel.  Contexts, weights and refinement look at no more than six bytes,
 hence each distinct six-byte string (gram) is learned from and scored once.
+Every context has exact counts of its own, however many there are: they travel
+with the grams (``seen``) and are never held in one place.
 """
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 
 ORDERS = (2, 3, 4, 5)
 LONGEST = max(ORDERS)
-SLOT_BITS = 22
-SLOTS = 1 << SLOT_BITS
 GATES = 8 * (len(ORDERS) + 1) * 4
 BUCKETS = 24
 PRIOR = 0.02
-# Counts are kept as one byte each on a logarithmic scale, so that the table has
-# a fixed size of 32 MB and no count is too large for it.
-STEPS = 6
-COUNT_OF = (np.exp2(np.arange(256) / STEPS) - 1).astype(np.float32)
-REMEMBERED = 4_000_000
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Counts per context and gram: the byte's first 0, 1, ... 8 bits.
+PREFIXES = 9
 
 
 def grams_of(texts: list[bytes]) -> np.ndarray:
@@ -50,32 +44,27 @@ def grams_of(texts: list[bytes]) -> np.ndarray:
     return grams[keep]
 
 
-def _slots(grams: np.ndarray, order: int, bit: int) -> np.ndarray:
-    """Table slots of the context of ``order`` bytes and the ``bit`` leading bits of the current byte."""
-    context = (grams >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
-    node = ((grams & np.uint64(255)) | np.uint64(256)) >> np.uint64(8 - bit)
-    mixed = (context * np.uint64(256) + node + np.uint64(order << 59)) * _MULTIPLIER
-    return (mixed ^ (mixed >> np.uint64(29))) * _MULTIPLIER >> np.uint64(64 - SLOT_BITS)
-
-
 def _bit(grams: np.ndarray, bit: int) -> np.ndarray:
     return ((grams >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
 
 
-def context_outcomes(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(cell, count) of the context table for these grams; see ``ContextMixer``."""
-    cells, weights = [], []
-    for k, order in enumerate(ORDERS):
-        for bit in range(8):
-            cells.append((_slots(grams, order, bit).astype(np.int64) + k * SLOTS) * 2 + _bit(grams, bit))
-            weights.append(counts)
-    cells, inverse = np.unique(np.concatenate(cells), return_inverse=True)
-    return cells, np.bincount(inverse, weights=np.concatenate(weights), minlength=len(cells))
+def last_bytes(order: int) -> int:
+    """Bit mask of a gram's last byte and the ``order`` bytes before it."""
+    return (1 << 8 * (order + 1)) - 1
+
 
+def prefix_counts(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each gram's context was followed by a byte that shares its first 0, 1, ... 8 bits with the gram's.
 
-def compact(counts: np.ndarray) -> np.ndarray:
-    """Counts as one-byte steps of the logarithmic scale."""
-    return np.clip(np.rint(STEPS * np.log2(1 + counts)), 0, 255).astype(np.uint8)
+    ``grams`` are sorted and distinct and hold every byte that follows their contexts.
+    """
+    found = np.zeros((len(grams), PREFIXES), np.int64)
+    if len(grams):
+        for bits in range(PREFIXES):
+            node = grams >> np.uint64(8 - bits)
+            starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+            found[:, bits] = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(grams))))
+    return found
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -83,53 +72,41 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 class ContextMixer:
-    """Context statistics, gated mixing weights and the refinement table.
+    """Gated mixing weights and the refinement table.
 
-    ``table`` holds, by order, slot and bit value, how often that value came
-    after the context, as ``compact`` steps.
+    ``seen`` in its methods holds, by gram and order, the ``prefix_counts`` of
+    the gram's context.
     """
 
-    def __init__(self, table: np.ndarray):
-        self.table = table.reshape(len(ORDERS), SLOTS, 2)
+    def __init__(self) -> None:
         self.weights = np.full((GATES, len(ORDERS) + 1), 0.3)
         self.weights[:, -1] = 0.0
         self.refined = np.zeros((8, BUCKETS, 2))
-        self._forget()
-
-    def __getstate__(self) -> dict:
-        empty = {"_grams": self._grams[:0], "_costs": self._costs[:0]}
-        return self.__dict__ | empty | {"table": zlib.compress(self.table.tobytes(), 1)}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.table = np.frombuffer(zlib.decompress(state["table"]), np.uint8).reshape(len(ORDERS), SLOTS, 2)
 
-    def _forget(self) -> None:
-        self._grams, self._costs = np.zeros(0, np.uint64), np.zeros(0)
-
-    def _inputs(self, grams: np.ndarray, bit: int, leave_out: float) -> tuple[np.ndarray, np.ndarray]:
+    def _inputs(self, grams: np.ndarray, seen: np.ndarray, bit: int, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
         """(stretched predictions and a constant, gate) per gram; ``leave_out`` takes one own occurrence away."""
         value = _bit(grams, bit)
         known = np.zeros(len(grams), dtype=np.int64)
-        times = np.ones(len(grams), dtype=np.float32)
+        times = np.ones(len(grams), dtype=np.int64)
         inputs = np.ones((len(grams), len(ORDERS) + 1), dtype=np.float32)
-        for k, order in enumerate(ORDERS):
-            seen = COUNT_OF[self.table[k][_slots(grams, order, bit).astype(np.int64)]]
-            ones = np.maximum(seen[:, 1] - leave_out * value, 0)
-            zeros = np.maximum(seen[:, 0] - leave_out * (1 - value), 0)
-            inputs[:, k] = np.log((ones + PRIOR) / (zeros + PRIOR))
-            seen = ones + zeros
-            known += seen > 0.5
-            times = np.where(seen > 0.5, seen, times)
-        confidence = np.clip(np.log2(np.maximum(times, 1)) + 0.5, 0, 3).astype(np.int64)
+        for k in range(len(ORDERS)):
+            same = seen[:, k, bit + 1] - leave_out
+            other = seen[:, k, bit] - seen[:, k, bit + 1]
+            inputs[:, k] = np.log((same + PRIOR) / (other + PRIOR)) * (2 * value - 1)
+            total = same + other
+            known += total > 0
+            times = np.where(total > 0, total, times)
+        confidence = np.clip(np.log2(times) + 0.5, 0, 3).astype(np.int64)
         return inputs, (bit * (len(ORDERS) + 1) + known) * 4 + confidence
 
-    def learn_weights(self, grams: np.ndarray, counts: np.ndarray, rate: float = 0.02, batch: int = 2048) -> None:
+    def learn_weights(
+        self, grams: np.ndarray, seen: np.ndarray, counts: np.ndarray, rate: float = 0.02, batch: int = 2048
+    ) -> None:
         """Online gradient steps over the grams, each weighted by how often it occurs."""
         share = counts / counts.mean()
         share = np.minimum(share, 50)
         for bit in range(8):
-            inputs, gate = self._inputs(grams, bit, 1.0)
+            inputs, gate = self._inputs(grams, seen, bit, 1)
             value = _bit(grams, bit)
             for at in range(0, len(grams), batch):
                 x, g = inputs[at : at + batch], gate[at : at + batch]
@@ -143,36 +120,22 @@ class ContextMixer:
         mixed = np.clip((self.weights[gate] * inputs).sum(axis=1), -11.9, 11.9)
         return mixed, (mixed + 12).astype(np.int64)
 
-    def outcomes(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def outcomes(self, grams: np.ndarray, seen: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Refinement statistics of these grams: (bit position, bucket, bit value)."""
-        seen = np.zeros((8, BUCKETS * 2))
+        found = np.zeros((8, BUCKETS * 2))
         for bit in range(8):
-            _, bucket = self._mix(*self._inputs(grams, bit, 1.0))
-            seen[bit] = np.bincount(bucket * 2 + _bit(grams, bit), weights=counts, minlength=BUCKETS * 2)
-        return seen.reshape(8, BUCKETS, 2)
+            _, bucket = self._mix(*self._inputs(grams, seen, bit, 1))
+            found[bit] = np.bincount(bucket * 2 + _bit(grams, bit), weights=counts, minlength=BUCKETS * 2)
+        return found.reshape(8, BUCKETS, 2)
 
-    def log10_costs(self, grams: np.ndarray) -> np.ndarray:
+    def log10_costs(self, grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's last byte after the bytes before it."""
         total = np.zeros(len(grams))
         for bit in range(8):
-            mixed, bucket = self._mix(*self._inputs(grams, bit, 0.0))
+            mixed, bucket = self._mix(*self._inputs(grams, seen, bit, 0))
             centre = _squash(np.arange(BUCKETS) - 11.5)
             ones = self.refined[bit, :, 1] + 20 * centre
             record = ones / (self.refined[bit].sum(axis=1) + 20)
             p = (_squash(mixed) + record[bucket]) / 2
             total += np.log10(np.where(_bit(grams, bit) == 1, p, 1 - p))
         return total
-
-    def remembered_costs(self, grams: np.ndarray) -> np.ndarray:
-        """``log10_costs`` of distinct grams, computing only those not met before in this process."""
-        at = np.minimum(np.searchsorted(self._grams, grams), max(len(self._grams) - 1, 0))
-        new = self._grams[at] != grams if len(self._grams) else np.ones(len(grams), dtype=bool)
-        costs = np.zeros(len(grams))
-        costs[~new] = self._costs[at[~new]]
-        if new.any():
-            costs[new] = self.log10_costs(grams[new])
-            if len(self._grams) < REMEMBERED:
-                known = np.concatenate([self._grams, grams[new]])
-                order = np.argsort(known)
-                self._grams, self._costs = known[order], np.concatenate([self._costs, costs[new]])[order]
-        return costs

@@ -6,19 +6,20 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petroledger.llm.batches import text_chunks
 from petroledger.llm.common import stored
-from petroledger.llm.context_mixing import ORDERS, SLOTS, ContextMixer, compact, context_outcomes, grams_of
+from petroledger.llm.context_mixing import LONGEST, ORDERS, PREFIXES, ContextMixer, grams_of, last_bytes, prefix_counts
 
 BLOCK_BYTES = 16 << 20
 GRAMS_PER_TASK = 250_000
-CELLS_PER_BLOCK = 1 << 18
-CELLS = len(ORDERS) * SLOTS * 2
+ROWS_PER_BATCH = 20_000
+# Distinct grams a task holds before it passes them on; a gram passed on twice is only looked up twice.
+GRAMS_HELD = 16_000_000
+CONTEXTS = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("seen", pa.binary())])
 # The end of a text, counted as a token of its own; no word contains a space.
 END = b" "
 
@@ -57,85 +58,109 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     """``gram, n``: how often each six-byte string occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = pd.Series(dtype=np.int64, index=np.zeros(0, np.int64))
         for _, texts in text_chunks(batches):
-            coded = pa.array(grams_of([t.encode("utf-8", "replace") for t in texts]).astype(np.int64)).dictionary_encode()
-            found = pd.Series(np.bincount(coded.indices.to_numpy()), index=coded.dictionary.to_numpy())
-            total = total.add(found, fill_value=0)
-            if len(total) > 2_000_000:
-                yield _grams(total)
-                total = total.iloc[:0]
-        yield _grams(total)
+            found = pa.array(grams_of([t.encode("utf-8", "replace") for t in texts]).astype(np.int64)).value_counts()
+            yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["gram", "n"])
 
     partial = docs.select("doc_id", "text").mapInArrow(count, "gram long, n long")
     return partial.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _grams(total: pd.Series) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(total.index.to_numpy(np.int64)), pa.array(total.to_numpy(np.int64))], ["gram", "n"]
-    )
+def _packed(seen: np.ndarray) -> pa.Array:
+    """One binary value per row of counts, low bytes first, so that the many zero bytes lie together and compress."""
+    rows = len(seen)
+    if not rows:
+        return pa.array([], pa.binary())
+    planes = np.ascontiguousarray(seen.reshape(rows, -1), "<i8").view(np.uint8).reshape(rows, -1, 8).transpose(0, 2, 1)
+    data = np.ascontiguousarray(planes)
+    offsets = np.arange(rows + 1, dtype=np.int32) * (data.size // rows)
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(column: pa.ChunkedArray, orders: int) -> np.ndarray:
+    """Counts by row, order and prefix."""
+    planes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 8, orders * PREFIXES)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(-1, orders, PREFIXES)
+
 
+def _table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    found = list(batches)
+    return pa.Table.from_batches(found) if found else CONTEXTS.empty_table()
 
-def fit_mixer(docs: DataFrame) -> ContextMixer:
-    """Learn the byte model from every text of ``docs``.
 
-    Context counts, weights and refinement records are gathered in parallel
-    from the counts of all grams; the model itself has a fixed size.  Weights
-    are learned per group of grams and averaged.
+def context_counts(grams: DataFrame) -> DataFrame:
+    """``gram, n, seen``: exact counts of the gram's contexts of every order, for distinct ``gram, n``.
+
+    Works from the shortest context to the longest.  Each step brings together
+    the grams that share all but the first byte of their context: they hold
+    every byte that follows these contexts and find there what the shorter
+    context has counted.  Such a group has at most 256 x 256 grams, however
+    common the context is.
     """
-    grams = stored(gram_counts(docs), "grams")
     tasks = -(-grams.count() // GRAMS_PER_TASK) or 1
-    grams = stored(grams.repartition(tasks), "shuffled-grams")
-
-    def columns(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-        table = pa.Table.from_batches(batches, pa.schema([("gram", pa.int64()), ("n", pa.int64())]))
-        order = np.random.default_rng(1).permutation(table.num_rows)
-        return table["gram"].to_numpy().astype(np.uint64)[order], table["n"].to_numpy().astype(np.float64)[order]
+    found = None
+    for k, order in enumerate(ORDERS):
+        own = grams.withColumn("gram", F.col("gram").bitwiseAND(F.lit(last_bytes(order))))
+        if order < LONGEST:
+            own = own.groupBy("gram").agg(F.sum("n").alias("n"))
+        rows = own.select("gram", "n", F.lit(None).cast("binary").alias("seen"))
+        if found is not None:
+            rows = rows.union(found)
+        shared = F.shiftright(F.col("gram").bitwiseAND(F.lit(last_bytes(ORDERS[max(k - 1, 0)]))), 8)
+        found = rows.repartition(tasks, shared).mapInArrow(_counter(k), "gram long, n long, seen binary")
+    return found
+
+
+def _counter(k: int):
+    """Adds the counts of order ``ORDERS[k]`` to those of the shorter contexts."""
 
-    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, counts = context_outcomes(batch["gram"].to_numpy().astype(np.uint64), batch["n"].to_numpy())
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _table(batches).sort_by("gram")
+        own = table.filter(table["seen"].is_null())
+        grams, counts = own["gram"].to_numpy().astype(np.uint64), own["n"].to_numpy()
+        seen = prefix_counts(grams, counts)[:, None]
+        if k:
+            shorter = table.filter(table["seen"].is_valid())
+            at = np.searchsorted(shorter["gram"].to_numpy(), own["gram"].to_numpy() & last_bytes(ORDERS[k - 1]))
+            seen = np.concatenate([_unpacked(shorter["seen"], k)[at], seen], axis=1)
+        for start in range(0, len(grams), ROWS_PER_BATCH):
+            part = slice(start, start + ROWS_PER_BATCH)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cells // CELLS_PER_BLOCK), pa.array(cells % CELLS_PER_BLOCK), pa.array(counts)],
-                ["block", "cell", "n"],
+                [pa.array(grams[part].astype(np.int64)), pa.array(counts[part]), _packed(seen[part])], schema=CONTEXTS
             )
 
-    def block(table: pa.Table) -> pa.Table:
-        sums = np.bincount(table["cell"].to_numpy(), weights=table["n"].to_numpy(), minlength=CELLS_PER_BLOCK)
-        return pa.table({"block": table["block"][:1], "cells": pa.array([compact(sums).tobytes()])})
+    return count
 
-    blocks = (
-        grams.mapInArrow(outcomes, "block long, cell long, n double")
-        .groupBy("block")
-        .applyInArrow(block, "block long, cells binary")
-    )
-    table = np.zeros(CELLS, dtype=np.uint8)
-    for row in blocks.toLocalIterator():
-        table[row["block"] * CELLS_PER_BLOCK :][:CELLS_PER_BLOCK] = np.frombuffer(row["cells"], np.uint8)
-    mixer = ContextMixer(table)
-    context = docs.sparkSession.sparkContext
 
-    def gathered(start: ContextMixer, what: str) -> np.ndarray:
-        shared = context.broadcast(start)
+def fit_mixer(contexts: DataFrame) -> ContextMixer:
+    """Learn weights and refinement records from the stored ``context_counts`` of the training grams.
+
+    Both are gathered in parallel; weights are learned per group of grams and
+    averaged.
+    """
 
+    def gathered(start: ContextMixer, what: str) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers, counts = columns(batches)
-            if not len(numbers):
+            table = _table(batches)
+            if not table.num_rows:
                 return
+            order = np.random.default_rng(1).permutation(table.num_rows)
+            grams = table["gram"].to_numpy().astype(np.uint64)[order]
+            counts = table["n"].to_numpy().astype(np.float64)[order]
+            seen = _unpacked(table["seen"], len(ORDERS))[order]
             if what == "weights":
-                own = ContextMixer(shared.value.table)
-                own.learn_weights(numbers, counts)
-                found = np.append(own.weights.ravel(), 1.0) * len(numbers)
+                own = ContextMixer()
+                own.learn_weights(grams, seen, counts)
+                found = np.append(own.weights.ravel(), 1.0) * len(grams)
             else:
-                found = shared.value.outcomes(numbers, counts).ravel()
+                found = start.outcomes(grams, seen, counts).ravel()
             yield pa.RecordBatch.from_arrays([pa.array([found.tolist()])], ["found"])
 
         # One short vector per task.
-        vectors = [r["found"] for r in grams.mapInArrow(learn, "found array<double>").collect()]
-        shared.destroy()
-        return np.array(vectors)
+        rows = contexts.where("n > 0").mapInArrow(learn, "found array<double>").collect()
+        return np.array([r["found"] for r in rows])
 
+    mixer = ContextMixer()
     learned = gathered(mixer, "weights")
     if len(learned):
         total = learned.sum(axis=0)
@@ -144,6 +169,20 @@ def fit_mixer(docs: DataFrame) -> ContextMixer:
     return mixer
 
 
+def gram_costs(grams: DataFrame) -> DataFrame:
+    """``gram, cost``: log10 probability of each gram's last byte, learned from the counts ``n`` of all grams."""
+    contexts = stored(context_counts(grams), "contexts")
+    mixer = fit_mixer(contexts)
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["gram"].to_numpy().astype(np.uint64)
+            costs = mixer.log10_costs(numbers, _unpacked(batch["seen"], len(ORDERS)))
+            yield pa.RecordBatch.from_arrays([batch["gram"], pa.array(costs)], ["gram", "cost"])
+
+    return contexts.select("gram", "seen").mapInArrow(cost, "gram long, cost double")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of ``docs`` by models learned from all texts of ``training``.
 
@@ -155,12 +194,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     is unknown and every bit costs the same.
 
     Documents are dealt into blocks of bounded size; each block looks up its own
-    distinct tokens, so neither the token table nor a text is held as a whole.
+    distinct tokens and grams, so neither of these tables is held as a whole.
     """
     counts = stored(token_counts(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     base = total + 0.5 * (distinct + 1)
-    mixer = docs.sparkSession.sparkContext.broadcast(fit_mixer(training))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     dealt = docs.select(
@@ -177,9 +215,37 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 [pa.array([number] * len(tokens), pa.int64()), pa.array(list(tokens), pa.binary())], ["block", "token"]
             )
 
-    known = dealt.mapInArrow(distinct_tokens, "block long, token binary").join(counts, "token")
+    def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[pa.Array]] = {}
+        held = 0
+        for numbers, texts in text_chunks(batches):
+            numbers = numbers.to_numpy()
+            for number in np.unique(numbers):
+                own = grams_of([texts[i].encode("utf-8", "replace") for i in np.flatnonzero(numbers == number)])
+                found.setdefault(number, []).append(pa.array(own.astype(np.int64)).unique())
+                held += len(found[number][-1])
+            if held > GRAMS_HELD:
+                yield from numbered(found)
+                found, held = {}, 0
+        yield from numbered(found)
+
+    def numbered(found: dict[int, list[pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for number, parts in found.items():
+            # Sorted, they take less room on disk.
+            grams = np.sort(pa.chunked_array(parts).unique().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), number)), pa.array(grams)], ["block", "gram"])
+
+    tokens = dealt.mapInArrow(distinct_tokens, "block long, token binary").join(counts, "token")
+    used = stored(dealt.select("block", "text").mapInArrow(distinct_grams, "block long, gram long"), "block-grams")
+    grams = gram_counts(training).union(used.select("gram", F.lit(0).cast("long")))
+    costs = gram_costs(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"))
+    known = tokens.select("block", "token", "n", F.lit(None).cast("long").alias("gram"), F.lit(None).cast("double").alias("cost"))
+    known = known.unionByName(used.join(costs, "gram"), allowMissingColumns=True)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        priced = known.filter(known["gram"].is_valid()).sort_by("gram")
+        known_grams, gram_cost = priced["gram"].to_numpy().astype(np.uint64), priced["cost"].to_numpy()
+        known = known.filter(known["token"].is_valid())
         count_of = dict(zip(known["token"].to_pylist(), known["n"].to_pylist()))
         unseen = np.log10(0.5 / base)
         cost_of = {t: np.log10((n + 0.5) / base) for t, n in count_of.items()}
@@ -188,7 +254,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for _, part in text_chunks(iter(texts.select(["doc_id", "text"]).to_batches())):
             raw = [t.encode("utf-8", "replace") for t in part]
             coded = pa.array(grams_of(raw)).dictionary_encode()
-            cost = mixer.value.remembered_costs(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+            cost = gram_cost[np.searchsorted(known_grams, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
             ends = np.cumsum([0, *map(len, raw)])
             summed = np.concatenate([[0.0], np.cumsum(cost)])[ends]
             for at, text in enumerate(raw):
