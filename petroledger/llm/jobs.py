@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     html_text,
     jaccard_join,
     language_id,
+    length_packing,
     lm_scoring,
     packing,
     sharding,
+    source_divergence,
     token_files,
     toxicity,
 )
@@ -27,6 +30,7 @@ from petroledger.llm.tokenizer import read_tokenizer
 from petroledger.session import ensure_checkpoint_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 8
 
 
@@ -34,9 +38,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def default_tokenizer() -> str:
+def default_tokenizer(file: str = TOKENIZER_FILE) -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
 
 
 def _held_out(parts: int):
@@ -147,3 +151,21 @@ def _with_checksums(pieces: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return _with_checksums(packing.pack_documents(_documents(spark, data_dir), default_tokenizer(), end_id=1))
+
+
+def best_fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into few sequences of at most 4096 tokens, cutting only longer ones."""
+    pieces = length_packing.best_fit_pack(_documents(spark, data_dir), default_tokenizer(WORD_TOKENIZER_FILE), end_id=1)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language over all documents."""
+    return collocations.collocations(_documents(spark, data_dir))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and their typical terms."""
+    return source_divergence.source_divergence(_documents(spark, data_dir))
