@@ -32,6 +32,7 @@ _LONGEST_CHUNK = 2000
 # Bits of the bitmap of frequent phrases: 8 MB whatever the size of the corpus.
 _FILTER_BITS = 1 << 26
 _WORDS_BUFFERED = 300_000
+_WORDS_COUNTED = 1_000_000
 _BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]+")
 _BREAK = b"\n"
 
@@ -99,8 +100,62 @@ def parse_dictionary(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     return parsed.groupBy("lang", "chunk").agg(F.sum("n").alias("n"))
 
 
-def _slot(lang: bytes, phrase: bytes) -> int:
-    return crc32(phrase, crc32(lang)) % _FILTER_BITS
+def _slots(hashes: np.ndarray, at: np.ndarray, words: int, lang: str) -> np.ndarray:
+    """Filter places of the phrases of ``words`` words that start at ``at``."""
+    mixed = np.full(len(at), crc32(lang.encode()), dtype=np.uint64)
+    for k in range(words):
+        mixed = (mixed ^ hashes[at + k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed % np.uint64(_FILTER_BITS)).astype(np.int64)
+
+
+def _phrases_of(
+    lang: str, tokens: list[bytes], own: np.ndarray, weight: np.ndarray, shortest: int, longest: int, bits: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """Weighted counts of the phrases that start at the ``own`` tokens.
+
+    Equal phrases are found by numbering: a phrase is the number of its first
+    words together with the number of its last word.
+    """
+    number = {word: i for i, word in enumerate(dict.fromkeys(tokens))}
+    ids = np.fromiter(map(number.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+    hashes = np.fromiter(map(crc32, number), dtype=np.uint64, count=len(number))[ids]
+    whole = np.append(ids != number.get(_BREAK, -1), [False] * longest)
+
+    # Starts of the longest parts that may all be frequent.
+    part = max(shortest - 1, 1)
+    at = np.flatnonzero(whole)
+    for k in range(1, part):
+        at = at[whole[at + k]]
+    if bits is not None:
+        slots = _slots(hashes, at, part, lang)
+        at = at[(bits[slots >> 3] >> (slots & 7) & 1).astype(bool)]
+    usable = np.zeros(len(whole), dtype=bool)
+    usable[at] = True
+
+    rank = ids[at]
+    for size in range(1, longest + 1):
+        if size > part:
+            further = usable[at + size - part]
+            at, rank = at[further], rank[further]
+        if size > 1:
+            first, rank = np.unique(rank << 32 | ids[at + size - 1], return_index=True, return_inverse=True)[1:]
+        elif shortest == 1:
+            first, rank = np.unique(rank, return_index=True, return_inverse=True)[1:]
+        if size >= shortest:
+            counts = np.bincount(rank, weights=weight[at] * own[at], minlength=len(first)).astype(np.int64)
+            starts = at[first][counts > 0]
+            phrases = [b" ".join(tokens[i : i + size]) for i in starts.tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([lang] * len(starts), pa.string()),
+                    pa.array(phrases, pa.binary()).cast(pa.string()),
+                    pa.array([size] * len(starts), pa.int32()),
+                    pa.array(_slots(hashes, starts, size, lang)),
+                    pa.array(counts[counts > 0]),
+                ],
+                ["lang", "phrase", "words", "slot", "n"],
+            )
 
 
 def _count_phrases(chunks: DataFrame, shortest: int, longest: int, frequent: np.ndarray | None) -> DataFrame:
@@ -110,62 +165,31 @@ def _count_phrases(chunks: DataFrame, shortest: int, longest: int, frequent: np.
     all be frequent are counted.  ``slot`` is the phrase's place in a filter.
     """
     bits = None if frequent is None else chunks.sparkSession.sparkContext.broadcast(frequent)
-    part = shortest - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely: dict[tuple[bytes, ...], bool] = {}
-        found: dict[bytes, Counter] = {}
+        held: dict[str, tuple[list[bytes], list[int], list[int], list[int]]] = {}
         buffered = 0
 
-        def may_be_frequent(lang: bytes, phrase: tuple[bytes, ...]) -> bool:
-            slot = _slot(lang, b" ".join(phrase))
-            return bool(bits.value[slot >> 3] >> (slot & 7) & 1)
-
         def emit() -> Iterator[pa.RecordBatch]:
-            for lang, phrases in found.items():
-                names = [b" ".join(p) for p in phrases]
-                slots = [_slot(lang, p) for p in names]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang.decode()] * len(names), pa.string()),
-                        pa.array(names, pa.binary()).cast(pa.string()),
-                        pa.array([len(p) for p in phrases], pa.int32()),
-                        pa.array(slots, pa.int64()),
-                        pa.array(phrases.values(), pa.int64()),
-                    ],
-                    ["lang", "phrase", "words", "slot", "n"],
+            for lang, (tokens, owned, lengths, weights) in held.items():
+                ends = np.cumsum(lengths)
+                own = np.arange(len(tokens)) < np.repeat(ends - lengths + owned, lengths)
+                yield from _phrases_of(
+                    lang, tokens, own, np.repeat(weights, lengths), shortest, longest, bits and bits.value
                 )
-            found.clear()
+            held.clear()
 
         for batch in batches:
             for lang, chunk, n in zip(*(c.to_pylist() for c in batch.columns)):
-                own, *tokens = chunk.split(b" ")
-                own, lang = int(own), lang.encode()
-                phrases = found.setdefault(lang, Counter())
-                buffered -= len(phrases)
-                # Runs of words whose parts may all be frequent.
-                start = 0
-                parts = list(zip(*(tokens[k:] for k in range(part)))) if part else []
-                for at in range(len(parts) + 1) if part else ():
-                    if at < len(parts) and _BREAK not in parts[at]:
-                        key = (lang, *parts[at])
-                        good = likely.get(key)
-                        if good is None:
-                            good = likely[key] = may_be_frequent(lang, parts[at])
-                        if good:
-                            continue
-                    for size in range(shortest, longest + 1):
-                        for first in range(start, min(own, at + part - size)):
-                            phrases[tuple(tokens[first : first + size])] += n
-                    start = at + 1
-                if not part:
-                    for word in tokens[:own]:
-                        if word != _BREAK:
-                            phrases[(word,)] += n
-                buffered += len(phrases)
-                if len(likely) > _WORDS_BUFFERED:
-                    likely.clear()
-                if buffered > _WORDS_BUFFERED:
+                tokens, owned, lengths, weights = held.setdefault(lang, ([], [], [], []))
+                own, *words = chunk.split(b" ")
+                tokens += words
+                tokens.append(_BREAK)
+                owned.append(int(own))
+                lengths.append(len(words) + 1)
+                weights.append(n)
+                buffered += len(words)
+                if buffered > _WORDS_COUNTED:
                     yield from emit()
                     buffered = 0
         yield from emit()
