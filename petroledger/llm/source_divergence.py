@@ -26,7 +26,7 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 SMOOTHING = 5
 SHARE_UNIT = 1_000_000_000
-_TERMS_BUFFERED = 400_000
+_TERMS_BUFFERED = 700_000
 _POSTINGS_PER_BLOCK = 500_000
 _GROUP = ["lang", "source"]
 
@@ -143,12 +143,13 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     source alone in its language has no pairs.
     """
     counts = stored(term_counts(docs), "term-counts")
-    kept = (
+    kept = stored(
         counts.where(F.col("term").isNotNull())
         .groupBy("lang", "term")
         .agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
         .where(F.col("documents") >= min_documents)
-        .drop("documents")
+        .drop("documents"),
+        "kept-terms",
     )
     index = stored(counts.drop("documents").join(kept, ["lang", "term"]), "term-index")
 
