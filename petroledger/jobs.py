@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import div_half_up
-from petroledger.operators import anomalies, facts, forecast, ingest, quality, reports
+from petroledger.operators import anomalies, facts, forecast, ingest, planning, quality, reports, segments
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
 from petroledger.plans import refresh
@@ -109,13 +109,17 @@ def latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.latest_snapshot(Tables(spark, data_dir).snapshots)
 
 
+def _current_stock(t: Tables) -> DataFrame:
+    return inv.current_stock(t.sales, t.purchases, t.stations, t.products, t.snapshots)
+
+
 def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest ledger stock, fill level and status with names."""
     t = Tables(spark, data_dir)
-    cur = inv.latest_ledger_row(_ledger(spark, data_dir))
     return (
-        cur.join(t.stations.select("station_id", "station_name"), "station_id")
-        .join(F.broadcast(t.products.select("product_id", "product_name")), "product_id")
+        _current_stock(t)
+        .join(t.stations.select("station_id", "station_name"), "station_id")
+        .join(t.products.select("product_id", "product_name"), "product_id")
         .select("station_id", "product_id", "station_name", "product_name", "date", "closing", "fill_pct", "status")
     )
 
@@ -227,8 +231,9 @@ def executive_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     """Per active series: 30-day totals, current stock and status, 7-day price."""
     t = Tables(spark, data_dir)
     totals = _trailing(spark, data_dir, as_of)
-    current = inv.latest_ledger_row(_ledger(spark, data_dir))
-    return reports.executive_summary(inv.active_series(t.stations, t.products), totals, current, t.stations, t.products)
+    return reports.executive_summary(
+        inv.active_series(t.stations, t.products), totals, _current_stock(t), t.stations, t.products
+    )
 
 
 def sales_today(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -353,7 +358,10 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = totals.select("sales_amount", "litres_sold", margin.alias("gross_margin_pct"))
     n_anomalies = _volume_anomalies(spark, data_dir).agg(F.count(F.lit(1))).scalar()
     n_invoices = t.xml_control.agg(F.count_distinct("uuid")).scalar()
-    n_snapshots = _ledger(spark, data_dir).agg(F.count(F.lit(1))).scalar()
+    # The ledger has one row per active series and day of the fact period.
+    lo, hi = inv.ledger_range(t.sales, t.purchases)
+    n_series = inv.active_series(t.stations, t.products).agg(F.count(F.lit(1))).scalar()
+    n_snapshots = n_series * (F.date_diff(hi, lo) + 1)
     return kpis.select(
         "*",
         n_anomalies.alias("anomalies"),
@@ -557,3 +565,27 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out forecast accuracy per series against a seasonal-naive forecast."""
     t = Tables(spark, data_dir)
     return forecast.forecast_backtest(_daily(spark, data_dir), t.stations, t.products)
+
+
+# ---------------------------------------------------------------- planning and comparison
+
+
+def forecast_accuracy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month, the error of the forecast stored a month earlier."""
+    return planning.forecast_accuracy_history(Tables(spark, data_dir).stored_forecasts, _daily(spark, data_dir))
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each active series runs low or dry by the stored forecast, and how much to order."""
+    t = Tables(spark, data_dir)
+    return planning.replenishment_plan(_current_stock(t), t.stored_forecasts)
+
+
+def station_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume, share, rank and price of each station against the chain."""
+    return planning.station_benchmark(_sale_lines(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = segments.SEGMENTS) -> DataFrame:
+    """Customers grouped by how recently, how often and how much they buy."""
+    return segments.customer_segments(customer_dimension(spark, data_dir), k)

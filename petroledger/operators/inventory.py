@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import DEC, SUM_DEC, fill_pct, ledger_status
+from petroledger.operators.facts import latest_lines
 from petroledger.operators.rollups import SERIES, _as_date, activity_bounds, daily_movements
 
 # Stock alert ladder on the unrounded fill level (percent of capacity):
@@ -160,16 +161,16 @@ def ledger_rows(ledger: DataFrame) -> DataFrame:
     return ledger.select(*LEDGER_COLUMNS)
 
 
-def inventory_alerts(ledger: DataFrame) -> DataFrame:
-    """Five-level alert per ledger day at or below 20% fill or with negative
-    stock.  Comparisons are done multiplicatively, so no rounding enters."""
-    closing, cap = F.col("closing"), F.col("capacity")
-    known = cap > 0
+def alert_level(closing: Column, capacity: Column) -> tuple[Column, Column, Column]:
+    """Severity, action and response hours of a balance; NULL when no alert is due.
+
+    Comparisons are done multiplicatively, so no rounding enters."""
+    known = capacity > 0
     ladder = [
         (closing < 0, ALERT_ERROR),
-        (known & (closing * 10 < cap), ALERT_CRITICAL),
-        (known & (closing * 100 < cap * 15), ALERT_WARNING),
-        (known & (closing * 5 <= cap), ALERT_INFO),
+        (known & (closing * 10 < capacity), ALERT_CRITICAL),
+        (known & (closing * 100 < capacity * 15), ALERT_WARNING),
+        (known & (closing * 5 <= capacity), ALERT_INFO),
     ]
 
     def pick(i):
@@ -179,10 +180,15 @@ def inventory_alerts(ledger: DataFrame) -> DataFrame:
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         return expr
 
-    return (
-        ledger.select(*SERIES, "date", pick(0).alias("severity"), pick(1).alias("action"), pick(2).cast("int").alias("response_hours"))
-        .filter(F.col("severity").isNotNull())
-    )
+    return pick(0), pick(1), pick(2).cast("int")
+
+
+def inventory_alerts(ledger: DataFrame) -> DataFrame:
+    """Five-level alert per ledger day at or below 20% fill or with negative stock."""
+    severity, action, hours = alert_level(F.col("closing"), F.col("capacity"))
+    return ledger.select(
+        *SERIES, "date", severity.alias("severity"), action.alias("action"), hours.alias("response_hours")
+    ).filter(F.col("severity").isNotNull())
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -194,12 +200,32 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_ledger_row(ledger: DataFrame) -> DataFrame:
-    """Last day of each series of a ledger (its current stock)."""
+def current_stock(
+    sales: DataFrame, purchases: DataFrame, stations: DataFrame, products: DataFrame, snapshots: DataFrame
+) -> DataFrame:
+    """The last ledger day of every active series: ``date, closing, fill_pct, status, capacity``.
+
+    The balance is the opening balance plus all litres in less all litres out,
+    one sum per series, so the days between are never built.
+    """
+    series = active_series(stations, products)
+    lo, hi = ledger_range(sales, purchases)
+    columns = ["uuid", "line_no", "loaded_at", *SERIES, "litres"]
+    net = "decimal(29,4)"
+    moved = (
+        latest_lines(purchases.select(*columns))
+        .select(*SERIES, F.col("litres").cast(net).alias("net"))
+        .unionByName(latest_lines(sales.select(*columns)).select(*SERIES, (-F.col("litres")).cast(net).alias("net")))
+        .groupBy(*SERIES)
+        .agg(F.sum("net").alias("net"))
+    )
+    closing = (F.col("opening") + F.coalesce("net", F.lit(0))).cast(SUM_DEC)
     return (
-        ledger.groupBy(*SERIES)
-        .agg(F.max_by(F.struct("date", "closing", "fill_pct", "status"), "date").alias("s"))
-        .select(*SERIES, "s.date", "s.closing", "s.fill_pct", "s.status")
+        series.join(opening_balance(snapshots, series, lo), list(SERIES))
+        .join(moved, list(SERIES), "left")
+        .select(*SERIES, hi.alias("date"), closing.alias("closing"), "capacity")
+        .withColumn("fill_pct", fill_pct(F.col("closing"), F.col("capacity")))
+        .withColumn("status", ledger_status(F.col("closing"), F.col("capacity")))
     )
 
 

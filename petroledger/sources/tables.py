@@ -19,6 +19,7 @@ TABLE_NAMES = (
     "stock_snapshots",
     "alert_acks",
     "etl_runs",
+    "stored_forecasts",
 )
 
 
