@@ -3,7 +3,8 @@
 ``refresh_outputs`` describes every step as DataFrames (nothing is written);
 ``run_nightly_refresh`` and ``run_incremental_refresh`` write them into a
 folder of stored tables.  Steps that read facts see the stored facts plus the
-lines loaded by the ingest step of the same run.
+lines loaded by the ingest step of the same run.  Every step, failed ones
+included, leaves a row in the run log.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from petroledger.functions.rules import SUM_DEC
 from petroledger.operators import ingest, inventory as inv, rollups
-from petroledger.plans import sinks
+from petroledger.plans import sinks, uuid_index
 from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources.tables import Tables
 
@@ -78,47 +79,58 @@ def _all_facts(stored: DataFrame, extra: list[DataFrame], columns: list[str]) ->
     return out
 
 
-def refresh_outputs(
+def check_inbox(t: Tables, known: list[DataFrame] | None = None, materialize=None) -> DataFrame:
+    """The inbox's files, parsed and checked against the ``known`` UUIDs (default: the stored tables')."""
+    if known is None:
+        known = [t.xml_control.select("uuid"), t.sales.select("uuid"), t.purchases.select("uuid")]
+    batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known, materialize=materialize)
+    return batch if materialize is None else materialize(batch)
+
+
+def rollup_outputs(
     t: Tables,
-    ingest_files: bool = True,
+    sales: DataFrame,
+    purchases: DataFrame,
     date_from=None,
     date_to=None,
-    loaded: list[DataFrame] | None = None,
-    loaded_sales: list[DataFrame] | None = None,
-    loaded_purchases: list[DataFrame] | None = None,
-    materialize=None,
     balances: DataFrame | None = None,
     movement_days_only: bool = False,
 ) -> dict[str, DataFrame]:
-    """Every step of the refresh as a DataFrame, in run order.
+    """Rollups and ledger over the given facts, in run order.
 
-    ``loaded`` adds UUID columns of facts and control rows written by earlier
-    runs, which count as known like the stored tables; ``loaded_sales`` and
-    ``loaded_purchases`` add the facts those runs wrote, so the rollups and
-    the ledger see every fact once.  ``materialize`` (e.g. a checkpoint) is
-    applied to the parsed files and to the checked batch, so every later step
-    reuses one copy instead of parsing the files again.  The ledger opens from
-    ``balances`` (default: the stored snapshots).
+    The ledger opens from ``balances`` (default: the stored snapshots).
     """
-    out: dict[str, DataFrame] = {}
-    extra_sales, extra_purchases = list(loaded_sales or []), list(loaded_purchases or [])
-    if ingest_files:
-        known = [t.xml_control.select("uuid"), t.sales.select("uuid"), t.purchases.select("uuid")] + list(loaded or [])
-        batch = ingest.evaluate_batch(t.invoice_files, t.inbox_folders, t.products, known, materialize=materialize)
-        if materialize is not None:
-            batch = materialize(batch)
-        out[STEP_INGEST] = batch
-        extra_sales.append(ingest.sales_facts(batch))
-        extra_purchases.append(ingest.purchase_facts(batch))
-    sales = _all_facts(t.sales, extra_sales, SALE_COLUMNS)
-    purchases = _all_facts(t.purchases, extra_purchases, PURCHASE_COLUMNS)
-    out[STEP_DAILY] = rollups.daily_sales(sales, date_from, date_to)
-    out[STEP_WEEKLY] = rollups.weekly_purchases(purchases, date_from, date_to)
-    out[STEP_INVENTORY] = inv.inventory_ledger(
-        sales, purchases, t.stations, t.products, t.snapshots if balances is None else balances,
-        date_from=date_from, date_to=date_to, movement_days_only=movement_days_only,
+    return {
+        STEP_DAILY: rollups.daily_sales(sales, date_from, date_to),
+        STEP_WEEKLY: rollups.weekly_purchases(purchases, date_from, date_to),
+        STEP_INVENTORY: inv.inventory_ledger(
+            sales, purchases, t.stations, t.products, t.snapshots if balances is None else balances,
+            date_from=date_from, date_to=date_to, movement_days_only=movement_days_only,
+        ),
+    }
+
+
+def with_new_facts(
+    t: Tables, batch: DataFrame | None, sales: list[DataFrame] = (), purchases: list[DataFrame] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Stored facts, the given ones of earlier runs, and the accepted lines of ``batch``."""
+    new_sales, new_purchases = ([], []) if batch is None else ([ingest.sales_facts(batch)], [ingest.purchase_facts(batch)])
+    return (
+        _all_facts(t.sales, [*sales, *new_sales], SALE_COLUMNS),
+        _all_facts(t.purchases, [*purchases, *new_purchases], PURCHASE_COLUMNS),
     )
-    return out
+
+
+def refresh_outputs(t: Tables, ingest_files: bool = True, materialize=None, **ranges) -> dict[str, DataFrame]:
+    """Every step of the refresh as a DataFrame, in run order.
+
+    ``materialize`` (e.g. a checkpoint) is applied to the parsed files and to the
+    checked batch, so every later step reuses one copy instead of parsing the
+    files again.  ``ranges`` are those of ``rollup_outputs``.
+    """
+    batch = check_inbox(t, materialize=materialize) if ingest_files else None
+    steps = rollup_outputs(t, *with_new_facts(t, batch), **ranges)
+    return steps if batch is None else {STEP_INGEST: batch, **steps}
 
 
 def step_counts(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame:
@@ -233,13 +245,16 @@ def run_nightly_refresh(
     date_from=None,
     date_to=None,
     movement_days_only: bool = False,
+    continue_on_error: bool = False,
 ) -> list[tuple[str, int]]:
     """Run the nightly job, writing into ``out_dir``:
 
     ``sales`` and ``purchases`` (new facts, per month and batch), ``control``,
     ``quarantine`` and ``status`` (per batch), then upserts of ``daily_sales``,
     ``weekly_purchases`` and ``inventory``, and one ``run_log`` row per step.
-    An error in one file never fails the job; a failing later step does.
+    An error in one file never fails the job.  A failing step stops it, unless
+    ``continue_on_error`` is set: then the later steps run all the same, over
+    the facts that are there.  Returns the rows of each step that succeeded.
 
     With ``date_from`` or ``date_to`` (both included) only the rollups and
     ledger rows of that range change; with ``movement_days_only`` idle days get
@@ -248,39 +263,74 @@ def run_nightly_refresh(
     t = Tables(spark, data_dir)
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     base = out_dir.rstrip("/")
-    uuids, sales, purchases = loaded_facts(spark, base, batch_id)
+    _, sales, purchases = loaded_facts(spark, base, batch_id)
     ensure_checkpoint_dir(spark)
-    # The checked batch is written once to the checkpoint folder: the writes
-    # below and the later steps reuse it, and a lost executor does not
-    # re-parse the files.
-    outputs = refresh_outputs(
-        t, ingest_files, loaded=uuids, loaded_sales=sales, loaded_purchases=purchases,
-        materialize=lambda df: df.checkpoint(eager=True),
-        date_from=date_from, date_to=date_to, movement_days_only=movement_days_only,
-        balances=None if date_from is None else maintained_balances(spark, t, base),
-    )
     counts: list[tuple[str, int]] = []
-    for step, df in outputs.items():
-        with logged_step(spark, f"{base}/run_log", step) as rows:
-            rows.append(_write_step(spark, step, df, base, batch_id, date_from, date_to))
-        counts.append((step, rows[0]))
+
+    def run(step: str, work) -> None:
+        try:
+            with logged_step(spark, f"{base}/run_log", step) as rows:
+                rows.append(work())
+            counts.append((step, rows[0]))
+        except Exception:
+            if not continue_on_error:
+                raise
+
+    batch = None
+
+    def load() -> int:
+        nonlocal batch
+        # The checked batch is written once to the checkpoint folder: the writes
+        # and the later steps reuse it, and a lost executor does not re-parse
+        # the files.
+        checked = check_inbox(t, [known_uuids(spark, t, base, batch_id)], lambda df: df.checkpoint(eager=True))
+        _write_batch(checked, base, batch_id)
+        batch = checked
+        return checked.count()
+
+    if ingest_files:
+        run(STEP_INGEST, load)
+    steps = rollup_outputs(
+        t, *with_new_facts(t, batch, sales, purchases), date_from=date_from, date_to=date_to,
+        balances=None if date_from is None else maintained_balances(spark, t, base), movement_days_only=movement_days_only,
+    )
+    for step, df in steps.items():
+        run(step, lambda: _write_step(spark, step, df, base, date_from, date_to, movement_days_only))
     return counts
 
 
-def _write_step(spark: SparkSession, step: str, df: DataFrame, base: str, batch_id: str, date_from, date_to) -> int:
-    if step == STEP_INGEST:
-        stamp = F.current_timestamp()
-        sinks.append_batch(ingest.sales_facts(df).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
-        sinks.append_batch(ingest.purchase_facts(df).withColumn("loaded_at", stamp), f"{base}/purchases", batch_id, "date")
-        sinks.append_batch(ingest.quarantine(df), f"{base}/quarantine", batch_id)
-        sinks.append_batch(ingest.status_report(df), f"{base}/status", batch_id)
-        # Last: these rows commit the batch.
-        sinks.append_batch(ingest.control_rows(df), f"{base}/control", batch_id)
-        return df.count()
+def known_uuids(spark: SparkSession, t: Tables, base: str, batch_id: str | None = None) -> DataFrame:
+    """UUIDs of the stored tables and of committed batches other than ``batch_id``, from the index."""
+    tables = [rows for name in ("control", "sales", "purchases") if (rows := _batches(spark, f"{base}/{name}")) is not None]
+    control = _batches(spark, f"{base}/control")
+    committed = None if control is None else control.select("batch_id").distinct()
+    return uuid_index.loaded_uuids(spark, base, [t.xml_control, t.sales, t.purchases], tables, committed, batch_id)
+
+
+def _write_batch(batch: DataFrame, base: str, batch_id: str) -> None:
+    stamp = F.current_timestamp()
+    control = ingest.control_rows(batch)
+    sinks.append_batch(ingest.sales_facts(batch).withColumn("loaded_at", stamp), f"{base}/sales", batch_id, "date")
+    sinks.append_batch(ingest.purchase_facts(batch).withColumn("loaded_at", stamp), f"{base}/purchases", batch_id, "date")
+    sinks.append_batch(ingest.quarantine(batch), f"{base}/quarantine", batch_id)
+    sinks.append_batch(ingest.status_report(batch), f"{base}/status", batch_id)
+    uuid_index.add_batch(control, base, batch_id)
+    # Last: these rows commit the batch.
+    sinks.append_batch(control, f"{base}/control", batch_id)
+
+
+def _write_step(spark: SparkSession, step: str, df: DataFrame, base: str, date_from, date_to, movement_days_only: bool) -> int:
     if step in (STEP_DAILY, STEP_WEEKLY):
         return _upsert_rollup(spark, step, df, base, date_from, date_to)
-    ledger = df.checkpoint(eager=True)
-    sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", LEDGER_KEYS, "date")
+    # With movement days only, the other days were not looked at and keep their alerts.
+    recomputed = None if movement_days_only else _in_range("date", date_from, date_to)
+    return _upsert_ledger(spark, df, base, recomputed)
+
+
+def _upsert_ledger(spark: SparkSession, ledger: DataFrame, base: str, recomputed: Column | None) -> int:
+    """Store ledger rows and their alerts; alerts of ``recomputed`` days that are no longer low go."""
+    ledger = ledger.checkpoint(eager=True)
+    sinks.upsert_table(spark, inv.inventory_alerts(ledger), f"{base}/alerts", LEDGER_KEYS, "date", recomputed=recomputed)
     return sinks.upsert_table(spark, inv.ledger_rows(ledger), f"{base}/inventory", LEDGER_KEYS, "date")
 
 
@@ -304,4 +354,4 @@ def run_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str, fr
             hi = F.greatest(hi, F.lit(last_stored))
     balances = maintained_balances(spark, t, base)
     ledger = inv.inventory_ledger(sales, purchases, t.stations, t.products, balances, date_from=from_date, date_to=hi)
-    return sinks.upsert_table(spark, inv.ledger_rows(ledger), stored, LEDGER_KEYS, "date")
+    return _upsert_ledger(spark, ledger, base, _in_range("date", from_date, None))

@@ -4,6 +4,10 @@ Tables are Parquet folders partitioned by month.  A keyed upsert rewrites only
 the months its new rows touch: the touched months are merged (stored rows
 whose key has no new row, plus all new rows), staged, and then swapped in with
 dynamic partition overwrite.  Re-applying the same rows gives the same table.
+
+A staged copy is complete before the table is touched, and is kept until the
+switch is over.  If a job stops in between, the next write to the table first
+finishes that switch from the copy.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -38,6 +42,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern, in order."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created earlier in the same run."""
     jvm = spark.sparkContext._jvm
@@ -63,8 +80,7 @@ def upsert_table(
 
     Stored rows for which ``recomputed`` holds go, also where no new row has
     their key.  Only the months holding new or removed rows are read and
-    rewritten.  Returns the number of new rows applied; without any, the table
-    stays as it is.
+    rewritten.  Returns the number of new rows applied.
     """
     staged_new = with_month(new, date_col)
     if stamp_col:
@@ -72,32 +88,56 @@ def upsert_table(
     ensure_checkpoint_dir(spark)
     staged_new = staged_new.checkpoint(eager=True)
     count = staged_new.count()
-    if count == 0:
-        return 0
-    staging = f"{table_path.rstrip('/')}_staging_{uuidlib.uuid4().hex}"
+    finish_switches(spark, table_path)
+    if not _exists(spark, table_path):
+        if count:
+            switch_in(spark, staged_new, table_path, "static", [MONTH_COL])
+        return count
+    stored = spark.read.parquet(table_path)
+    gone = F.lit(False) if recomputed is None else recomputed
+    touched = staged_new.select(MONTH_COL).union(stored.filter(gone).select(MONTH_COL)).distinct()
+    months = [r[0] for r in touched.collect()]
+    if not months:
+        return count
+    merged = merge_keyed(stored.filter(F.col(MONTH_COL).isin(months) & ~gone), staged_new, keys)
     overwrite = "dynamic"
-    if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        gone = F.lit(False) if recomputed is None else recomputed
-        touched = staged_new.select(MONTH_COL).union(stored.filter(gone).select(MONTH_COL)).distinct()
-        months = [r[0] for r in touched.collect()]
-        merged = merge_keyed(stored.filter(F.col(MONTH_COL).isin(months) & ~gone), staged_new, keys)
-        merged.write.partitionBy(MONTH_COL).parquet(staging)
-        if spark.read.parquet(staging).select(MONTH_COL).distinct().count() < len(months):
-            # A month has lost all its rows, which a dynamic overwrite would
-            # leave in place: write the whole table anew.
-            overwrite = "static"
-            untouched = stored.filter(~F.col(MONTH_COL).isin(months))
-            untouched.write.mode("append").partitionBy(MONTH_COL).parquet(staging)
-    else:
-        staged_new.write.partitionBy(MONTH_COL).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(
-        MONTH_COL
-    ).parquet(table_path)
-    _remove_own(spark, staging)
+    if merged.select(MONTH_COL).distinct().count() < len(months):
+        # A month has lost all its rows, which a dynamic overwrite would leave
+        # in place: write the whole table anew.
+        overwrite = "static"
+        merged = merged.unionByName(stored.filter(~F.col(MONTH_COL).isin(months)))
+    switch_in(spark, merged, table_path, overwrite, [MONTH_COL])
     return count
 
 
+def switch_in(spark: SparkSession, rows: DataFrame, table_path: str, overwrite: str, parts: list[str]) -> None:
+    """Write ``rows`` over the table (``static``) or over the partitions they
+    touch (``dynamic``), from a complete copy that outlives a crash."""
+    staging = f"{table_path.rstrip('/')}_staging_{overwrite}_{uuidlib.uuid4().hex}"
+    rows.write.partitionBy(*parts).parquet(staging)
+    _overwrite_from(spark, staging, table_path, parts)
+    _remove_own(spark, staging)
+
+
+def _overwrite_from(spark: SparkSession, staging: str, table_path: str, parts: list[str]) -> None:
+    overwrite = "static" if "_staging_static_" in staging else "dynamic"
+    rows = spark.read.parquet(staging)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*parts).parquet(table_path)
+
+
+def finish_switches(spark: SparkSession, table_path: str) -> None:
+    """Finish what a stopped job had begun to write over the table.
+
+    Copies that are not complete were never used.  A finished copy of an earlier
+    job stays on disk, marked as applied.
+    """
+    for done in _paths(spark, f"{table_path.rstrip('/')}_staging_*/_SUCCESS"):
+        staging = done.rpartition("/")[0]
+        if not _exists(spark, f"{staging}/_APPLIED"):
+            _overwrite_from(spark, staging, table_path, [MONTH_COL] if _paths(spark, f"{staging}/{MONTH_COL}=*") else [])
+            _touch(spark, f"{staging}/_APPLIED")
+
+
 def append_batch(df: DataFrame, table_path: str, batch_id: str, date_col: str | None = None) -> None:
     """Write one batch's rows into its own ``batch_id`` partition (per month
     when ``date_col`` is given); replaying the batch replaces them."""
@@ -118,13 +158,11 @@ def replace_groups(spark: SparkSession, new: DataFrame, scored: DataFrame, table
     """
     ensure_checkpoint_dir(spark)
     fresh = new.withColumn("computed_at", F.current_timestamp()).checkpoint(eager=True)
+    finish_switches(spark, table_path)
     if _exists(spark, table_path):
         kept = spark.read.parquet(table_path).join(scored.select(*group_keys).distinct(), group_keys, "left_anti")
         merged = kept.unionByName(fresh, allowMissingColumns=True)
     else:
         merged = fresh
-    staging = f"{table_path.rstrip('/')}_staging_{uuidlib.uuid4().hex}"
-    merged.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
-    _remove_own(spark, staging)
+    switch_in(spark, merged, table_path, "static", [])
     return fresh.count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petroledger.operators import ingest, reports
 from petroledger.plans import refresh, sinks
 from petroledger.sources import invoices
+from petroledger.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -105,3 +106,80 @@ def test_ranged_night_changes_only_its_range(spark):
     assert latest is not None
     assert 0 < newest.count() == counts["daily_sales"]
     assert newest.filter(~F.col("date").between("2025-06-02", "2025-06-08")).count() == 0
+
+
+def _table(spark, *days):
+    return spark.createDataFrame([(d, i) for i, d in enumerate(days)], "d string, v int").select(F.to_date("d").alias("date"), "v")
+
+
+def test_upsert_empties_a_range_without_any_new_row(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    sinks.upsert_table(spark, _table(spark, "2025-01-01", "2025-02-01"), path, ["date"], "date")
+    sinks.upsert_table(spark, _table(spark), path, ["date"], "date", recomputed=F.col("date") >= "2025-02-01")
+    assert [str(r.date) for r in spark.read.parquet(path).collect()] == ["2025-01-01"]
+
+
+def test_stopped_table_switch_is_finished_by_the_next_write(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    sinks.upsert_table(spark, _table(spark, "2025-01-01", "2025-02-01"), path, ["date"], "date")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "_overwrite_from", stop)
+    with pytest.raises(RuntimeError):
+        sinks.upsert_table(spark, _table(spark, "2025-01-02"), path, ["date"], "date")
+    monkeypatch.undo()
+    for _ in range(2):
+        sinks.upsert_table(spark, _table(spark, "2025-03-01"), path, ["date"], "date")
+        got = sorted(str(r.date) for r in spark.read.parquet(path).collect())
+        assert got == ["2025-01-01", "2025-01-02", "2025-02-01", "2025-03-01"]
+
+
+def test_failed_ingest_is_logged_and_the_rest_can_go_on(spark, monkeypatch):
+    d, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("inbox unreadable")
+
+    monkeypatch.setattr(ingest, "evaluate_batch", stop)
+    with pytest.raises(RuntimeError):
+        refresh.run_nightly_refresh(spark, d, out)
+    assert [(r.process, r.status, r.message) for r in spark.read.parquet(f"{out}/run_log").collect()] == [
+        ("ingest", "error", "inbox unreadable")
+    ]
+    counts = refresh.run_nightly_refresh(spark, d, out, continue_on_error=True)
+    assert [step for step, _ in counts] == ["daily_sales", "weekly_purchases", "inventory"]
+    log = spark.read.parquet(f"{out}/run_log")
+    assert log.count() == 5 and log.filter("status = 'error'").count() == 2
+
+
+def test_uuid_index_gives_the_same_rows_without_reading_facts(spark):
+    d, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, d)
+    by_tables = refresh.check_inbox(t)
+    for batch_id in ("one", "one", "two"):
+        known = refresh.known_uuids(spark, t, out, batch_id)
+        files = known._jdf.queryExecution().optimizedPlan().toString() + "".join(known.inputFiles())
+        assert "fuel_sales" not in files and "fuel_purchases" not in files
+        checked = refresh.check_inbox(t, [known])
+        counts = {r.status: r["count"] for r in checked.groupBy("status").count().collect()}
+        if batch_id == "one":
+            assert {tuple(r) for r in ingest.ingest_result(checked).collect()} == {
+                tuple(r) for r in ingest.ingest_result(by_tables).collect()
+            }
+            refresh._write_batch(checked.checkpoint(), out, batch_id)
+        else:  # the first batch's invoices are known by now
+            assert "procesado" not in counts
+
+
+def test_alerts_of_days_that_are_no_longer_low_go(spark):
+    d, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.run_nightly_refresh(spark, d, out, batch_id="b")
+    alerts = spark.read.parquet(f"{out}/alerts")
+    before = alerts.drop("computed_at").collect()
+    # Made up for the test: an alert on a day whose balance is not low.
+    extra = alerts.limit(1).drop("month", "computed_at").withColumn("station_id", F.lit(-1).cast("bigint"))
+    sinks.upsert_table(spark, extra, f"{out}/alerts", refresh.LEDGER_KEYS, "date")
+    refresh.run_nightly_refresh(spark, d, out, ingest_files=False)
+    assert sorted(map(str, spark.read.parquet(f"{out}/alerts").drop("computed_at").collect())) == sorted(map(str, before))
