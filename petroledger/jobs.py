@@ -8,6 +8,7 @@ business defaults.  They compose the operators of ``petroledger.operators``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from petroledger.functions.rules import div_half_up
 from petroledger.operators import anomalies, facts, forecast, ingest, planning, quality, reports, segments
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
-from petroledger.plans import refresh
+from petroledger.plans import compaction, refresh
 from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources import invoices
 from petroledger.sources.tables import Tables
@@ -589,3 +590,13 @@ def station_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str, k: int = segments.SEGMENTS) -> DataFrame:
     """Customers grouped by how recently, how often and how much they buy."""
     return segments.customer_segments(customer_dimension(spark, data_dir), k)
+
+
+def fact_store_compaction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rewrite both fact tables with every line once and report what each month kept.
+
+    ``store`` keeps the rewritten tables; by default it is a new folder in the checkpoint folder.
+    """
+    t = Tables(spark, data_dir)
+    store = store or f"{ensure_checkpoint_dir(spark).rstrip('/')}/facts-{uuid.uuid4().hex}"
+    return compaction.compact_facts(spark, t.sales, t.purchases, store)

@@ -46,8 +46,10 @@ def process_micro_batch(
     products: DataFrame,
     stored: list[DataFrame],
     out_dir: str,
-) -> None:
-    """Check one micro-batch and write its facts, control rows, quarantine and results."""
+) -> DataFrame:
+    """Check one micro-batch and write its facts, control rows, quarantine and results.
+
+    Returns the checked files, stored in the checkpoint folder."""
     base = out_dir.rstrip("/")
     known_sources = list(stored)
     own_control = _earlier_rows(spark, f"{base}/control", batch_id)
@@ -63,6 +65,7 @@ def process_micro_batch(
     sinks.append_batch(ingest.ingest_result(batch), f"{base}/results", tag)
     # Control rows last: they are what later micro-batches treat as loaded.
     sinks.append_batch(ingest.control_rows(batch), f"{base}/control", tag)
+    return batch
 
 
 def start_invoice_stream(
@@ -77,10 +80,20 @@ def start_invoice_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest over a streaming DataFrame of files (path,
-    modification_time, size_bytes, content), e.g. ``read_inbox_stream``."""
-    writer = arriving.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, batch_id: process_micro_batch(spark, df, batch_id, folders, products, stored, out_dir)
-    )
+    modification_time, size_bytes, content), e.g. ``read_inbox_stream``.
+    ``stored`` holds the UUIDs of earlier loads, e.g. ``uuid_index.loaded_uuids``."""
+
+    def process(files: DataFrame, batch_id: int) -> None:
+        process_micro_batch(spark, files, batch_id, folders, products, stored, out_dir)
+
+    return start_batches(arriving, process, checkpoint_dir, available_now, processing_time)
+
+
+def start_batches(
+    arriving: DataFrame, process, checkpoint_dir: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Run ``process(files, batch_id)`` on every micro-batch, resuming from the checkpoint."""
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
