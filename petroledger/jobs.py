@@ -17,13 +17,14 @@ from petroledger.functions.rules import div_half_up
 from petroledger.operators import anomalies, facts, forecast, ingest, planning, quality, reports, segments
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
-from petroledger.plans import compaction, refresh
+from petroledger.plans import analytics, compaction, refresh
 from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources import invoices
 from petroledger.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 11, 15)
 DEFAULT_REFRESH_FROM = dt.date(2023, 1, 1)
+DEFAULT_BACKFILL = (dt.date(2025, 11, 1), dt.date(2025, 12, 31))
 DEFAULT_LATE_SINCE = dt.datetime(2025, 10, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -549,6 +550,38 @@ def nightly_refresh(spark: SparkSession, data_dir: str, ingest: bool = True) ->
     return refresh.step_counts(spark, outputs)
 
 
+def _facts_with_inbox(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Stored facts and the accepted lines of the inbox, whose files are parsed once."""
+    ensure_checkpoint_dir(t.spark)
+    return refresh.with_new_facts(t, refresh.check_inbox(t, materialize=lambda df: df.checkpoint(eager=True)))
+
+
+def date_range_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    date_from=DEFAULT_BACKFILL[0],
+    date_to=DEFAULT_BACKFILL[1],
+    movement_only: bool = False,
+) -> DataFrame:
+    """Stock ledger of a closed date range over stored and newly arrived facts.
+
+    ``refresh.run_nightly_refresh`` writes the same range with its rollups."""
+    t = Tables(spark, data_dir)
+    steps = refresh.rollup_outputs(
+        t, *_facts_with_inbox(t), date_from=date_from, date_to=date_to, movement_days_only=movement_only
+    )
+    return inv.ledger_rows(steps[refresh.STEP_INVENTORY])
+
+
+def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies and forecast of every active series over stored and newly arrived sales."""
+    t = Tables(spark, data_dir)
+    daily = rollups.daily_sales(_facts_with_inbox(t)[0]).checkpoint(eager=True)
+    found = anomalies.volume_anomalies(daily, t.stations, t.products)
+    fitted = forecast.fit_forecasts(daily, _eligible(spark, data_dir, daily))
+    return analytics.analytics_report(daily, found, fitted, t.stations, t.products)
+
+
 # ---------------------------------------------------------------- further views
 
 
@@ -592,11 +625,33 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = segments.SEGM
     return segments.customer_segments(customer_dimension(spark, data_dir), k)
 
 
+def _new_store(spark: SparkSession, name: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def fact_store_compaction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite both fact tables with every line once and report what each month kept.
 
     ``store`` keeps the rewritten tables; by default it is a new folder in the checkpoint folder.
     """
     t = Tables(spark, data_dir)
-    store = store or f"{ensure_checkpoint_dir(spark).rstrip('/')}/facts-{uuid.uuid4().hex}"
-    return compaction.compact_facts(spark, t.sales, t.purchases, store)
+    return compaction.compact_facts(spark, t.sales, t.purchases, store or _new_store(spark, "facts"))
+
+
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of low or negative stock, and when it was first acknowledged."""
+    return reports.stockout_spells(_ledger(spark, data_dir), Tables(spark, data_dir).alert_acks)
+
+
+def mispriced_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines billed far from the usual price of their station and product."""
+    return quality.mispriced_lines(_sale_lines(spark, data_dir))
+
+
+def control_table_repair(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write one right control row per stored invoice, and tell what was wrong with the old ones.
+
+    ``store`` keeps the repaired table; by default it is a new folder in the checkpoint folder.
+    """
+    t = Tables(spark, data_dir)
+    return compaction.repair_control(spark, t.xml_control, t.sales, t.purchases, store or _new_store(spark, "control"))

@@ -5,8 +5,8 @@ built in the JVM.  Rows are then shuffled by series and each series is fitted
 in one ``applyInPandas`` call with NumPy: a piecewise-linear trend with
 changepoints, multiplied by yearly, weekly and 30.5-day seasonality.  A series
 holds one row per calendar day, so a group is bounded by the calendar, and all
-series fit in parallel.  The fit is deterministic and a failing series returns
-no rows instead of failing the job.
+series fit in parallel.  The fit is deterministic, and a series that cannot be
+fitted returns one row with its error instead of failing the job.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ INTERVAL_WIDTH = 0.80
 FIT_ROUNDS = 8
 
 FORECAST_SCHEMA = "station_id bigint, product_id bigint, date date, predicted double, lower double, upper double, kind string"
+FIT_SCHEMA = f"{FORECAST_SCHEMA}, error string"
 
 
 def forecast_frame(daily: DataFrame, eligible: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -137,9 +138,6 @@ def fit_series(t: np.ndarray, y: np.ndarray, t_future: np.ndarray):
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({c: pd.Series(dtype=d) for c, d in [
-        ("station_id", "int64"), ("product_id", "int64"), ("date", "object"), ("predicted", "float64"),
-        ("lower", "float64"), ("upper", "float64"), ("kind", "object")]})
     try:
         pdf = pdf.sort_values("date")
         hist = pdf[pdf["kind"] == KIND_HISTORY]
@@ -148,33 +146,33 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
             hist["t"].to_numpy(float), hist["y"].to_numpy(float), fut["t"].to_numpy(float)
         )
         est = np.concatenate([fitted, future])
+        if not np.isfinite(est).all():
+            raise ValueError("the fit has no finite values")
         lower = np.concatenate([fitted + hl, future + fl])
         upper = np.concatenate([fitted + hh, future + fh])
         est, lower, upper = (np.round(np.clip(v, 0.0, None), 2) for v in (est, lower, upper))
-        lower = np.minimum(lower, est)
-        upper = np.maximum(upper, est)
-        out = pd.concat([hist, fut])
-        return pd.DataFrame({
-            "station_id": out["station_id"].to_numpy(),
-            "product_id": out["product_id"].to_numpy(),
-            "date": out["date"].to_numpy(),
-            "predicted": est,
-            "lower": lower,
-            "upper": upper,
-            "kind": out["kind"].to_numpy(),
-        })
-    except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-        return empty
+        out = pd.concat([hist, fut])[["station_id", "product_id", "date", "kind"]]
+        return out.assign(predicted=est, lower=np.minimum(lower, est), upper=np.maximum(upper, est), error=None)
+    except Exception as error:  # one series never stops the others; its row says what went wrong
+        row = pdf[["station_id", "product_id"]].head(1)
+        return row.assign(date=None, predicted=None, lower=None, upper=None, kind=None, error=f"{type(error).__name__}: {error}")
 
 
-def demand_forecast(daily: DataFrame, eligible: DataFrame, horizon: int = HORIZON_DAYS, include_history: bool = True) -> DataFrame:
-    """Fitted history and ``horizon`` forecast days with an 80% interval per
-    eligible series; estimates and bounds are clamped at 0 and rounded to 2.
-    With ``include_history`` false only the forecast days are returned."""
+def fit_forecasts(daily: DataFrame, eligible: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Fitted history and forecast days of each eligible series; a series that
+    cannot be fitted has one row without a date that holds its ``error``."""
     frame = forecast_frame(daily, eligible, horizon)
     observed = daily.select(*SERIES, "date", F.col("litres").cast("double").alias("y"))
     rows = frame.join(observed, [*SERIES, "date"], "left").withColumn("t", F.unix_date("date").cast("double"))
-    fitted = rows.select(*SERIES, "date", "t", "y", "kind").groupBy(*SERIES).applyInPandas(_fit_group, FORECAST_SCHEMA)
+    return rows.select(*SERIES, "date", "t", "y", "kind").groupBy(*SERIES).applyInPandas(_fit_group, FIT_SCHEMA)
+
+
+def demand_forecast(daily: DataFrame, eligible: DataFrame, horizon: int = HORIZON_DAYS, include_history: bool = True) -> DataFrame:
+    """Fitted history and ``horizon`` forecast days with an 80% interval per
+    eligible series; estimates and bounds are clamped at 0 and rounded to 2.
+    With ``include_history`` false only the forecast days are returned.  Series
+    that cannot be fitted have no rows; ``fit_forecasts`` names them."""
+    fitted = fit_forecasts(daily, eligible, horizon).filter(F.col("error").isNull()).drop("error")
     return fitted if include_history else fitted.filter(F.col("kind") == KIND_FORECAST)
 
 

@@ -104,3 +104,78 @@ def late_arrival_dates(sales: DataFrame, purchases: DataFrame, since) -> DataFra
             F.count(F.when(F.col("date") < cut, 1)).alias("late_lines"),
         )
     )
+
+
+# A price is out of line when it lies this many deviations from the mean and
+# outside the quartile fences; a series needs so many lines to tell.
+PRICE_DEVIATIONS = 2.0
+PRICE_FENCE = 1.5
+PRICE_MIN_LINES = 30
+
+
+def mispriced_lines(sale_lines: DataFrame) -> DataFrame:
+    """Sale lines billed far from the usual price of their station and product.
+
+    The usual price is the median over all lines, and ``excess`` the money
+    billed above it.  Statistics are one aggregate per series, so the lines of a
+    busy station are never gathered.
+    """
+    price = F.col("unit_price").cast("double")
+    stats = sale_lines.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(price).alias("mean"),
+        F.stddev_samp(price).alias("sd"),
+        F.percentile(price, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+    ).filter((F.col("n") >= PRICE_MIN_LINES) & (F.col("sd") > 0))
+    fence = PRICE_FENCE * (F.col("q")[2] - F.col("q")[0])
+    far = F.abs(price - F.col("mean")) >= PRICE_DEVIATIONS * F.col("sd")
+    outside = (price < F.col("q")[0] - fence) | (price > F.col("q")[2] + fence)
+    return sale_lines.join(stats, list(SERIES)).filter(far & outside).select(
+        "uuid",
+        "line_no",
+        *SERIES,
+        "issued_at",
+        "customer_tax_id",
+        "litres",
+        "unit_price",
+        F.col("q")[1].alias("usual_price"),
+        ((price - F.col("mean")) / F.col("sd")).alias("z_score"),
+        (F.col("total").cast("double") - F.col("litres").cast("double") * F.col("q")[1]).alias("excess"),
+    )
+
+
+def repaired_control(control: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One right control row per UUID of the three tables, and what was done to get it.
+
+    Kind and station are those of the earliest-loaded fact line, or of the
+    earliest control row of an invoice without lines.  ``action`` is ``added``,
+    ``merged`` (several rows), ``corrected`` or ``kept``.
+    """
+    parts = [
+        rows.select("uuid", "line_no", F.lit(kind).alias("kind"), "station_id", "loaded_at", F.lit(None).cast("bigint").alias("stored_count"))
+        for rows, kind in ((sales, KIND_SALE), (purchases, KIND_PURCHASE))
+    ]
+    stored = control.select(
+        "uuid", F.lit(None).cast("int").alias("line_no"), "kind", "station_id", "loaded_at",
+        F.col("line_count").cast("bigint").alias("stored_count"),
+    )
+    is_fact = F.col("line_no").isNotNull()
+    origin = F.struct("loaded_at", "kind", "station_id")
+    merged = parts[0].unionByName(parts[1]).unionByName(stored).groupBy("uuid").agg(
+        F.count_distinct("line_no").alias("line_count"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.min(F.when(is_fact, origin)).alias("fact"),
+        F.min(F.when(~is_fact, origin)).alias("row"),
+        F.count_if(~is_fact).alias("rows"),
+        F.max("stored_count").alias("stored_count"),
+    )
+    right = merged.withColumn("held", F.coalesce("fact", "row"))
+    same = (
+        (F.col("row.kind") == F.col("held.kind"))
+        & (F.col("row.station_id") == F.col("held.station_id"))
+        & (F.col("stored_count") == F.col("line_count"))
+    )
+    action = (
+        F.when(F.col("rows") == 0, "added").when(F.col("rows") > 1, "merged").when(same, "kept").otherwise("corrected")
+    )
+    return right.select("uuid", "held.kind", "held.station_id", "line_count", "first_loaded", action.alias("action"))

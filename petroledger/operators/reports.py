@@ -16,6 +16,7 @@ from petroledger.functions.rules import (
     SHIFT_EVENING,
     SHIFT_MORNING,
     SHIFT_NIGHT,
+    STATUS_NORMAL,
     SUM_DEC,
     div_half_up,
     mean_half_up,
@@ -327,3 +328,39 @@ def supplier_weekly_cost(purchase_lines: DataFrame) -> DataFrame:
         F.when(F.col("litres") > 0, div_half_up(F.col("cost"), F.col("litres"), 4)).alias("unit_cost"),
         "deliveries",
     )
+
+
+def stockout_spells(ledger: DataFrame, acks: DataFrame) -> DataFrame:
+    """One row per series and longest unbroken run of days with low or negative stock.
+
+    ``ongoing`` marks runs that last until the ledger's end.  ``days_unnoticed``
+    counts from the first day to the first acknowledgement of any alert of the run.
+    """
+    last = ledger.agg(F.max("date")).first()[0]
+    low = ledger.filter(F.col("status") != STATUS_NORMAL).select(*SERIES, "date", "closing")
+    # Days of one run share their distance from a plain day count.
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy(*SERIES).orderBy("date")))
+    spells = low.withColumn("_run", run).groupBy(*SERIES, "_run").agg(
+        F.min("date").alias("started"),
+        F.max("date").alias("ended"),
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("closing") < 0).alias("empty_days"),
+        F.min("closing").alias("lowest"),
+    )
+    noticed = (
+        low.withColumn("_run", run)
+        .join(_acks_by_alert(acks), [*SERIES, "date"])
+        .groupBy(*SERIES, "_run")
+        .agg(F.min("first_ack").alias("first_ack"))
+    )
+    return spells.join(noticed, [*SERIES, "_run"], "left").select(
+        *SERIES,
+        "started",
+        "ended",
+        "days",
+        "empty_days",
+        "lowest",
+        (F.col("ended") == F.lit(last)).alias("ongoing"),
+        "first_ack",
+        F.date_diff(F.to_date("first_ack"), "started").cast("bigint").alias("days_unnoticed"),
+    )

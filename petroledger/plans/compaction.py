@@ -1,4 +1,4 @@
-"""Fact tables rewritten with every invoice line once.
+"""Fact tables rewritten with every invoice line once, and the control table repaired.
 
 A store keeps each rewrite in a folder of its own.  A rewrite counts from the
 moment its marker file exists, which is created last: a job that stops midway
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from petroledger.functions.rules import SUM_DEC
 from petroledger.operators.facts import latest_lines
-from petroledger.operators.ingest import KIND_PURCHASE, KIND_SALE
+from petroledger.operators.ingest import KIND_PURCHASE, KIND_SALE, STATUS_PROCESSED
+from petroledger.operators.quality import repaired_control
 from petroledger.plans import sinks
 
 # Fact label, folder and business timestamp of each fact table.
@@ -27,6 +28,12 @@ def _current(spark: SparkSession, store: str) -> str | None:
     return markers[-1].rpartition("/")[2] if markers else None
 
 
+def _next_name(spark: SparkSession, store: str) -> str:
+    """Folder name of a new rewrite; names sort in the order of the rewrites."""
+    earlier = _current(spark, store)
+    return f"{int(earlier.partition('-')[0]) + 1 if earlier else 1:08d}-{uuid.uuid4().hex}"
+
+
 def read_facts(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """Sales and purchases of the latest complete rewrite, with the columns of the stored tables."""
     name = _current(spark, store)
@@ -44,8 +51,7 @@ def compact_facts(spark: SparkSession, sales: DataFrame, purchases: DataFrame, s
     back from what was written.  Months are spread over as many files as their
     size asks for.  Earlier rewrites stay in the store.
     """
-    base, earlier = store.rstrip("/"), _current(spark, store)
-    name = f"{int(earlier.partition('-')[0]) + 1 if earlier else 1:08d}-{uuid.uuid4().hex}"
+    base, name = store.rstrip("/"), _next_name(spark, store)
     reports = []
     for (fact, (folder, timestamp)), rows in zip(FACT_TABLES.items(), (sales, purchases)):
         path = f"{base}/{name}/{folder}"
@@ -71,3 +77,23 @@ def compact_facts(spark: SparkSession, sales: DataFrame, purchases: DataFrame, s
         F.coalesce("invoices", F.lit(0)).alias("invoices"),
         *[F.coalesce(c, F.lit(0)).cast(SUM_DEC).alias(c) for c in ("litres", "amount")],
     )
+
+
+def repair_control(spark: SparkSession, control: DataFrame, sales: DataFrame, purchases: DataFrame, store: str) -> DataFrame:
+    """Write a control table with one right row per invoice into ``store`` and
+    return its rows with what was done to each.  ``read_control`` reads it."""
+    base, name = store.rstrip("/"), _next_name(spark, store)
+    repaired_control(control, sales, purchases).write.parquet(f"{base}/{name}/control")
+    sinks._touch(spark, f"{base}/{_MARKERS}/{name}")
+    return spark.read.parquet(f"{base}/{name}/control")
+
+
+def read_control(spark: SparkSession, store: str) -> DataFrame:
+    """Control rows of the latest complete repair, in the columns that the checks on stored tables use."""
+    name = _current(spark, store)
+    if name is None:
+        raise FileNotFoundError(f"no complete rewrite in {store}")
+    rows = spark.read.parquet(f"{store.rstrip('/')}/{name}/control")
+    return rows.select(
+        "uuid", "kind", "station_id", F.lit(STATUS_PROCESSED).alias("status"), "line_count", F.col("first_loaded").alias("loaded_at")
+    )

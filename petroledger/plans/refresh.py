@@ -199,11 +199,14 @@ RUN_LOG = (
 def logged_step(spark: SparkSession, path: str, step: str):
     """Append a run-log row when the step ends, with its error if it fails.
 
-    The step puts its row count into the list it is given.
+    The step puts its row count into the list it is given, and a warning behind
+    it if there is one.
     """
     started, rows, status, message = dt.datetime.now(), [], "exitoso", None
     try:
         yield rows
+        if len(rows) > 1:
+            status, message = "warning", rows[1][:2000]
     except Exception as error:
         status, message = "error", str(error)[:2000]
         raise
