@@ -40,7 +40,7 @@ def daily_series(daily: DataFrame) -> DataFrame:
 def series_activity(daily: DataFrame, stations: DataFrame, products: DataFrame) -> DataFrame:
     """Daily rows tagged with whether both station and product are active."""
     st = stations.select("station_id", F.col("active").alias("station_active"))
-    pr = F.broadcast(products.select("product_id", F.col("active").alias("product_active")))
+    pr = products.select("product_id", F.col("active").alias("product_active"))
     return (
         daily.join(st, "station_id", "left")
         .join(pr, "product_id", "left")
@@ -175,7 +175,7 @@ def price_anomalies(daily: DataFrame, stations: DataFrame, products: DataFrame)
     hits = scored.filter((F.col("s") > 0) & (dev > F.lit(PRICE_SIGMAS) * F.col("s")))
     return (
         hits.join(stations.select("station_id", "station_name"), "station_id")
-        .join(F.broadcast(products.select("product_id", "product_name")), "product_id")
+        .join(products.select("product_id", "product_name"), "product_id")
         .select(
             *SERIES,
             "station_name",

@@ -83,7 +83,7 @@ def executive_summary(series: DataFrame, totals: DataFrame, current: DataFrame,
         .join(totals, list(SERIES), "left")
         .join(current.select(*SERIES, "closing", "status"), list(SERIES), "left")
         .join(stations.select("station_id", "station_name"), "station_id", "left")
-        .join(F.broadcast(products.select("product_id", "product_name")), "product_id", "left")
+        .join(products.select("product_id", "product_name"), "product_id", "left")
         .select(
             *SERIES,
             "station_name",
