@@ -75,6 +75,16 @@ NAMES = [
     "station_stock_level",
     "supplier_weekly_cost",
     "forecast_backtest",
+    "analytics_refresh",
+    "control_table_repair",
+    "customer_segments",
+    "date_range_backfill",
+    "fact_store_compaction",
+    "forecast_accuracy_history",
+    "mispriced_invoice_lines",
+    "replenishment_plan",
+    "station_benchmark",
+    "stockout_spells",
 ]
 
 QUERIES = {name: getattr(jobs, name) for name in NAMES}
