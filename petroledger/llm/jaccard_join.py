@@ -8,8 +8,11 @@ from one class are indexed: with m more shingles in the prefix, two similar
 sets share a rare shingle or two frequent ones of a class.  Candidates are
 verified on their full sets.
 
-Groups of near copies are linked to one member per index entry first; only
-members of different groups are compared with each other afterwards.
+Each index entry has an anchor, the set with the fewest shingles of its own; all
+other sets of the entry are compared with it first, which links groups of near
+copies.  Two sets of different groups are compared afterwards only if they can be
+similar at all: they differ at least by the shingles that nobody else has and by
+the difference in how many of the anchor's shingles each lacks.
 """
 
 from __future__ import annotations
@@ -116,16 +119,48 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, n: int, percent: int, f
     return np.unique(np.concatenate(keys)).astype(np.int64)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, n_a, n_b, common`` for the pairs (a, b): set sizes and shingles in common."""
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common))
-        .select("a", "b")
+        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("set_a", "set_b")).alias("common"))
+    )
+
+
+def _similar(overlaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity."""
+    return overlaps.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+
+
+def _difference_allows(least_difference: Column, both_sizes: Column, percent: int) -> Column:
+    """Whether two sets that differ by so many shingles or more can reach the similarity."""
+    return (100 + percent) * least_difference <= (100 - percent) * both_sizes
+
+
+def _open_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``entries`` that may have a similar set in another group under their key.
+
+    ``entries`` holds ``key, node, n, own, lacks, group``: ``own`` shingles are in
+    no other set, ``lacks`` counts the anchor's shingles that the set is without.
+    Two sets of a key differ by own + own + |lacks - lacks| shingles at least; the
+    key's extremes bound that for all partners of a row at once.
+    """
+    extremes = entries.groupBy("key").agg(
+        F.min(F.col("own") - F.col("lacks")).alias("least_surplus"),
+        F.min(F.col("own") + F.col("lacks")).alias("least_sum"),
+        F.max("n").alias("most"),
+        F.min("group").alias("low"),
+        F.max("group").alias("high"),
+    )
+    least = F.col("own") + F.greatest(F.col("lacks") + F.col("least_surplus"), F.col("least_sum") - F.col("lacks"), F.lit(0))
+    partner = F.least("most", F.floor(F.col("n") * 100 / percent))
+    return (
+        entries.join(extremes.where("low <> high"), "key")
+        .where(_difference_allows(least, F.col("n") + partner, percent))
+        .select(*entries.columns)
     )
 
 
@@ -230,32 +265,41 @@ def near_duplicate_classes(
             ]
             ends = np.cumsum([0, *map(len, keys)])
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["n"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
-                ["node", "n", "keys"],
+                [
+                    batch["node"],
+                    batch["n"],
+                    pa.array([n - len(s) for s, n in zip(batch["shingles"], batch["n"].to_pylist())], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
+                ],
+                ["node", "n", "own", "keys"],
             )
 
-    entries = sets.mapInArrow(keys_of, "node long, n long, keys array<long>").select(
-        "node", "n", F.explode("keys").alias("key")
+    entries = sets.mapInArrow(keys_of, "node long, n long, own long, keys array<long>").select(
+        "node", "n", "own", F.explode("keys").alias("key")
     )
     entries = stored(entries, "prefix-index")
 
-    # First each set against one member per entry.
-    anchors = entries.groupBy("key").agg(F.min(F.struct("node", "n")).alias("anchor"), F.count("*").alias("size"))
-    first = (
+    # First each set against the anchor of its entries.
+    anchors = entries.groupBy("key").agg(F.min(F.struct("own", "node", "n")).alias("anchor"), F.count("*").alias("size"))
+    anchored = stored(
         entries.join(anchors.where("size > 1"), "key")
-        .select(F.col("anchor.node").alias("a"), F.col("anchor.n").alias("n_a"), F.col("node").alias("b"), "n")
-        .where((F.col("a") != F.col("b")) & _sizes_allow("n_a", "n", percent))
-        .select("a", "b")
-        .distinct()
+        .where(F.col("node") != F.col("anchor.node"))
+        .select("key", "node", "n", "own", F.col("anchor.node").alias("anchor")),
+        "anchored-index",
     )
-    links = stored(_similar(first, sets, percent), "first-links")
+    pairs = anchored.select(F.col("anchor").alias("a"), F.col("node").alias("b")).distinct()
+    first = stored(_overlaps(pairs, sets), "anchor-overlaps")
+    links = _similar(first, percent)
     groups = connected_components(links)
 
-    # Then the members of different groups, leaving out the pairs within an entry's largest group.
-    placed = stored(
-        entries.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("group")),
-        "grouped-index",
+    # Then members of different groups, leaving out the pairs within an entry's largest group.
+    lacking = first.select(F.col("a").alias("anchor"), F.col("b").alias("node"), (F.col("n_a") - F.col("common")).alias("lacks"))
+    placed = (
+        anchored.join(lacking, ["anchor", "node"])
+        .join(groups, "node", "left")
+        .select("key", "node", "n", "own", "lacks", F.coalesce("component", "node").alias("group"))
     )
+    placed = stored(_open_entries(stored(placed, "grouped-index"), percent), "open-index")
     sizes = placed.groupBy("key", "group").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
     largest = largest.where("groups > 1").select("key", F.col("top.group").alias("largest"))
@@ -267,12 +311,15 @@ def near_duplicate_classes(
             (F.col("x.group") != F.col("y.group"))
             & ((F.col("y.group") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
             & _sizes_allow("x.n", "y.n", percent)
+            & _difference_allows(
+                F.col("x.own") + F.col("y.own") + F.abs(F.col("x.lacks") - F.col("y.lacks")), F.col("x.n") + F.col("y.n"), percent
+            )
         )
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
         .join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    links = links.union(_similar(rest, sets, percent))
+    links = links.union(_similar(_overlaps(rest, sets), percent))
     groups = connected_components(links)
 
     member = outlines.join(groups, "node", "left").select(

@@ -126,7 +126,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
-        sharding.place(F.col("doc_id"), sharding.with_new_shard(tree, SHARDS)).alias("grown_shard"),
+        sharding.place(F.col("doc_id"), sharding.shard_tree(SHARDS + 1)).alias("grown_shard"),
     )
     placed = sharding.assign_shards(docs, tree)
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from petroledger.llm.common import stored
 
 ROWS_PER_CHUNK = 50_000
+# Shards that the first regions hold; later ones get regions of their own.
+BASE_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -32,17 +34,28 @@ class Node:
         return sum(c.weight for c in self.children) if self.children else self.own_weight
 
 
-def shard_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2) -> Node:
-    """A tree of equal shards numbered from 0, filled rack by rack."""
+def shard_tree(shards: int, base_shards: int = BASE_SHARDS, racks_per_region: int = 2, shards_per_rack: int = 2) -> Node:
+    """The tree for a number of equal shards, numbered from 0.
+
+    The first ``base_shards`` fill regions rack by rack; each further shard stands
+    in a region of its own.  No weight of an older subtree depends on the count, so
+    one more shard takes rows from all others and moves none between them.  With
+    fewer than ``base_shards``, the first regions hold just those, and growing up to
+    ``base_shards`` moves rows between old shards too.
+    """
+    base_shards = min(base_shards, shards)
     racks = [
-        Node(f"rack{a // shards_per_rack}", tuple(Node(f"shard{s}", shard=s) for s in range(a, min(a + shards_per_rack, shards))))
-        for a in range(0, shards, shards_per_rack)
+        Node(f"rack{a // shards_per_rack}", tuple(Node(f"shard{s}", shard=s) for s in range(a, min(a + shards_per_rack, base_shards))))
+        for a in range(0, base_shards, shards_per_rack)
     ]
     regions = [
         Node(f"region{a // racks_per_region}", tuple(racks[a : a + racks_per_region]))
         for a in range(0, len(racks), racks_per_region)
     ]
-    return Node("root", tuple(regions))
+    tree = Node("root", tuple(regions))
+    for shard in range(base_shards, shards):
+        tree = with_new_shard(tree, shard)
+    return tree
 
 
 def with_new_shard(tree: Node, shard: int, weight: float = 1.0) -> Node:
@@ -83,16 +96,16 @@ def assign_shards(docs: DataFrame, tree: Node, key_col: str = "doc_id") -> DataF
     bounded expected size, so no task sees a whole shard.
     """
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*kept, place(F.col(key_col), tree).alias("shard"))
     chunks = max(1, -(-docs.select(key_col).count() // ROWS_PER_CHUNK)) * 4
-    chunk = F.pmod(F.xxhash64(F.lit("slot"), F.col(key_col)), F.lit(chunks)).alias("_chunk")
-    sizes = docs.select(place(F.col(key_col), tree).alias("shard"), chunk).groupBy("shard", "_chunk").count()
-    firsts = stored(sizes, "shard-sizes").selectExpr(
-        "shard", "_chunk", "sum(count) over (partition by shard order by _chunk) - count as _first"
-    )
-    numbered = placed.select("*", chunk).selectExpr(
-        "*", f"row_number() over (partition by shard, _chunk order by `{key_col}`) - 1 as _nth"
+    key = F.col(key_col)
+    chunk = F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(chunks)).alias("chunk")
+    shard = place(key, tree).alias("shard")
+    sizes = stored(docs.select(shard, chunk).groupBy("shard", "chunk").count(), "shard-sizes")
+    firsts = sizes.selectExpr("shard", "chunk", "sum(count) over (partition by shard order by chunk) - count as first")
+    # The row travels as one struct, so that its column names cannot clash with these.
+    numbered = docs.select(F.struct(*kept).alias("row"), key.alias("key"), shard, chunk).selectExpr(
+        "row", "shard", "chunk", "row_number() over (partition by shard, chunk order by key) - 1 as nth"
     )
-    return numbered.join(firsts, ["shard", "_chunk"]).select(
-        *kept, "shard", (F.col("_first") + F.col("_nth")).cast("long").alias("slot")
+    return numbered.join(firsts, ["shard", "chunk"]).select(
+        "row.*", "shard", (F.col("first") + F.col("nth")).cast("long").alias("slot")
     )
