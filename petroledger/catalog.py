@@ -80,6 +80,7 @@ NAMES = [
     "customer_segments",
     "date_range_backfill",
     "fact_store_compaction",
+    "fifo_margin",
     "forecast_accuracy_history",
     "mispriced_invoice_lines",
     "replenishment_plan",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petroledger.functions.rules import div_half_up
-from petroledger.operators import anomalies, facts, forecast, ingest, planning, quality, reports, segments
+from petroledger.operators import anomalies, facts, forecast, ingest, margins, planning, quality, reports, segments
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
 from petroledger.plans import analytics, compaction, refresh
@@ -638,6 +638,12 @@ def fact_store_compaction(spark: SparkSession, data_dir: str, store: str | None
     return compaction.compact_facts(spark, t.sales, t.purchases, store or _new_store(spark, "facts"))
 
 
+def fifo_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gross margin per station and product at first-in-first-out purchase cost."""
+    t = Tables(spark, data_dir)
+    return margins.fifo_margin(t.sales, t.purchases)
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of low or negative stock, and when it was first acknowledged."""
     return reports.stockout_spells(_ledger(spark, data_dir), Tables(spark, data_dir).alert_acks)
