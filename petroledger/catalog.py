@@ -78,6 +78,7 @@ NAMES = [
     "analytics_refresh",
     "control_table_repair",
     "customer_segments",
+    "dashboard_refresh",
     "date_range_backfill",
     "fact_store_compaction",
     "fifo_margin",

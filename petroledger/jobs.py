@@ -17,7 +17,7 @@ from petroledger.functions.rules import div_half_up
 from petroledger.operators import anomalies, facts, forecast, ingest, margins, planning, quality, reports, segments
 from petroledger.operators import inventory as inv
 from petroledger.operators import rollups
-from petroledger.plans import analytics, compaction, refresh
+from petroledger.plans import analytics, compaction, dashboard, refresh
 from petroledger.session import ensure_checkpoint_dir
 from petroledger.sources import invoices
 from petroledger.sources.tables import Tables
@@ -661,3 +661,34 @@ def control_table_repair(spark: SparkSession, data_dir: str, store: str | None =
     """
     t = Tables(spark, data_dir)
     return compaction.repair_control(spark, t.xml_control, t.sales, t.purchases, store or _new_store(spark, "control"))
+
+
+# The tables behind the dashboard's pages.
+DASHBOARD_TABLES = {
+    "headline_kpis": headline_kpis,
+    "executive_summary": executive_summary,
+    "monthly_trend": monthly_trend,
+    "active_alert_counts": active_alert_counts,
+    "daily_sales_rollup": daily_sales_rollup,
+    "shift_heatmap": shift_heatmap,
+    "product_mix": product_mix,
+    "inventory_ledger": inventory_ledger,
+    "current_inventory": current_inventory,
+    "gross_margin": gross_margin,
+    "price_spread": price_spread,
+    "pending_alerts": pending_alerts,
+    "run_history": run_history,
+    "forecast_vs_actual": forecast_vs_actual,
+    "anomaly_counts": anomaly_counts,
+    "anomaly_overlay": anomaly_overlay,
+    "date_dimension": date_dimension,
+}
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild every dashboard table from one state of the stored tables, and report their rows.
+
+    ``out_dir`` keeps the tables; by default it is a new folder in the checkpoint folder.
+    """
+    written = dashboard.run_dashboard_refresh(spark, data_dir, out_dir or _new_store(spark, "dashboard"), DASHBOARD_TABLES)
+    return spark.createDataFrame(written, "name string, rows bigint")
