@@ -11,8 +11,9 @@ verified on their full sets.
 Each index entry has an anchor, the set with the fewest shingles of its own; all
 other sets of the entry are compared with it first, which links groups of near
 copies.  Two sets of different groups are compared afterwards only if they can be
-similar at all: they differ at least by the shingles that nobody else has and by
-the difference in how many of the anchor's shingles each lacks.
+similar at all: they differ at least by the shingles that nobody else has, by the
+difference in how many of the anchor's shingles each lacks, and by that in how many
+others each has that the anchor is without.
 """
 
 from __future__ import annotations
@@ -79,8 +80,9 @@ def shingle_sets(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarr
     nth = np.arange(len(word)) - starts[owner]
     whole = nth <= counts[owner] - size
     shingle, owner = _mix(shingle[whole]), owner[whole]
-    order = np.lexsort((shingle, owner))
-    shingle, owner = shingle[order], owner[order]
+    ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        shingle[start:end].sort()
     new = np.ones(len(shingle), dtype=bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])
     return shingle[new].astype(np.int64), np.searchsorted(owner[new], np.arange(len(texts) + 1))
@@ -143,8 +145,9 @@ def _difference_allows(least_difference: Column, both_sizes: Column, percent: in
 def _open_entries(entries: DataFrame, percent: int) -> DataFrame:
     """The rows of ``entries`` that may have a similar set in another group under their key.
 
-    ``entries`` holds ``key, node, n, own, lacks, group``: ``own`` shingles are in
-    no other set, ``lacks`` counts the anchor's shingles that the set is without.
+    ``entries`` holds ``key, node, n, own, shares, lacks, group``: ``own`` shingles
+    are in no other set, ``shares`` are in others but not in the anchor, and ``lacks``
+    counts the anchor's shingles that the set is without.
     Two sets of a key differ by own + own + |lacks - lacks| shingles at least; the
     key's extremes bound that for all partners of a row at once.
     """
@@ -293,17 +296,33 @@ def near_duplicate_classes(
     groups = connected_components(links)
 
     # Then members of different groups, leaving out the pairs within an entry's largest group.
-    lacking = first.select(F.col("a").alias("anchor"), F.col("b").alias("node"), (F.col("n_a") - F.col("common")).alias("lacks"))
+    lacking = first.select(
+        F.col("a").alias("anchor"), F.col("b").alias("node"), "common", (F.col("n_a") - F.col("common")).alias("lacks")
+    )
     placed = (
         anchored.join(lacking, ["anchor", "node"])
         .join(groups, "node", "left")
-        .select("key", "node", "n", "own", "lacks", F.coalesce("component", "node").alias("group"))
+        .select(
+            "key",
+            "node",
+            "n",
+            "own",
+            (F.col("n") - F.col("common") - F.col("own")).alias("shares"),
+            "lacks",
+            F.coalesce("component", "node").alias("group"),
+        )
     )
     placed = stored(_open_entries(stored(placed, "grouped-index"), percent), "open-index")
     sizes = placed.groupBy("key", "group").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
     largest = largest.where("groups > 1").select("key", F.col("top.group").alias("largest"))
     others = placed.join(largest, "key").where(F.col("group") != F.col("largest"))
+    least_difference = (
+        F.col("x.own")
+        + F.col("y.own")
+        + F.abs(F.col("x.shares") - F.col("y.shares"))
+        + F.abs(F.col("x.lacks") - F.col("y.lacks"))
+    )
     rest = (
         others.alias("x")
         .join(placed.alias("y"), "key")
@@ -311,9 +330,7 @@ def near_duplicate_classes(
             (F.col("x.group") != F.col("y.group"))
             & ((F.col("y.group") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
             & _sizes_allow("x.n", "y.n", percent)
-            & _difference_allows(
-                F.col("x.own") + F.col("y.own") + F.abs(F.col("x.lacks") - F.col("y.lacks")), F.col("x.n") + F.col("y.n"), percent
-            )
+            & _difference_allows(least_difference, F.col("x.n") + F.col("y.n"), percent)
         )
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
