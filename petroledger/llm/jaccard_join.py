@@ -13,7 +13,9 @@ other sets of the entry are compared with it first, which links groups of near
 copies.  Two sets of different groups are compared afterwards only if they can be
 similar at all: they differ at least by the shingles that nobody else has, by the
 difference in how many of the anchor's shingles each lacks, and by that in how many
-others each has that the anchor is without.
+others each has that the anchor is without.  They also differ by a shingle at least in
+every bin of a hash where one has an odd number of shingles and the other an even one,
+which tells almost all members of a large group apart that are not similar.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ FREQUENT = 100
 # instead of being brought together in one task.
 HOT_SHARE = 0.001
 HOT_LEAST = 200
+PARITY_WORDS = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
@@ -121,6 +124,38 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, n: int, percent: int, f
     return np.unique(np.concatenate(keys)).astype(np.int64)
 
 
+def bin_parities(shingles: np.ndarray, bounds: np.ndarray, rows_at_once: int = 1000) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` 64-bit words per set: whether each bin of a hash holds an odd number of its shingles.
+
+    Two sets differ by at least as many shingles as their rows differ in bits.
+    """
+    bins = 64 * PARITY_WORDS
+    found = np.zeros((len(bounds) - 1, PARITY_WORDS), dtype=np.int64)
+    for at in range(0, len(found), rows_at_once):
+        ends = bounds[at : at + rows_at_once + 1]
+        rows = len(ends) - 1
+        place = np.repeat(np.arange(rows) * bins, np.diff(ends))
+        place += (_mix(shingles[ends[0] : ends[-1]].astype(np.uint64)) % np.uint64(bins)).astype(np.int64)
+        odd = (np.bincount(place, minlength=rows * bins) & 1).astype(np.uint8)
+        found[at : at + rows] = np.packbits(odd).view(np.int64).reshape(rows, PARITY_WORDS)
+    return found
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    """``node, parity``: the ``bin_parities`` of every set."""
+
+    def parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch["shingles"]
+            found = bin_parities(column.values.to_numpy(), column.offsets.to_numpy())
+            ends = np.arange(len(found) + 1, dtype=np.int32) * PARITY_WORDS
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))], ["node", "parity"]
+            )
+
+    return sets.select("node", "shingles").mapInArrow(parities, "node long, parity array<long>")
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b, n_a, n_b, common`` for the pairs (a, b): set sizes and shingles in common."""
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
@@ -312,7 +347,8 @@ def near_duplicate_classes(
             F.coalesce("component", "node").alias("group"),
         )
     )
-    placed = stored(_open_entries(stored(placed, "grouped-index"), percent), "open-index")
+    placed = _open_entries(stored(placed, "grouped-index"), percent)
+    placed = stored(placed.join(_parities(sets), "node"), "open-index")
     sizes = placed.groupBy("key", "group").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
     largest = largest.where("groups > 1").select("key", F.col("top.group").alias("largest"))
@@ -323,6 +359,7 @@ def near_duplicate_classes(
         + F.abs(F.col("x.shares") - F.col("y.shares"))
         + F.abs(F.col("x.lacks") - F.col("y.lacks"))
     )
+    unlike_bins = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS))
     rest = (
         others.alias("x")
         .join(placed.alias("y"), "key")
@@ -331,6 +368,7 @@ def near_duplicate_classes(
             & ((F.col("y.group") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
             & _sizes_allow("x.n", "y.n", percent)
             & _difference_allows(least_difference, F.col("x.n") + F.col("y.n"), percent)
+            & _difference_allows(F.col("x.own") + F.col("y.own") + unlike_bins, F.col("x.n") + F.col("y.n"), percent)
         )
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from petroledger.llm import jaccard_join
 from tests.llm import expected
 
@@ -37,3 +39,35 @@ def test_group_of_near_copies_around_one_text(spark):
     want = expected.near_duplicate_classes(docs)
     assert got == want
     assert len({c for _, c in want.values()}) > 50
+
+
+def test_parities_differ_by_no_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    base = rng.integers(-(2**62), 2**62, 400)
+    sets = [np.unique(np.append(base[k % 5 :: 1 + k % 3], rng.integers(0, 2**62, k))) for k in range(40)]
+    found = jaccard_join.bin_parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), rows_at_once=7)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            bits = sum(int(x).bit_count() for x in (found[i] ^ found[j]).view(np.uint64))
+            apart = len(np.setxor1d(a, b))
+            assert bits <= apart
+            assert apart > 60 or bits >= 0.7 * apart
+
+
+def test_unlike_members_of_a_large_group_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up texts: 300 variants of one text, hardly any two of them similar enough."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    docs = [(i, " ".join(_edited(base, 5 if i % 3 else 9, rng))) for i in range(300)]
+    compared = []
+    overlaps = jaccard_join._overlaps
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return overlaps(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "_overlaps", counted)
+    found = jaccard_join.near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected.near_duplicate_classes(docs)
+    _, after_anchors = compared
+    assert after_anchors < len(docs)
