@@ -33,6 +33,8 @@ STEPS = 150
 # Texts of average toxicity that every word is taken to have occurred in.
 PRIOR = 4
 REMEMBERED_WORDS = 500_000
+# Windows run through the network at once: their states take a few kilobytes each.
+WINDOWS_AT_ONCE = 4096
 THRESHOLD = 0.7
 _WORD = re.compile(r"\w+")
 
@@ -131,7 +133,14 @@ class ToxicityModel:
 
     def window_logits(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Logits of windows given as word numbers (window, step); ``inputs`` holds one row per word."""
-        steps = inputs[windows.T]
+        logits = np.zeros(len(windows))
+        for at in range(0, len(windows), WINDOWS_AT_ONCE):
+            part = slice(at, at + WINDOWS_AT_ONCE)
+            logits[part] = self._logits(inputs[windows[part].T])
+        return logits
+
+    def _logits(self, steps: np.ndarray) -> np.ndarray:
+        """Logits of windows given as inputs (step, window, input)."""
         states = np.concatenate([
             self._run(side, steps @ self.p[side + "_in"].astype(np.float32) + self.p[side + "_bias"].astype(np.float32))
             for side in ("ahead", "back")
@@ -223,9 +232,7 @@ class ToxicityModel:
         new = self.word_inputs(list(islice(self._number, known, None)))
         self._inputs = np.concatenate([self._inputs[:known], new, np.zeros((1, INPUTS), np.float32)])
         scores = np.zeros(len(texts))
-        for at in range(0, len(windows), 4096):
-            part = slice(at, at + 4096)
-            np.maximum.at(scores, owner[part], _sigmoid(self.window_logits(self._inputs, windows[part])))
+        np.maximum.at(scores, owner, _sigmoid(self.window_logits(self._inputs, windows)))
         return scores
 
 
