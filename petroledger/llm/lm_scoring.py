@@ -17,6 +17,8 @@ from petroledger.llm.context_mixing import LONGEST, ORDERS, PREFIXES, ContextMix
 BLOCK_BYTES = 16 << 20
 GRAMS_PER_TASK = 250_000
 ROWS_PER_BATCH = 20_000
+# Grams that a task learns from at a time, however many it is given.
+GRAMS_LEARNED_AT_ONCE = 100_000
 # Distinct grams a task holds before it passes them on; a gram passed on twice is only looked up twice.
 GRAMS_HELD = 16_000_000
 CONTEXTS = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("seen", pa.binary())])
@@ -77,17 +79,45 @@ def _packed(seen: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _unpacked(column: pa.ChunkedArray, orders: int) -> np.ndarray:
+def _packed_rows(column: pa.Array | pa.ChunkedArray, orders: int) -> np.ndarray:
+    """The bytes of a column of packed counts without nulls, one row each; not copied if they lie together."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    width = 8 * orders * PREFIXES
+    if not len(column):
+        return np.zeros((0, width), np.uint8)
+    _, offsets, data = column.buffers()
+    start = np.frombuffer(offsets, np.int32)[column.offset]
+    return np.frombuffer(data, np.uint8)[start : start + len(column) * width].reshape(-1, width)
+
+
+def _counts_of(packed: np.ndarray, orders: int) -> np.ndarray:
     """Counts by row, order and prefix."""
-    planes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 8, orders * PREFIXES)
+    planes = packed.reshape(-1, 8, orders * PREFIXES)
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(-1, orders, PREFIXES)
 
 
+def _unpacked(column: pa.Array | pa.ChunkedArray, orders: int) -> np.ndarray:
+    return _counts_of(_packed_rows(column, orders), orders)
+
+
 def _table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
     found = list(batches)
     return pa.Table.from_batches(found) if found else CONTEXTS.empty_table()
 
 
+def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of ``rows`` rows or little more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
 def context_counts(grams: DataFrame) -> DataFrame:
     """``gram, n, seen``: exact counts of the gram's contexts of every order, for distinct ``gram, n``.
 
@@ -115,18 +145,22 @@ def _counter(k: int):
     """Adds the counts of order ``ORDERS[k]`` to those of the shorter contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(batches).sort_by("gram")
-        own = table.filter(table["seen"].is_null())
+        table = _table(batches)
+        own = table.select(["gram", "n"]).filter(table["seen"].is_null()).sort_by("gram")
+        shorter = table.select(["gram", "seen"]).filter(table["seen"].is_valid())
+        del table
         grams, counts = own["gram"].to_numpy().astype(np.uint64), own["n"].to_numpy()
-        seen = prefix_counts(grams, counts)[:, None]
+        longest = prefix_counts(grams, counts)[:, None]
         if k:
-            shorter = table.filter(table["seen"].is_valid())
-            at = np.searchsorted(shorter["gram"].to_numpy(), own["gram"].to_numpy() & last_bytes(ORDERS[k - 1]))
-            seen = np.concatenate([_unpacked(shorter["seen"], k)[at], seen], axis=1)
+            known, packed = shorter["gram"].to_numpy(), _packed_rows(shorter["seen"], k)
+            del shorter
+            order = np.argsort(known)
+            at = order[np.searchsorted(known, own["gram"].to_numpy() & last_bytes(ORDERS[k - 1]), sorter=order)]
         for start in range(0, len(grams), ROWS_PER_BATCH):
             part = slice(start, start + ROWS_PER_BATCH)
+            seen = np.concatenate([_counts_of(packed[at[part]], k), longest[part]], axis=1) if k else longest[part]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[part].astype(np.int64)), pa.array(counts[part]), _packed(seen[part])], schema=CONTEXTS
+                [pa.array(grams[part].astype(np.int64)), pa.array(counts[part]), _packed(seen)], schema=CONTEXTS
             )
 
     return count
@@ -135,26 +169,26 @@ def _counter(k: int):
 def fit_mixer(contexts: DataFrame) -> ContextMixer:
     """Learn weights and refinement records from the stored ``context_counts`` of the training grams.
 
-    Both are gathered in parallel; weights are learned per group of grams and
-    averaged.
+    Both are gathered in parallel; weights are learned per task, from one
+    portion of its grams after the other, and averaged.
     """
 
     def gathered(start: ContextMixer, what: str) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = _table(batches)
-            if not table.num_rows:
-                return
-            order = np.random.default_rng(1).permutation(table.num_rows)
-            grams = table["gram"].to_numpy().astype(np.uint64)[order]
-            counts = table["n"].to_numpy().astype(np.float64)[order]
-            seen = _unpacked(table["seen"], len(ORDERS))[order]
-            if what == "weights":
-                own = ContextMixer()
-                own.learn_weights(grams, seen, counts)
-                found = np.append(own.weights.ravel(), 1.0) * len(grams)
-            else:
-                found = start.outcomes(grams, seen, counts).ravel()
-            yield pa.RecordBatch.from_arrays([pa.array([found.tolist()])], ["found"])
+            rng, own, learned, outcomes = np.random.default_rng(1), ContextMixer(), 0, 0
+            for table in _portions(batches, GRAMS_LEARNED_AT_ONCE):
+                order = rng.permutation(table.num_rows)
+                grams = table["gram"].to_numpy().astype(np.uint64)[order]
+                counts = table["n"].to_numpy().astype(np.float64)[order]
+                seen = _counts_of(_packed_rows(table["seen"], len(ORDERS))[order], len(ORDERS))
+                learned += len(grams)
+                if what == "weights":
+                    own.learn_weights(grams, seen, counts)
+                else:
+                    outcomes += start.outcomes(grams, seen, counts).ravel()
+            if learned:
+                found = np.append(own.weights.ravel(), 1.0) * learned if what == "weights" else outcomes
+                yield pa.RecordBatch.from_arrays([pa.array([found.tolist()])], ["found"])
 
         # One short vector per task.
         rows = contexts.where("n > 0").mapInArrow(learn, "found array<double>").collect()

@@ -3,9 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 
 from petroledger.llm import lm_scoring
-from petroledger.llm.context_mixing import ORDERS
+from petroledger.llm.context_mixing import ORDERS, ContextMixer
 
 
 def test_no_two_contexts_share_counts(spark):
@@ -34,3 +35,36 @@ def test_scores_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "ab"), (2, None), (None, "")], "doc_id long, text string")
     found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, docs.limit(0)).collect()}
     assert found[1] < 0 and found[2] == found[None] == 0
+
+
+def test_a_task_learns_from_its_grams_in_portions(spark, monkeypatch):
+    """Learning holds a few grams at a time, also if a task reads many files at once."""
+    letters = np.random.default_rng(6).integers(97, 103, 30_000).astype(np.uint8).tobytes()
+    docs = spark.createDataFrame([(1, letters.decode())], "doc_id long, text string")
+    rows = lm_scoring.context_counts(lm_scoring.gram_counts(docs)).toArrow().combine_chunks()
+
+    class OneTask:
+        """Stands for a table that one task reads as a whole."""
+
+        def where(self, _):
+            return self
+
+        def mapInArrow(self, learn, _):
+            self.found = [r for b in learn(iter(rows.to_batches(1000))) for r in b.to_pylist()]
+            return self
+
+        def collect(self):
+            return self.found
+
+    sizes = []
+    learn_weights = ContextMixer.learn_weights
+
+    def noted(self, grams, *rest):
+        sizes.append(len(grams))
+        learn_weights(self, grams, *rest)
+
+    monkeypatch.setattr(ContextMixer, "learn_weights", noted)
+    monkeypatch.setattr(lm_scoring, "GRAMS_LEARNED_AT_ONCE", 2000, raising=False)
+    mixer = lm_scoring.fit_mixer(OneTask())
+    assert sum(sizes) == rows.num_rows and max(sizes) < 4000
+    assert mixer.refined[0].sum() == pc.sum(rows["n"]).as_py()
