@@ -18,7 +18,7 @@ BLOCK_BYTES = 16 << 20
 GRAMS_PER_TASK = 250_000
 ROWS_PER_BATCH = 20_000
 # Grams that a task learns from at a time, however many it is given.
-GRAMS_LEARNED_AT_ONCE = 100_000
+GRAMS_LEARNED_AT_ONCE = 300_000
 # Distinct grams a task holds before it passes them on; a gram passed on twice is only looked up twice.
 GRAMS_HELD = 16_000_000
 CONTEXTS = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("seen", pa.binary())])
@@ -112,10 +112,16 @@ def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
-            held = []
+            yield _joined(held)
     if sum(map(len, held)):
-        yield pa.Table.from_batches(held)
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.Table:
+    """One table of the batches, which are let go of."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    return table
 
 
 def context_counts(grams: DataFrame) -> DataFrame:
@@ -180,7 +186,10 @@ def fit_mixer(contexts: DataFrame) -> ContextMixer:
                 order = rng.permutation(table.num_rows)
                 grams = table["gram"].to_numpy().astype(np.uint64)[order]
                 counts = table["n"].to_numpy().astype(np.float64)[order]
-                seen = _counts_of(_packed_rows(table["seen"], len(ORDERS))[order], len(ORDERS))
+                packed, seen = _packed_rows(table["seen"], len(ORDERS)), np.empty((len(order), len(ORDERS), PREFIXES), np.int64)
+                for at in range(0, len(order), ROWS_PER_BATCH):
+                    seen[at : at + ROWS_PER_BATCH] = _counts_of(packed[order[at : at + ROWS_PER_BATCH]], len(ORDERS))
+                del table, packed
                 learned += len(grams)
                 if what == "weights":
                     own.learn_weights(grams, seen, counts)
