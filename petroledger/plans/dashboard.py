@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petroledger.operators.facts import latest_lines
+from petroledger.operators.facts import latest_lines, mark_once
 from petroledger.plans import sinks
 from petroledger.plans.refresh import logged_step
 from petroledger.sources.tables import read_table, table_path
@@ -19,7 +19,7 @@ DATES, FORECAST = "date_dimension", "forecast_vs_actual"
 
 
 def hold_sources(spark: SparkSession, data_dir: str, held_dir: str, log: str) -> None:
-    """Copy the stored tables once, each fact line as its latest-loaded row only.
+    """Copy the stored tables once, each fact line as its latest-loaded row only, and marked so.
 
     A table that cannot be read is logged and left out.
     """
@@ -27,7 +27,7 @@ def hold_sources(spark: SparkSession, data_dir: str, held_dir: str, log: str) ->
         try:
             with logged_step(spark, log, f"hold {name}") as rows:
                 table = read_table(spark, data_dir, name)
-                (latest_lines(table) if name in FACTS else table).write.parquet(table_path(held_dir, name))
+                (mark_once(latest_lines(table)) if name in FACTS else table).write.parquet(table_path(held_dir, name))
                 rows.append(read_table(spark, held_dir, name).count())
         except Exception:  # logged with its message; the tables built from it will report the failure
             continue

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from petroledger import jobs
+from petroledger.operators import facts
 from petroledger.plans import dashboard
 from tests.conftest import data_dir
 
@@ -44,3 +45,16 @@ def test_a_failing_table_keeps_its_content_and_stops_no_other(spark, tmp_path):
     assert [(r.status, r.message) for r in log if r.process == "date_dimension"] == [
         ("warning", "1 forecast days are missing from date_dimension")
     ] * 2
+
+
+def test_repeated_lines_are_dropped_once_for_all_tables(spark, tmp_path):
+    d, held = data_dir("sf0.001"), f"{tmp_path}/held"
+    dashboard.hold_sources(spark, d, held, f"{tmp_path}/log")
+    for name in dashboard.FACTS:
+        stored = spark.read.parquet(f"{held}/{name}.parquet")
+        assert _rows(stored) == _rows(facts.latest_lines(spark.read.parquet(f"{d}/{name}.parquet")))
+        again = facts.latest_lines(stored.select("uuid", "line_no", "loaded_at", "litres"))
+        assert "Exchange" not in again._jdf.queryExecution().executedPlan().toString()
+    rollup = jobs.daily_sales_rollup(spark, held)
+    assert rollup._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert _rows(rollup) == _rows(jobs.daily_sales_rollup(spark, d))
