@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1_500_000
+_KEPT: dict[Hashable, Any] = {}
+
+
+def kept_in_worker(key: Hashable, build: Callable[[], Any]) -> Any:
+    """The result of ``build()``, which this Python worker keeps for its next tasks.
+
+    Spark hands workers on from stage to stage, so a worker keeps one such result at a time.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
+def forget_kept() -> None:
+    """Free what an earlier stage has left in this Python worker."""
+    _KEPT.clear()
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], max_chars: int = CHUNK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:

@@ -16,6 +16,8 @@ from array import array
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from petroledger.llm.batches import kept_in_worker
+
 _WHITE_RUN = re.compile(r"\s\s")
 # A Latin-letter word with optional ASCII punctuation behind it, alone or on
 # both sides of a line break: its pre-tokens are the words, the runs of
@@ -24,7 +26,6 @@ _SIMPLE = re.compile(
     r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)(?:(\n)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*))?"
 )
 _CACHE_ENTRIES = 600_000
-_WORKER_ENCODERS: dict[int, "PieceEncoder"] = {}
 
 
 class PieceEncoder:
@@ -89,10 +90,7 @@ class PieceEncoder:
 
 def worker_encoder(tokenizer_json: str) -> PieceEncoder:
     """The encoder of this Python worker, built once per tokenizer."""
-    key = hash(tokenizer_json)
-    if key not in _WORKER_ENCODERS:
-        _WORKER_ENCODERS[key] = PieceEncoder(tokenizer_json)
-    return _WORKER_ENCODERS[key]
+    return kept_in_worker((PieceEncoder, tokenizer_json), lambda: PieceEncoder(tokenizer_json))
 
 
 def read_tokenizer(path: str) -> str:

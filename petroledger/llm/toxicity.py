@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petroledger.llm.batches import labelled_sample, text_chunks
+from petroledger.llm.batches import forget_kept, labelled_sample, text_chunks
 
 ROWS_PER_LABEL = 1400
 SAMPLE_CHARS = 20_000
@@ -275,13 +275,20 @@ def fit_toxicity(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> T
     return model
 
 
+def scored_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """``doc_id, score`` of batches of ids and texts."""
+    # A tokenizer with its remembered words takes as much memory as scoring does.
+    forget_kept()
+    for ids, texts in text_chunks(batches, 2_000_000):
+        yield pa.RecordBatch.from_arrays([ids, pa.array(model.score(texts))], ["doc_id", "score"])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row of ``docs``: ``doc_id, score`` (0 to 1) from the whole text; null and wordless texts score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_chunks(batches, 2_000_000):
-            yield pa.RecordBatch.from_arrays([ids, pa.array(shared.value.score(texts))], ["doc_id", "score"])
+        yield from scored_batches(batches, shared.value)
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double")

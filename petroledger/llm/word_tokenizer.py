@@ -17,12 +17,13 @@ from array import array
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from petroledger.llm.batches import kept_in_worker
+
 # Letters with one lower-case form each; apostrophes start tokens of their own
 # and are left to the library.
 _SIMPLE = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _PIECES_KEPT = 600_000
 _WORDS_KEPT = 400_000
-_WORKER_ENCODERS: dict[str, "WordEncoder"] = {}
 
 
 class _Remembered(dict):
@@ -80,6 +81,4 @@ class WordEncoder:
 
 def worker_word_encoder(tokenizer_json: str) -> WordEncoder:
     """The encoder of this Python worker, built once per tokenizer."""
-    if tokenizer_json not in _WORKER_ENCODERS:
-        _WORKER_ENCODERS[tokenizer_json] = WordEncoder(tokenizer_json)
-    return _WORKER_ENCODERS[tokenizer_json]
+    return kept_in_worker((WordEncoder, tokenizer_json), lambda: WordEncoder(tokenizer_json))
