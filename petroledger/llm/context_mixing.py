@@ -67,6 +67,43 @@ def prefix_counts(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found
 
 
+class ShortContexts:
+    """Counts of the shortest contexts: how often each string of ``ORDERS[0]`` + 1 bytes occurs."""
+
+    def __init__(self, strings: np.ndarray, counts: np.ndarray):
+        order = np.argsort(strings)
+        self.strings = strings[order].astype(np.uint64)
+        self.before = np.concatenate([[0], np.cumsum(counts[order])]).astype(np.int64)
+
+    def prefix_counts(self, strings: np.ndarray) -> np.ndarray:
+        """As the function of this name, for any strings."""
+        found = np.empty((len(strings), PREFIXES), np.int64)
+        for bits in range(PREFIXES):
+            free = np.uint64(8 - bits)
+            node = strings >> free
+            first, last = (np.searchsorted(self.strings, n << free) for n in (node, node + np.uint64(1)))
+            found[:, bits] = self.before[last] - self.before[first]
+        return found
+
+
+def counts_by_order(grams: np.ndarray, counts: np.ndarray, short: ShortContexts) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For every order the prefix counts of its distinct strings, and the row there of each gram.
+
+    ``grams`` are sorted and distinct and hold every gram that shares its last
+    ``ORDERS[1]`` context bytes with one of them.
+    """
+    found = []
+    for order in ORDERS:
+        strings, row = np.unique(grams & np.uint64(last_bytes(order)), return_inverse=True)
+        if order == ORDERS[0]:
+            found.append((short.prefix_counts(strings), row))
+        else:
+            summed = np.zeros(len(strings), np.int64)
+            np.add.at(summed, row, counts)
+            found.append((prefix_counts(strings, summed), row))
+    return found
+
+
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petroledger.llm.batches import text_chunks
 from petroledger.llm.common import stored
-from petroledger.llm.context_mixing import LONGEST, ORDERS, PREFIXES, ContextMixer, grams_of, last_bytes, prefix_counts
+from petroledger.llm.context_mixing import (
+    ORDERS,
+    PREFIXES,
+    ContextMixer,
+    ShortContexts,
+    counts_by_order,
+    grams_of,
+    last_bytes,
+)
 
 BLOCK_BYTES = 16 << 20
 GRAMS_PER_TASK = 250_000
+# A block has about a million distinct grams to look up.
+TASKS_PER_BLOCK = 4
 ROWS_PER_BATCH = 20_000
 # Grams that a task learns from at a time, however many it is given.
 GRAMS_LEARNED_AT_ONCE = 300_000
@@ -101,11 +111,6 @@ def _unpacked(column: pa.Array | pa.ChunkedArray, orders: int) -> np.ndarray:
     return _counts_of(_packed_rows(column, orders), orders)
 
 
-def _table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    found = list(batches)
-    return pa.Table.from_batches(found) if found else CONTEXTS.empty_table()
-
-
 def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The batches as tables of ``rows`` rows or little more."""
     held: list[pa.RecordBatch] = []
@@ -124,47 +129,43 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.Table:
     return table
 
 
-def context_counts(grams: DataFrame) -> DataFrame:
-    """``gram, n, seen``: exact counts of the gram's contexts of every order, for distinct ``gram, n``.
+def _meeting(gram: Column) -> Column:
+    """The context bytes that grams share if one task is to count their contexts."""
+    return F.shiftright(gram, 8).bitwiseAND(F.lit(last_bytes(ORDERS[1] - 1)))
 
-    Works from the shortest context to the longest.  Each step brings together
-    the grams that share all but the first byte of their context: they hold
-    every byte that follows these contexts and find there what the shorter
-    context has counted.  Such a group has at most 256 x 256 grams, however
-    common the context is.
-    """
-    tasks = -(-grams.count() // GRAMS_PER_TASK) or 1
-    found = None
-    for k, order in enumerate(ORDERS):
-        own = grams.withColumn("gram", F.col("gram").bitwiseAND(F.lit(last_bytes(order))))
-        if order < LONGEST:
-            own = own.groupBy("gram").agg(F.sum("n").alias("n"))
-        rows = own.select("gram", "n", F.lit(None).cast("binary").alias("seen"))
-        if found is not None:
-            rows = rows.union(found)
-        shared = F.shiftright(F.col("gram").bitwiseAND(F.lit(last_bytes(ORDERS[max(k - 1, 0)]))), 8)
-        found = rows.repartition(tasks, shared).mapInArrow(_counter(k), "gram long, n long, seen binary")
-    return found
-
-
-def _counter(k: int):
-    """Adds the counts of order ``ORDERS[k]`` to those of the shorter contexts."""
+
+def short_contexts(grams: DataFrame) -> ShortContexts:
+    """Counts of all three-byte strings: a small table, whatever the size of the corpus."""
+    string = F.col("gram").bitwiseAND(F.lit(last_bytes(ORDERS[0])))
+    rows = grams.groupBy(string.alias("string")).agg(F.sum("n").alias("n")).toArrow()
+    return ShortContexts(rows["string"].to_numpy(), rows["n"].to_numpy())
+
+
+def _seen(grams: np.ndarray, counts: np.ndarray, short: ShortContexts) -> Iterator[tuple[slice, np.ndarray]]:
+    """Counts by gram, order and prefix, a few grams at a time."""
+    by_order = counts_by_order(grams, counts, short)
+    for start in range(0, len(grams), ROWS_PER_BATCH):
+        part = slice(start, start + ROWS_PER_BATCH)
+        yield part, np.stack([found[row[part]] for found, row in by_order], axis=1)
+
+
+def _dealt(grams: DataFrame) -> DataFrame:
+    """Distinct ``gram, n``, those with the same last three context bytes in one task."""
+    return grams.select("gram", "n").repartition(-(-grams.count() // GRAMS_PER_TASK) or 1, _meeting(F.col("gram")))
+
+
+def _counter(short: ShortContexts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``seen`` to the grams of a task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(batches)
-        own = table.select(["gram", "n"]).filter(table["seen"].is_null()).sort_by("gram")
-        shorter = table.select(["gram", "seen"]).filter(table["seen"].is_valid())
+        found = list(batches)
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by("gram")
+        del found
+        grams, counts = table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
         del table
-        grams, counts = own["gram"].to_numpy().astype(np.uint64), own["n"].to_numpy()
-        longest = prefix_counts(grams, counts)[:, None]
-        if k:
-            known, packed = shorter["gram"].to_numpy(), _packed_rows(shorter["seen"], k)
-            del shorter
-            order = np.argsort(known)
-            at = order[np.searchsorted(known, own["gram"].to_numpy() & last_bytes(ORDERS[k - 1]), sorter=order)]
-        for start in range(0, len(grams), ROWS_PER_BATCH):
-            part = slice(start, start + ROWS_PER_BATCH)
-            seen = np.concatenate([_counts_of(packed[at[part]], k), longest[part]], axis=1) if k else longest[part]
+        for part, seen in _seen(grams, counts, short):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams[part].astype(np.int64)), pa.array(counts[part]), _packed(seen)], schema=CONTEXTS
             )
@@ -172,9 +173,19 @@ def _counter(k: int):
     return count
 
 
-def fit_mixer(contexts: DataFrame) -> ContextMixer:
-    """Learn weights and refinement records from the stored ``context_counts`` of the training grams.
+def context_counts(grams: DataFrame) -> DataFrame:
+    """``gram, n, seen``: exact counts of the gram's contexts of every order, for distinct ``gram, n``.
+
+    Grams that share three context bytes meet in one task and hold all that
+    follows their longer contexts; the shortest have a small table of their own.
+    """
+    return _dealt(grams).mapInArrow(_counter(short_contexts(grams)), "gram long, n long, seen binary")
+
+
+def fit_mixer(contexts: DataFrame, counted: Callable = iter) -> ContextMixer:
+    """Learn weights and refinement records from the ``context_counts`` of the training grams.
 
+    ``counted`` may add the counts to the rows of a task, which then need not have them.
     Both are gathered in parallel; weights are learned per task, from one
     portion of its grams after the other, and averaged.
     """
@@ -182,7 +193,7 @@ def fit_mixer(contexts: DataFrame) -> ContextMixer:
     def gathered(start: ContextMixer, what: str) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rng, own, learned, outcomes = np.random.default_rng(1), ContextMixer(), 0, 0
-            for table in _portions(batches, GRAMS_LEARNED_AT_ONCE):
+            for table in _portions(counted(batches), GRAMS_LEARNED_AT_ONCE):
                 order = rng.permutation(table.num_rows)
                 grams = table["gram"].to_numpy().astype(np.uint64)[order]
                 counts = table["n"].to_numpy().astype(np.float64)[order]
@@ -212,18 +223,42 @@ def fit_mixer(contexts: DataFrame) -> ContextMixer:
     return mixer
 
 
-def gram_costs(grams: DataFrame) -> DataFrame:
-    """``gram, cost``: log10 probability of each gram's last byte, learned from the counts ``n`` of all grams."""
-    contexts = stored(context_counts(grams), "contexts")
-    mixer = fit_mixer(contexts)
+def gram_costs(trained: DataFrame, used: DataFrame, parts: int, tasks: int) -> DataFrame:
+    """``block, grams, costs``: log10 probability of the last byte of each gram in ``used``.
+
+    ``trained`` has the stored counts ``gram, n`` of the training texts; ``used``
+    has ``part, block, grams``, the grams of a row being of one ``part``.
+    The counts of a gram's contexts are made anew where they are needed: they
+    would take many times the room of the grams.
+    """
+    short = short_contexts(trained)
+    mixer = fit_mixer(_dealt(trained), _counter(short))
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, known, counts = [], [], []
         for batch in batches:
-            numbers = batch["gram"].to_numpy().astype(np.uint64)
-            costs = mixer.log10_costs(numbers, _unpacked(batch["seen"], len(ORDERS)))
-            yield pa.RecordBatch.from_arrays([batch["gram"], pa.array(costs)], ["gram", "cost"])
-
-    return contexts.select("gram", "seen").mapInArrow(cost, "gram long, cost double")
+            asked = batch.filter(batch["block"].is_valid())
+            wanted += zip(asked["block"].to_pylist(), asked["grams"].to_pylist())
+            learned = batch.filter(batch["n"].is_valid())
+            known.append(learned["gram"].to_numpy())
+            counts.append(learned["n"].to_numpy())
+        if not wanted:
+            return
+        known, counts = np.concatenate(known), np.concatenate(counts)
+        asked = np.frombuffer(b"".join(g for _, g in wanted), np.int64)
+        grams = np.sort(pa.chunked_array([pa.array(known), pa.array(asked)]).unique().to_numpy())
+        n = np.zeros(len(grams), np.int64)
+        n[np.searchsorted(grams, known)] = counts
+        numbers, costs = grams.astype(np.uint64), np.empty(len(grams))
+        for part, seen in _seen(numbers, n, short):
+            costs[part] = mixer.log10_costs(numbers[part], seen)
+        for block, own in wanted:
+            found = costs[np.searchsorted(grams, np.frombuffer(own, np.int64))]
+            yield pa.RecordBatch.from_pylist([{"block": block, "grams": own, "costs": found.tobytes()}])
+
+    learned = trained.select((_meeting(F.col("gram")) % parts).alias("part"), "gram", "n")
+    rows = learned.unionByName(used, allowMissingColumns=True).repartition(tasks, "part")
+    return rows.mapInArrow(cost, "block long, grams binary, costs binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -245,7 +280,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text"
+        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "text", "doc_id"
     ).repartition(blocks, "block")
 
     def distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,40 +303,57 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 found.setdefault(number, []).append(pa.array(own.astype(np.int64)).unique())
                 held += len(found[number][-1])
             if held > GRAMS_HELD:
-                yield from numbered(found)
+                yield from dealt_grams(found)
                 found, held = {}, 0
-        yield from numbered(found)
+        yield from dealt_grams(found)
 
-    def numbered(found: dict[int, list[pa.Array]]) -> Iterator[pa.RecordBatch]:
-        for number, parts in found.items():
+    def dealt_grams(found: dict[int, list[pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for number, arrays in found.items():
             # Sorted, they take less room on disk.
-            grams = np.sort(pa.chunked_array(parts).unique().to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), number)), pa.array(grams)], ["block", "gram"])
+            grams = np.sort(pa.chunked_array(arrays).unique().to_numpy())
+            part = (grams >> 8 & last_bytes(ORDERS[1] - 1)) % parts
+            order = np.argsort(part, kind="stable")
+            numbers, starts = np.unique(part[order], return_index=True)
+            rows = [g.tobytes() for g in np.split(grams[order], starts)[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers), pa.array([number] * len(rows), pa.int64()), pa.array(rows, pa.binary())],
+                ["part", "block", "grams"],
+            )
 
     tokens = dealt.mapInArrow(distinct_tokens, "block long, token binary").join(counts, "token")
-    used = stored(dealt.select("block", "text").mapInArrow(distinct_grams, "block long, gram long"), "block-grams")
-    grams = gram_counts(training).union(used.select("gram", F.lit(0).cast("long")))
-    costs = gram_costs(stored(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"))
-    known = tokens.select("block", "token", "n", F.lit(None).cast("long").alias("gram"), F.lit(None).cast("double").alias("cost"))
-    known = known.unionByName(used.join(costs, "gram"), allowMissingColumns=True)
+    trained = stored(gram_counts(training), "grams")
+    tasks = -(-trained.count() // GRAMS_PER_TASK) + TASKS_PER_BLOCK * blocks
+    # An odd number spreads the contexts evenly, whatever byte they end in.
+    parts = 4 * tasks + 1
+    used = dealt.mapInArrow(distinct_grams, "part long, block long, grams binary")
+    costs = gram_costs(trained, used, parts, tasks)
+    known = tokens.select("block", "token", "n").unionByName(costs, allowMissingColumns=True)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        priced = known.filter(known["gram"].is_valid()).sort_by("gram")
-        known_grams, gram_cost = priced["gram"].to_numpy().astype(np.uint64), priced["cost"].to_numpy()
+        priced = known.filter(known["grams"].is_valid())
+        known_grams = np.frombuffer(b"".join(priced["grams"].to_pylist()), np.uint64)
+        order = np.argsort(known_grams)
+        known_grams = known_grams[order]
+        gram_cost = np.frombuffer(b"".join(priced["costs"].to_pylist()), np.float64)[order]
+        del priced, order
         known = known.filter(known["token"].is_valid())
-        count_of = dict(zip(known["token"].to_pylist(), known["n"].to_pylist()))
         unseen = np.log10(0.5 / base)
-        cost_of = {t: np.log10((n + 0.5) / base) for t, n in count_of.items()}
+        cost_of = dict(zip(known["token"].to_pylist(), np.log10((known["n"].to_numpy() + 0.5) / base).tolist()))
         end = cost_of.get(END, unseen)
         rows = []
         for _, part in text_chunks(iter(texts.select(["doc_id", "text"]).to_batches())):
             raw = [t.encode("utf-8", "replace") for t in part]
             coded = pa.array(grams_of(raw)).dictionary_encode()
-            cost = gram_cost[np.searchsorted(known_grams, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
+            own_grams = coded.dictionary.to_numpy()
+            order = np.argsort(own_grams)
+            distinct_cost = np.empty(len(order))
+            # Neighbours are looked up one after the other, which is several times faster.
+            distinct_cost[order] = gram_cost[np.searchsorted(known_grams, own_grams[order])]
+            cost = distinct_cost[coded.indices.to_numpy()]
             ends = np.cumsum([0, *map(len, raw)])
             summed = np.concatenate([[0.0], np.cumsum(cost)])[ends]
             for at, text in enumerate(raw):
-                costs = [cost_of.get(t) for t in text.lower().split()]
+                costs = list(map(cost_of.get, text.lower().split()))
                 seen = [c for c in costs if c is not None]
                 rows.append((
                     len(costs) + 1,

@@ -68,3 +68,18 @@ def test_a_task_learns_from_its_grams_in_portions(spark, monkeypatch):
     mixer = lm_scoring.fit_mixer(OneTask())
     assert sum(sizes) == rows.num_rows and max(sizes) < 4000
     assert mixer.refined[0].sum() == pc.sum(rows["n"]).as_py()
+
+
+def test_context_counts_are_never_stored(spark, monkeypatch):
+    """They take many times the room of the strings they belong to."""
+    docs = spark.createDataFrame([(1, "made up for the test"), (2, "test"), (3, None)], "doc_id long, text string")
+    columns = []
+    stored = lm_scoring.stored
+
+    def noted(df, name):
+        columns.extend(df.columns)
+        return stored(df, name)
+
+    monkeypatch.setattr(lm_scoring, "stored", noted)
+    assert lm_scoring.score_texts(docs, docs.where("doc_id = 1")).count() == 3
+    assert "gram" in columns and "seen" not in columns
